@@ -24,7 +24,8 @@ def with_clusters(rows: DataFrame, vector: str, clusters: int, seed: int = 1) ->
         labelled = rows.withColumn("cluster", F.lit(0))
     else:
         examples = rows.withColumn("features", array_to_vector(F.col(vector)))
-        k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster")
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
         labelled = k_means.fit(examples).transform(examples)
     # The fitted centres lag behind the labels unless the fit has converged, so take the true means.
     means = (

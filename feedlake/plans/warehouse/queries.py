@@ -16,7 +16,7 @@ from feedlake.plans.warehouse import (
     row_ids,
     tables,
 )
-from feedlake.sources.catalog import create_table, read_table, scratch_schema
+from feedlake.sources.catalog import name_files, read_table, scratch_schema
 from feedlake.sources.datasets import DATASETS, dataset_path, inline_table, read_dataset
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.topics import FolderTopic
@@ -123,9 +123,6 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_readings(spark: SparkSession, data_dir: str, schema: str) -> str:
-    """Give the readings a table name in the schema, without copying them."""
     name = "station_readings"
-    table = f"{schema}.{name}"
-    location = dataset_path(data_dir, name)
-    create_table(spark, table, DATASETS[name], "The lake's readings", location=location)
-    return table
+    name_files(spark, f"{schema}.{name}", dataset_path(data_dir, name), DATASETS[name])
+    return f"{schema}.{name}"

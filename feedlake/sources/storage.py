@@ -56,10 +56,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def require_apart(spark: SparkSession, source: str, destination: str) -> None:
-    """Refuse a destination whose replacement would take the source with it."""
-    source_uri, destination_uri = (StoragePath(spark, path).uri() for path in (source, destination))
-    if f"{source_uri}/".startswith(f"{destination_uri.rstrip('/')}/"):
-        raise ValueError(f"the destination {destination} holds the source {source}")
+    """Refuse a destination whose replacement could take source files with it."""
+    outer, inner = sorted(
+        StoragePath(spark, path).uri().rstrip("/") + "/" for path in (source, destination)
+    )
+    if inner.startswith(outer):
+        raise ValueError(f"the destination {destination} overlaps the source {source}")
 
 
 @contextmanager

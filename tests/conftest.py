@@ -5,6 +5,7 @@ import pytest
 from feedlake.session import build_session
 from feedlake.sources.catalog import scratch_schema
 from feedlake.streaming.sinks import Run
+from tests.builders import Feed
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,8 @@ def run(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path / "topic")
