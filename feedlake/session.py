@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when the step after it then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +15,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_AT_START = {
     # Recording the Python call site of every column expression dominates short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,8 +29,13 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create the session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Get or create the session. Without ``master``, the choice is left to ``spark-submit``.
+
+    ``TUNING`` applies only where neither ``settings`` nor the deployment has made a choice.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.csv_cells import typed_cells
-from feedlake.schemas import Columns, ddl
+from feedlake.operators.series import Series
+from feedlake.schemas import FILE_LINE, Columns, ddl
 from feedlake.sources.lake import ANY_FILE_AGE
 
 DIALECT = {
@@ -43,6 +44,21 @@ def watch_csv(
     return cells.select(_file_name().alias("source_file"), "*").withColumns(typed_cells(columns))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of the folder's own ``*.csv`` files as ``file_name``, ``line_no`` and ``line``.
+
+    Large files are read in blocks by many tasks, and the numbers are carried from block to block.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("order_read"),
+        F.col("value").alias("line"),
+    )
+    in_file = Series(["file_name"], "order_read", F.col("block"))
+    return in_file.with_row_number(lines, "line_no").select(*FILE_LINE)
+
+
 def csv_lines(lines: DataFrame) -> DataFrame:
     """Of a folder held as ``file_name`` and ``line``, the lines that ``read_csv`` would take."""
     name = F.col("file_name")

@@ -6,6 +6,7 @@ jobs do not care which of the two they are given.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,14 +102,19 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(location: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path."""
-    if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location, options or {})
-    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
+def open_topic(location: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path.
+
+    Options may follow either as in a URL: ``?minPartitions=64&failOnDataLoss=true``.
+    """
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address, options)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected kafka://host:port/name, not {location}")
-    return KafkaTopic(servers, name, options or {})
+        raise ValueError(f"expected kafka://host:port/name, not {address}")
+    return KafkaTopic(servers, name, options)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

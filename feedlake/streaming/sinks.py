@@ -12,6 +12,8 @@ from feedlake.sources.csv_files import EXPORT_OPTIONS
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.storage import bulk_listing
 
+EVERY_MINUTE = "1 minute"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -22,7 +24,7 @@ class Run:
     """
 
     checkpoint: str
-    every: str | None = "1 minute"
+    every: str | None = EVERY_MINUTE
 
 
 def scratch_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:

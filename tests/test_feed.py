@@ -88,7 +88,7 @@ def test_a_folder_topic_numbers_successive_publications_apart(spark, output):
 def test_topic_locations():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     servers = "one.example:9092,two.example:9092"
-    topic = open_topic(f"kafka://{servers}/bikes", {"minPartitions": "64"})
+    topic = open_topic(f"kafka://{servers}/bikes?minPartitions=64")
     assert topic == KafkaTopic(servers, "bikes", {"minPartitions": "64"})
     wanted = {"subscribe": "bikes", "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert topic.reader_options().items() >= {**wanted, "minPartitions": "64"}.items()
