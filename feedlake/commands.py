@@ -21,6 +21,7 @@ from feedlake.plans.warehouse.notifications import DEFAULT_SCHEME
 from feedlake.sources.catalog import create_schema
 from feedlake.sources.csv_files import read_numbered_lines
 from feedlake.sources.lake import list_lake_files, watch_responses
+from feedlake.sources.storage import bulk_listing
 from feedlake.sources.topics import open_topic
 from feedlake.streaming import monitoring
 from feedlake.streaming.alerts import raise_stockout_alerts
@@ -62,8 +63,9 @@ def ingest_files(
     spark: SparkSession, folder: str, lake: str, checkpoint: str, every: str = EVERY_MINUTE
 ) -> None:
     """Stream a drop folder of JSON responses into the lake."""
-    responses = watch_responses(spark, folder)
-    ingest_readings(responses, lake, _run(checkpoint, every), ["response_id"]).awaitTermination()
+    responses, run = watch_responses(spark, folder), _run(checkpoint, every)
+    with bulk_listing(spark):
+        ingest_readings(responses, lake, run, ["response_id"]).awaitTermination()
 
 
 def ingest_table(

@@ -25,10 +25,13 @@ def typed_cells(columns: Columns) -> dict[str, Column]:
     return {name: F.expr(_typed(name, kind)) for name, kind in columns.items() if kind != "STRING"}
 
 
-def first_unfit_cell(columns: Columns) -> Column:
-    """The position, from 1, of the first cell that is filled but unfit for its type, or null."""
+def first_unfit_cell(columns: Columns, as_written: str) -> Column:
+    """The position, from 1, of the first typed cell that is null although it was filled, or null.
+
+    ``as_written`` names a struct of the cells before they were typed.
+    """
     checks = " ".join(
-        f"WHEN `{name}` IS NOT NULL AND {_typed(name, kind)} IS NULL THEN {position}"
+        f"WHEN `{name}` IS NULL AND {as_written}.`{name}` IS NOT NULL THEN {position}"
         for position, (name, kind) in enumerate(columns.items(), start=1)
         if kind != "STRING"
     )

@@ -20,12 +20,12 @@ def has_valid_coordinates() -> Column:
     )
 
 
-def point() -> Column:
-    """The point at ``longitude`` and ``latitude``."""
-    ring = f"{EARTH_RADIUS_M} * cos(radians(latitude))"
+def point(longitude: str = "longitude", latitude: str = "latitude") -> Column:
+    """The point at these coordinates in degrees."""
+    ring = f"{EARTH_RADIUS_M} * cos(radians({latitude}))"
     return F.expr(
-        f"struct({ring} * cos(radians(longitude)) AS x, {ring} * sin(radians(longitude)) AS y,"
-        f" {EARTH_RADIUS_M} * sin(radians(latitude)) AS z)"
+        f"struct({ring} * cos(radians({longitude})) AS x, {ring} * sin(radians({longitude})) AS y,"
+        f" {EARTH_RADIUS_M} * sin(radians({latitude})) AS z)"
     )
 
 

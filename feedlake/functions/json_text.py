@@ -27,24 +27,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse_leniently(text: Column, data_type: str) -> Column:
-    """Parse text known to be JSON. A mistyped field becomes null and its siblings survive."""
+    """Parse text that is known to be JSON. A mistyped field is null and its siblings survive."""
     return F.from_json(text, data_type, _STANDARD_SYNTAX)
 
 
-def parse_exactly(text: Column, data_type: str) -> Column:
-    """The parsed value if the text is exactly one JSON value that fits the type, else null."""
+def parse_checked(text: Column, data_type: str) -> Column:
+    """Like ``parse_leniently``, but null unless the text is exactly one JSON value.
+
+    Text that fits the type is read once. The parser flags bad syntax and mistyped fields alike, so
+    only flagged text is read again to tell the two apart.
+    """
     wrapped = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
         f"items ARRAY<{data_type}>, closed BOOLEAN, fault STRING",
         {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": "fault"},
     )
-    return let(
-        wrapped,
-        lambda parsed: F.when(
-            parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1),
-            parsed["items"][0],
-        ),
-    )
+
+    def unwrap(parsed: Column) -> Column:
+        flawless = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+        return F.when(flawless | is_json(text), F.get(parsed["items"], 0))
+
+    return let(wrapped, unwrap)
 
 
 def is_json(text: Column) -> Column:
@@ -55,7 +58,7 @@ def is_json(text: Column) -> Column:
 
 def json_type(text: Column) -> Column:
     """The type of valid JSON text, which its first character gives away."""
-    first = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    first = F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), 1, 1)
     return (
         F.when(first == "{", "object")
         .when(first == "[", "array")
@@ -71,19 +74,18 @@ def is_empty_json(text: Column) -> Column:
     return text.rlike(_EMPTY_VALUE)
 
 
-def variant_type(value: Column) -> Column:
-    """The JSON type of a variant. A number is an integer if it has no fraction or exponent."""
-    return let(
-        F.schema_of_variant(value),
-        lambda kind: F.when(kind == "STRING", "string")
-        .when(kind == "BIGINT", "integer")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
+def json_type_of_schema(schema: Column) -> Column:
+    """The JSON type behind a ``schema_of_variant``. An integer has no fraction or exponent."""
+    return (
+        F.when(schema == "STRING", "string")
+        .when(schema == "BIGINT", "integer")
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "VOID", "null")
+        .when(schema == "BOOLEAN", "boolean")
         # Integers beyond 64 bits are held as decimals of 19 digits or more.
-        .when(kind.rlike(r"DECIMAL\((19|[23]\d),0\)"), "integer")
-        .otherwise("decimal"),
+        .when(schema.rlike(r"DECIMAL\((19|[23]\d),0\)"), "integer")
+        .otherwise("decimal")
     )
 
 

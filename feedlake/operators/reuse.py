@@ -1,10 +1,11 @@
-"""Keeping computed rows for several passes."""
+"""Not computing the same thing twice."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 STORAGE_LEVELS = {
     "default": StorageLevel.MEMORY_AND_DISK_DESER,
@@ -20,3 +21,12 @@ def kept(rows: DataFrame, level: str = "default") -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator through which no later filter is pushed.
+
+    A pushed filter carries a copy of each column's definition wherever it mentions the column. For
+    parsed columns, that would mean parsing a row again for each mention.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

@@ -54,11 +54,12 @@ class Series:
         ``next_start``, where the next run begins. That is null for a key's last run.
         """
         pieces = self._runs_within_slices(rows, columns)
-        at_edge = F.col("_opens_slice") | F.col("next_start").isNull()
-        across = self._across_slices()
+        # Only a slice's first and last piece meet those of other slices. The rest stay apart.
+        is_inner = ~F.col("_opens_slice") & F.col("next_start").isNotNull()
+        across = Window.partitionBy(*self.keys, "_apart").orderBy(self.order)
         as_before = F.lag("_value").over(across).eqNullSafe(F.col("_value"))
-        stitched = (
-            pieces.where(at_edge)
+        return (
+            pieces.withColumn("_apart", F.when(is_inner, F.col("_slice")))
             .withColumns(
                 {
                     "_starts_run": ~(F.col("_opens_slice") & as_before),
@@ -66,15 +67,14 @@ class Series:
                 }
             )
             .withColumn("_run", F.count_if("_starts_run").over(across))
-            .groupBy(*self.keys, "_run", "_value")
+            .groupBy(*self.keys, "_apart", "_run", *columns)
             .agg(
                 F.min(self.order).alias(self.order),
                 F.sum("length").alias("length"),
                 F.max_by("next_start", self.order).alias("next_start"),
             )
+            .drop("_apart", "_run")
         )
-        result = [*self.keys, "_value.*", self.order, "length", "next_start"]
-        return pieces.where(~at_edge).select(*result).unionByName(stitched.select(*result))
 
     def _runs_within_slices(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         within = self._within_slice()

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import is_json, let, parse_exactly, parse_leniently, utf8_text
+from feedlake.functions.json_text import is_json, let, parse_checked, parse_leniently, utf8_text
 from feedlake.schemas import READING, STATION_RECORD, struct_of
 
 _NESTED_PATHS = {"longitude": "coordonnees_geo.lon", "latitude": "coordonnees_geo.lat"}
@@ -21,20 +21,21 @@ def parse_snapshot(value: Column, fields: Sequence[str] = tuple(STATION_RECORD))
     """A payload as ``total_count`` and ``results``, whose records have only the given fields.
 
     ``results`` is null unless the payload is a JSON object with such an array. A mistyped field is
-    null, and so are all fields of an element that is no object. Nearly all payloads fit the schema
-    and are parsed once. Only the others are validated and then parsed record by record, so that
-    one bad record cannot take its neighbours with it.
+    null, and so are all fields of an element that is no object. Such an element makes the parser
+    give up on the whole array, so these rare payloads are parsed again record by record.
     """
     text = utf8_text(value)
     record = struct_of({name: STATION_RECORD[name] for name in fields})
-    whole = parse_exactly(text, f"STRUCT<total_count INT, results ARRAY<{record}>>")
+    whole = parse_checked(text, f"STRUCT<total_count INT, results ARRAY<{record}>>")
     by_record = let(
         parse_leniently(text, "total_count INT, results ARRAY<STRING>"),
         lambda top: top.withField(
             "results", F.transform(top["results"], lambda item: parse_leniently(item, record))
         ),
     )
-    return F.coalesce(whole, F.when(is_json(text), by_record))
+    return let(
+        whole, lambda top: F.when(top["results"].isNotNull(), top).when(is_json(text), by_record)
+    )
 
 
 def flatten_snapshots(messages: DataFrame, columns: Sequence[str] = tuple(READING)) -> DataFrame:
@@ -60,7 +61,7 @@ def parse_top_level(messages: DataFrame) -> DataFrame:
     ``bikes`` is ``results`` without its brackets: the records as a comma-separated list.
     """
     text = utf8_text(F.col("value"))
-    top = parse_exactly(text, "STRUCT<total_count STRING, results STRING>")
+    top = parse_checked(text, "STRUCT<total_count STRING, results STRING>")
     # The parser gives the content of a JSON string, where a wildcard path keeps its quotes.
     requoted = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$[*].results")
     may_be_string = F.col("top.results").isNotNull() & text.rlike(r'"results"\s*:\s*"')
@@ -82,19 +83,14 @@ def parse_top_level(messages: DataFrame) -> DataFrame:
 def encode_snapshots(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inverse of ``flatten_snapshots``: one payload per ``keys`` and ``total_count``.
 
-    The keys must single out one poll, whose size the API's page limit bounds. Copies of a record
-    cross the shuffle once, with their number. Null fields are written out.
+    The keys must single out one poll. A message is one value and so is built in one task, and it
+    is the API's page limit that bounds its size. Null fields are written out.
     """
-    keep_nulls = {"ignoreNullFields": "false"}
     coordinates = F.expr("struct(longitude AS lon, latitude AS lat) AS coordonnees_geo")
     record = F.struct(*(name if name in READING else coordinates for name in STATION_RECORD))
     message = [*keys, "total_count"]
-    copies = readings.groupBy(*message, *_RECORD_PATHS).count()
-    snapshots = copies.groupBy(*message).agg(
-        F.sum("count").alias("records"),
-        F.flatten(F.collect_list(F.array_repeat(record, F.col("count").cast("int")))).alias(
-            "results"
-        ),
+    snapshots = readings.groupBy(*message).agg(
+        F.count("*").alias("records"), F.collect_list(record).alias("results")
     )
-    payload = F.to_json(F.struct("total_count", "results"), keep_nulls).cast("binary")
-    return snapshots.select(*message, "records", payload.alias("value"))
+    payload = F.to_json(F.struct("total_count", "results"), {"ignoreNullFields": "false"})
+    return snapshots.select(*message, "records", payload.cast("binary").alias("value"))

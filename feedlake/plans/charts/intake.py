@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.csv_cells import cell_count, first_unfit_cell, typed_cells
+from feedlake.functions.csv_cells import first_unfit_cell, typed_cells
 from feedlake.functions.missing import present
 from feedlake.operators.merging import merge_aggregates
+from feedlake.operators.reuse import computed_once
 from feedlake.schemas import CHART_FILE
 from feedlake.sources.catalog import replace_table
 from feedlake.sources.csv_files import csv_lines, with_cells
@@ -16,26 +17,28 @@ _VERDICT = ["cells", "status", "first_bad_cell"]
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Split the lines of the CSV files into text cells, and give each line a ``status``.
+    """Split the lines of the CSV files into typed cells, and give each line a ``status``.
 
     ``header``      it holds the column names, wherever it stands
     ``cell_count``  it has too few or too many ``cells``
     ``bad_cell``    the cell at ``first_bad_cell`` is unfit for its column's type
     ``ok``          none of these
     """
-    is_header = (F.col("title") == "title") & (F.col("rank") == "rank")
+    is_header = F.expr("as_written.title = 'title' AND as_written.rank = 'rank'")
     status = (
         F.when(is_header, "header")
         .when(F.col("cells") != len(CHART_FILE), "cell_count")
         .when(F.col("first_bad_cell").isNotNull(), "bad_cell")
         .otherwise("ok")
     )
-    return (
+    return computed_once(
         with_cells(csv_lines(lines), CHART_FILE)
-        .withColumn("cells", cell_count(F.col("line")))
-        .withColumn("first_bad_cell", first_unfit_cell(CHART_FILE))
+        .withColumn("as_written", F.struct(*CHART_FILE))
+        .withColumns(typed_cells(CHART_FILE))
+        .withColumn("first_bad_cell", first_unfit_cell(CHART_FILE, "as_written"))
         .withColumn("status", status)
         .withColumn("first_bad_cell", F.expr("if(status = 'bad_cell', first_bad_cell, NULL)"))
+        .drop("as_written")
     )
 
 
@@ -45,8 +48,7 @@ def validate_lines(lines: DataFrame, accepted_table: str, quarantine_table: str)
     Returns the verdict on every line, as read from the two tables.
     """
     checked = check_lines(lines)
-    good = checked.where("status = 'ok'").withColumns(typed_cells(CHART_FILE))
-    bad = checked.where("status != 'ok'")
+    good, bad = checked.where("status = 'ok'"), checked.where("status != 'ok'")
     accepted = replace_table(
         good.select(*_LINE, *CHART_FILE), accepted_table, "Chart lines that fit the schema"
     )

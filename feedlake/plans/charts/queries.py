@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.operators import profiling
 from feedlake.plans.charts import features, files, intake, reports, sound
 from feedlake.sources.catalog import scratch_schema
-from feedlake.sources.datasets import read_dataset
+from feedlake.sources.datasets import read_dataset, read_for_parsing
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.versioned import VersionedTable
 
@@ -54,7 +54,7 @@ def chart_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw CSV lines against the schema, load the good ones and quarantine the others."""
     schema = scratch_schema(spark, "charts")
-    lines = read_dataset(spark, data_dir, "chart_lines")
+    lines = read_for_parsing(spark, data_dir, "chart_lines")
     return intake.validate_lines(lines, f"{schema}.accepted_lines", f"{schema}.quarantined_lines")
 
 
@@ -62,7 +62,7 @@ def chart_track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of tracks from the entries, then merge the newly landed CSV lines into it."""
     tracks = VersionedTable(spark, scratch_folder(spark, "tracks"))
     intake.start_track_table(_entries(spark, data_dir), tracks)
-    intake.merge_track_files(read_dataset(spark, data_dir, "chart_lines"), tracks)
+    intake.merge_track_files(read_for_parsing(spark, data_dir, "chart_lines"), tracks)
     return tracks.read()
 
 

@@ -1,10 +1,16 @@
-"""What a tolerant consumer passes over in silence: lost offsets, late messages and new fields."""
+"""What a tolerant pipeline passes over in silence: lost, late and resent messages, and more."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import parse_exactly, utf8_text, variant_type
-from feedlake.functions.times import MINUTE, seconds_between
+from feedlake.functions.json_text import (
+    is_empty_json,
+    is_json,
+    json_type_of_schema,
+    parse_checked,
+    utf8_text,
+)
+from feedlake.functions.times import MINUTE, period_number, seconds_between
 from feedlake.operators.series import Series
 from feedlake.schemas import STATION_RECORD
 
@@ -34,26 +40,77 @@ def late_messages(messages: DataFrame, allowance_seconds: float = MINUTE) -> Dat
     )
 
 
+def resent_messages(messages: DataFrame) -> DataFrame:
+    """The messages that were sent more than once, and so put their readings into the lake again.
+
+    Copies share their timestamp and payload. Each set of them is listed under its lowest partition
+    and offset, with its number of ``copies``. Digests cross the shuffle in place of the payloads.
+    """
+    return (
+        messages.where(F.length("value") > 0)
+        .groupBy("timestamp", F.sha2("value", 256).alias("payload_sha256"))
+        .agg(
+            F.min(F.struct("msg_partition", "msg_offset")).alias("first"),
+            F.count("*").alias("copies"),
+        )
+        .where("copies > 1")
+        .select("first.*", "timestamp", "payload_sha256", "copies")
+    )
+
+
+def poll_health(responses: DataFrame, window_seconds: int = 5 * MINUTE) -> DataFrame:
+    """How the API answered in each window of time: the ``polls`` and ``share`` of each ``outcome``.
+
+    That is ``no_connection``, ``not_json``, ``empty``, ``records``, or ``no_records`` for any other
+    JSON. The last are split by the ``error_code`` that they carry, if any.
+    """
+    body, answer = F.col("body"), F.col("answer")
+    has_records = F.array_size(answer["results"]) > 0
+    outcome = (
+        F.when(has_records, "records")
+        .when(body.isNull(), "no_connection")
+        .when(~is_json(body), "not_json")
+        .when(is_empty_json(body), "empty")
+        .otherwise("no_records")
+    )
+    window_start = F.timestamp_seconds(period_number("fetched_at", window_seconds) * window_seconds)
+    fields = "STRUCT<results ARRAY<STRING>, error_code STRING>"
+    counts = (
+        responses.withColumn("answer", parse_checked(body, fields))
+        .groupBy(
+            window_start.alias("window_start"),
+            outcome.alias("outcome"),
+            F.when(has_records, None).otherwise(answer["error_code"]).alias("error_code"),
+        )
+        .agg(F.count("*").alias("polls"))
+    )
+    in_window = F.sum("polls").over(Window.partitionBy("window_start"))
+    return counts.withColumn("share", F.col("polls") / in_window)
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The fields and JSON types that station records really carry, and when they were seen.
 
     A field that is not ``declared`` never reaches the lake.
     """
-    snapshot = parse_exactly(utf8_text(F.col("value")), "STRUCT<results ARRAY<VARIANT>>")
+    snapshot = parse_checked(utf8_text(F.col("value")), "STRUCT<results ARRAY<VARIANT>>")
     records = messages.select("timestamp", F.explode(snapshot["results"]).alias("record"))
     fields = records.select(
         "timestamp",
         F.explode(F.col("record").try_cast("MAP<STRING, VARIANT>")).alias("field", "content"),
     )
-    return fields.groupBy(
-        "field",
-        variant_type(F.col("content")).alias("json_type"),
-    ).agg(
-        F.col("field").isin(*STATION_RECORD).alias("declared"),
+    # Grouping by Spark's type first means that it is translated once per group, not per value.
+    by_schema = fields.groupBy("field", F.schema_of_variant("content").alias("schema")).agg(
         F.count("*").alias("records"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    return by_schema.groupBy("field", json_type_of_schema(F.col("schema")).alias("json_type")).agg(
+        F.col("field").isin(*STATION_RECORD).alias("declared"),
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def _positions(messages: DataFrame) -> DataFrame:

@@ -34,3 +34,29 @@ SELECT field,
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM typed GROUP BY ALL
 """
+
+RESENT_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset, timestamp, sha256(value) AS payload_sha256,
+       count(*) OVER (PARTITION BY timestamp, value) AS copies
+FROM feed_messages WHERE octet_length(value) > 0
+QUALIFY copies > 1
+    AND row_number() OVER (PARTITION BY timestamp, value ORDER BY msg_partition, msg_offset) = 1
+"""
+
+POLL_HEALTH_SQL = """
+WITH answers AS (
+    SELECT *, json(CASE WHEN json_valid(body) THEN body END) AS answer FROM api_responses
+), outcomes AS (
+    SELECT to_timestamp(epoch_us(fetched_at) // 300000000 * 300) AS window_start,
+           CASE WHEN body IS NULL THEN 'no_connection'
+                WHEN NOT json_valid(body) THEN 'not_json'
+                WHEN answer::VARCHAR IN ('{}', '[]', 'null', '""', 'false')
+                  OR try_cast(answer::VARCHAR AS DOUBLE) = 0 THEN 'empty'
+                WHEN json_array_length(answer, '$.results') > 0 THEN 'records'
+                ELSE 'no_records' END AS outcome,
+           if(outcome = 'no_records', answer ->> '$.error_code', NULL) AS error_code
+    FROM answers
+)
+SELECT *, polls / sum(polls) OVER (PARTITION BY window_start) AS share
+FROM (SELECT *, count(*) AS polls FROM outcomes GROUP BY ALL)
+"""

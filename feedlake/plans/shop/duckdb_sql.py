@@ -15,3 +15,8 @@ SELECT user_state, items, count(*) AS order_count, count(DISTINCT uid) AS buyers
        round(sum(coalesce(amount, 0)), 2) AS total_amount
 FROM ({ORDERS_WITH_BUYERS_SQL}) GROUP BY ALL
 """
+
+ORDERS_WITHOUT_BUYERS_SQL = """
+SELECT *, if(users_id IS NULL, 'no_buyer', 'unknown_buyer') AS reason
+FROM shop_orders ANTI JOIN shop_users ON users_id = uid
+"""

@@ -9,15 +9,16 @@ from feedlake.operators.joins import hot_values, lookup_join, salted_join
 
 
 def with_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Each order of a known user, with that user. The orders of big buyers are spread out."""
-    joined = salted_join(
-        orders,
-        users.withColumnRenamed("uid", "users_id"),
-        keys=["users_id"],
-        hot=hot_values(orders, "users_id"),
-        spread_by=["transaction_id"],
-    )
-    return joined.withColumn("uid", F.col("users_id")).select(*orders.columns, *users.columns)
+    """Each order of a known user, with that user."""
+    return _join_users(orders, users, "inner").select(*orders.columns, *users.columns)
+
+
+def without_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The orders that ``with_buyers`` leaves out. ``reason``: ``no_buyer`` or ``unknown_buyer``."""
+    unnamed = orders.where("users_id IS NULL").withColumn("reason", F.lit("no_buyer"))
+    named = _join_users(orders.where("users_id IS NOT NULL"), users.select("uid"), "left")
+    unknown = named.where("uid IS NULL").drop("uid").withColumn("reason", F.lit("unknown_buyer"))
+    return unnamed.unionByName(unknown)
 
 
 def with_zones(orders: DataFrame, zones: Collection[tuple[str, str]]) -> DataFrame:
@@ -46,3 +47,15 @@ def totals_by_home_state(orders: DataFrame, users: DataFrame) -> DataFrame:
             F.round(F.sum("amount"), 2).alias("total_amount"),
         )
     )
+
+
+def _join_users(orders: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """The orders of big buyers are spread over many tasks."""
+    return salted_join(
+        orders,
+        users.withColumn("users_id", F.col("uid")),
+        keys=["users_id"],
+        hot=hot_values(orders, "users_id"),
+        spread_by=["transaction_id"],
+        how=how,
+    )

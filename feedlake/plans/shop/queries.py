@@ -24,6 +24,11 @@ def orders_users_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.with_buyers(*_orders_and_users(spark, data_dir))
 
 
+def orders_without_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that no user can be attached to, and that the totals therefore miss."""
+    return orders.without_buyers(*_orders_and_users(spark, data_dir))
+
+
 def orders_state_lookup(
     spark: SparkSession, data_dir: str, zones: Collection[tuple[str, str]] = STATE_ZONES
 ) -> DataFrame:

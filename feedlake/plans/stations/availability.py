@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.geo import has_valid_coordinates
+from feedlake.functions.missing import present
 from feedlake.functions.readings import has_bike_count, is_set
 from feedlake.functions.times import (
     HOUR,
@@ -36,6 +37,33 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
     )
 
 
+def rider_odds(readings: DataFrame) -> DataFrame:
+    """The chance to find a bike, and a free dock, per station, hour of day and kind of day.
+
+    A station that is not renting or not taking returns offers neither, whatever it holds. Each of
+    the ``days`` behind a figure weighs the same, however often the station was polled on it.
+    """
+    situation = ["stationcode", "weekend", "hour_of_day"]
+    offers_bike = (F.col(_BIKES) > 0) & is_set("is_renting")
+    offers_dock = (F.col("numdocksavailable") > 0) & is_set("is_returning")
+    complete = (F.col("numdocksavailable") >= 0) & present("is_renting", "is_returning")
+    return (
+        readings.where(has_bike_count() & complete)
+        .groupBy("stationcode", hour_start("timestamp").alias("hour"))
+        .agg(
+            F.avg(offers_bike.cast("int")).alias("with_bike"),
+            F.avg(offers_dock.cast("int")).alias("with_dock"),
+        )
+        .withColumns({"weekend": is_weekend("hour"), "hour_of_day": hour_of_day("hour")})
+        .groupBy(*situation)
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("with_bike").alias("bike_chance"),
+            F.avg("with_dock").alias("dock_chance"),
+        )
+    )
+
+
 def anomalies(readings: DataFrame, factor: float = 5) -> DataFrame:
     """Readings more than ``factor`` spreads away from what is usual for their station and time.
 

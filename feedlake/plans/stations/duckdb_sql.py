@@ -251,3 +251,29 @@ WITH RECURSIVE latest AS (
 SELECT * EXCLUDE (step) FROM remaining
 QUALIFY row_number() OVER (PARTITION BY step ORDER BY distance_m, donor, receiver) = 1
 """
+
+RELOCATIONS_SQL = f"""
+WITH kept AS (
+    SELECT stationcode, timestamp, longitude, latitude FROM station_readings
+    WHERE stationcode IS NOT NULL AND {VALID_COORDINATES_SQL}
+    QUALIFY row_number() OVER (
+        PARTITION BY stationcode, timestamp ORDER BY longitude DESC, latitude DESC) = 1
+)
+SELECT b.stationcode, b.timestamp AS moved_at, a.longitude AS from_longitude,
+       a.latitude AS from_latitude, b.longitude, b.latitude, {_METRES} AS distance_m
+FROM kept AS b ASOF JOIN kept AS a ON a.stationcode = b.stationcode AND b.timestamp > a.timestamp
+WHERE distance_m >= 25
+"""
+
+RIDER_ODDS_SQL = f"""
+WITH days AS (
+    SELECT stationcode, {_UTC}::DATE AS day, hour({_UTC})::INT AS hour_of_day,
+           avg((numbikesavailable > 0 AND lower(is_renting) = 'oui')::INT) AS with_bike,
+           avg((numdocksavailable > 0 AND lower(is_returning) = 'oui')::INT) AS with_dock
+    FROM {_COUNTED}
+    WHERE numdocksavailable >= 0 AND is_renting || is_returning IS NOT NULL GROUP BY ALL
+)
+SELECT stationcode, isodow(day) >= 6 AS weekend, hour_of_day, count(*) AS days,
+       avg(with_bike) AS bike_chance, avg(with_dock) AS dock_chance
+FROM days GROUP BY ALL
+"""

@@ -39,6 +39,11 @@ def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(history, table, "Names and capacities of the stations over time")
 
 
+def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when and how far stations have moved."""
+    return timeline.relocations(_readings(spark, data_dir))
+
+
 def station_stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells in which a station had no bikes or no free docks."""
     return timeline.stockout_spells(_readings(spark, data_dir))
@@ -59,6 +64,11 @@ def station_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame
     return availability.hourly_availability(_readings(spark, data_dir))
 
 
+def station_rider_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a rider's chance of a bike and of a free dock, by station and time of the week."""
+    return availability.rider_odds(_readings(spark, data_dir))
+
+
 def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings far from what is usual for their station and time of day."""
     return availability.anomalies(_readings(spark, data_dir))

@@ -7,6 +7,7 @@ in slices of a few hours, so that the busiest station is spread over many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions import geo
 from feedlake.functions.missing import present
 from feedlake.functions.readings import SERVICE_FLAGS, has_bike_count, is_set
 from feedlake.functions.times import DAY, HOUR, MICROS, period_number, seconds_between, utc_date
@@ -50,6 +51,32 @@ def attribute_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def relocations(readings: DataFrame, min_distance_m: int = 25) -> DataFrame:
+    """Each time that a station turned up at least this far from where it was last read.
+
+    Whatever compares stations across such a move, or ties them to a neighbourhood, needs to know.
+    """
+    located = readings.where(present("stationcode") & geo.has_valid_coordinates())
+    kept = greatest_per_group(located, _MOMENT, ["longitude", "latitude"])
+    steps = _by_station().with_previous(kept, "longitude", "latitude")
+    moves = steps.where("longitude != previous.longitude OR latitude != previous.latitude")
+    ends = {"origin": geo.point("previous.longitude", "previous.latitude"), "spot": geo.point()}
+    return (
+        moves.withColumns(ends)
+        .withColumn("distance_m", geo.metres_between("origin", "spot"))
+        .where(F.col("distance_m") >= min_distance_m)
+        .selectExpr(
+            "stationcode",
+            "timestamp AS moved_at",
+            "previous.longitude AS from_longitude",
+            "previous.latitude AS from_latitude",
+            "longitude",
+            "latitude",
+            "distance_m",
+        )
+    )
+
+
 def stockout_spells(readings: DataFrame) -> DataFrame:
     """The spells in which a station was ``empty``, ``full``, or ``dead`` (both at once).
 

@@ -122,3 +122,22 @@ SELECT unnest(['default', 'default', 'disk_only', 'disk_only']) AS level,
        unnest([1, 2, 1, 2]) AS pass_no, count(id) AS id_count, min(id) AS min_id, max(id) AS max_id
 FROM (SELECT row_number() OVER () - 1 AS id FROM station_readings)
 """
+
+NOTIFICATION_DELAYS_SQL = f"""
+WITH files AS (
+    SELECT source_file, max(timestamp) AS newest,
+           (epoch_us(min(first_notified)) - epoch_us(newest)) / 1e6 AS delay
+    FROM station_readings LEFT JOIN ({ANNOUNCED_FILES_SQL}) ON uri = source_file GROUP BY 1
+)
+SELECT timezone('UTC', newest)::DATE AS day, count(*) AS files,
+       count(*) FILTER (delay > 300) AS delayed, count(*) - count(delay) AS unannounced,
+       avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM files GROUP BY 1
+"""
+
+NETWORK_COVERAGE_SQL = """
+SELECT to_timestamp(epoch_us(timestamp) // 3600000000 * 3600) AS hour_start,
+       count(DISTINCT stationcode) AS stations, max(total_count) AS network_size,
+       if(network_size > 0, stations / network_size, NULL) AS coverage
+FROM station_readings GROUP BY 1
+"""

@@ -1,13 +1,20 @@
-"""Looking after the lake: merging its small files, and finding the periods that it lacks."""
+"""Looking after the lake: merging its small files, and finding what it lacks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import DAY, MINUTE, period_number, seconds_between, utc_date
+from feedlake.functions.times import (
+    DAY,
+    MINUTE,
+    hour_start,
+    period_number,
+    seconds_between,
+    utc_date,
+)
 from feedlake.operators.series import Series
 from feedlake.schemas import READING, ddl
 from feedlake.sources.lake import read_lake
-from feedlake.sources.storage import require_apart
+from feedlake.sources.storage import require_apart, require_earlier_output
 
 
 def compact_lake(spark: SparkSession, lake: str, destination: str) -> DataFrame:
@@ -17,6 +24,7 @@ def compact_lake(spark: SparkSession, lake: str, destination: str) -> DataFrame:
     needs. Sorting by station within them lets Parquet store the repeated attributes as runs.
     """
     require_apart(spark, lake, destination)
+    require_earlier_output(spark, destination, "reading_date=*")
     (
         read_lake(spark, lake)
         .distinct()
@@ -44,3 +52,17 @@ def polling_gaps(readings: DataFrame, limit_seconds: int = MINUTE) -> DataFrame:
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_seconds") > limit_seconds)
     )
+
+
+def network_coverage(readings: DataFrame) -> DataFrame:
+    """Per UTC hour, the ``stations`` that were read, as a share of the ``network_size``.
+
+    A poll fetches only one page of the network, whose size the API states beside it. A low
+    ``coverage`` means that the lake misses stations, although polling never stopped.
+    """
+    hours = readings.groupBy(hour_start("timestamp").alias("hour_start")).agg(
+        F.count_distinct("stationcode").alias("stations"),
+        F.max("total_count").alias("network_size"),
+    )
+    size = F.col("network_size")
+    return hours.withColumn("coverage", F.when(size > 0, F.col("stations") / size))

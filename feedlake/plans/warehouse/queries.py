@@ -17,7 +17,13 @@ from feedlake.plans.warehouse import (
     tables,
 )
 from feedlake.sources.catalog import name_files, read_table, scratch_schema
-from feedlake.sources.datasets import DATASETS, dataset_path, inline_table, read_dataset
+from feedlake.sources.datasets import (
+    DATASETS,
+    dataset_path,
+    inline_table,
+    read_dataset,
+    read_for_parsing,
+)
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.topics import FolderTopic
 from feedlake.sources.versioned import VersionedTable
@@ -62,7 +68,7 @@ def station_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart from the lake, then add the feed's new messages without a recount."""
     mart = VersionedTable(spark, scratch_folder(spark, "mart"))
     models.start_mart(_readings(spark, data_dir), mart)
-    models.merge_into_mart(read_dataset(spark, data_dir, "feed_messages"), mart)
+    models.merge_into_mart(read_for_parsing(spark, data_dir, "feed_messages"), mart)
     return mart.read()
 
 
@@ -77,6 +83,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.reconcile(_readings(spark, data_dir), notified)
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how long lake files waited for the notification that loads them."""
+    notified = read_dataset(spark, data_dir, "object_notifications")
+    return notifications.notification_delays(_readings(spark, data_dir), notified)
+
+
 def warehouse_table_expiry(
     spark: SparkSession, data_dir: str, expires_at: datetime = EXPIRY
 ) -> DataFrame:
@@ -107,6 +119,11 @@ def lake_polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_upkeep.polling_gaps(_readings(spark, data_dir))
 
 
+def lake_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per hour what share of the network's stations the lake has a reading of."""
+    return lake_upkeep.network_coverage(_readings(spark, data_dir))
+
+
 def reading_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings that break each quality rule, and quarantine them."""
     quarantine = f"{scratch_schema(spark, 'quality')}.quarantined_readings"

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.csv_cells import typed_cells
+from feedlake.functions.csv_cells import cell_count, typed_cells
 from feedlake.operators.series import Series
 from feedlake.schemas import FILE_LINE, Columns, ddl
 from feedlake.sources.lake import ANY_FILE_AGE
+from feedlake.sources.storage import require_earlier_output
 
 DIALECT = {
     "escape": '"',
@@ -66,18 +67,22 @@ def csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_cells(lines: DataFrame, columns: Columns) -> DataFrame:
-    """Add the text cells of each ``line`` under the columns' names."""
-    cells = F.from_csv("line", _as_text(columns), DIALECT)
+    """Add the text cells of each ``line`` under the columns' names, and their number, ``cells``."""
+    options = {**DIALECT, "columnNameOfCorruptRecord": "_ragged"}
+    split = F.from_csv("line", f"{_as_text(columns)}, _ragged STRING", options)
+    # The parser hands back the lines that have too few or too many cells. Only those are counted.
+    cells = F.when(F.col("_ragged").isNull(), len(columns)).otherwise(cell_count(F.col("_ragged")))
     # Filters are not pushed through a generator, so they cannot have the line split once per cell.
-    return lines.select("*", F.inline(F.array(cells)))
+    return lines.select("*", F.inline(F.array(split))).withColumn("cells", cells).drop("_ragged")
 
 
 def export_csv(rows: DataFrame, destination: str, single_file: bool = False) -> None:
-    """Replace the destination folder with headed CSV files.
+    """Write headed CSV files to a folder that is new, empty, or holds an export to be replaced.
 
     ``single_file`` is for results that one task can write. The rows are still computed in
     parallel, which ``coalesce`` would prevent.
     """
+    require_earlier_output(rows.sparkSession, destination, "part-*.csv")
     parts = rows.repartition(1) if single_file else rows
     parts.write.options(**EXPORT_OPTIONS).csv(destination, mode="overwrite")
 

@@ -3,10 +3,14 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSING_TASK_BYTES = 64 << 10
+_WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-*")
 
 
 class StoragePath:
@@ -22,6 +26,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
+    def file_size(self) -> int:
+        return self._store.getFileStatus(self._path).getLen()
+
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._store.makeQualified(self._path).toString()
@@ -55,6 +62,26 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder or '.'}/{{{name}}}"
 
 
+def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
+    """Spread the scan of a single small file over the cores. Any other scan is left as it is.
+
+    Spark gives a file one task per 4 MB at most, and that much compressed text takes long to parse.
+    """
+    source = StoragePath(scan.sparkSession, path)
+    size = source.file_size() if source.is_file() else 0
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else scan
+
+
+def require_earlier_output(spark: SparkSession, destination: str, pattern: str) -> None:
+    """Refuse to replace a destination that holds anything but output named like the pattern."""
+    if StoragePath(spark, destination).is_file():
+        raise FileExistsError(f"{destination} is a file, not an output folder")
+    for name in StoragePath(spark, f"{literal_path(destination)}/*").matching_names():
+        if not any(fnmatchcase(name, known) for known in (pattern, *_WRITER_LEFTOVERS)):
+            raise FileExistsError(f"{destination} holds {name}, which is no earlier output")
+
+
 def require_apart(spark: SparkSession, source: str, destination: str) -> None:
     """Refuse a destination whose replacement could take source files with it."""
     outer, inner = sorted(
@@ -66,7 +93,7 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
 
 @contextmanager
 def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """Have readers opened in this block look up their files with one task per core.
+    """Within the block, have readers and streams look up their files with one task per core.
 
     By default Spark spends a task on each named file, which for small files costs more than
     reading them.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.schemas import MESSAGE, ddl
 from feedlake.sources.lake import watch_parquet
-from feedlake.sources.storage import StoragePath
+from feedlake.sources.storage import StoragePath, spread_for_parsing
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -71,7 +71,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as their files arrive, from the earliest on."""
-        return watch_parquet(spark, self.path, MESSAGE, self.options)
+        return spread_for_parsing(watch_parquet(spark, self.path, MESSAGE, self.options), self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now, with any columns published beside them."""

@@ -1,7 +1,6 @@
 """Ways to start a stream such that a restart neither loses nor doubles rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake.sources.csv_files import EXPORT_OPTIONS
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.storage import bulk_listing
 
 EVERY_MINUTE = "1 minute"
 
@@ -37,36 +35,32 @@ def to_parquet(
     stream: DataFrame, folder: str, run: Run, partition_by: Sequence[str] | None = None
 ) -> StreamingQuery:
     """Append Parquet files. Read the folder by its root, so that only committed files count."""
-    with _writer(stream, run) as writer:
-        return writer.start(folder, format="parquet", partitionBy=partition_by)
+    return _writer(stream, run).start(folder, format="parquet", partitionBy=partition_by)
 
 
 def to_csv(stream: DataFrame, folder: str, run: Run, partition_by: Sequence[str]) -> StreamingQuery:
     """Append headed CSV files."""
-    with _writer(stream, run) as writer:
-        return writer.start(folder, format="csv", partitionBy=partition_by, **EXPORT_OPTIONS)
+    writer = _writer(stream, run).options(**EXPORT_OPTIONS)
+    return writer.start(folder, format="csv", partitionBy=partition_by)
 
 
 def to_table(
     stream: DataFrame, table: str, run: Run, partition_by: Sequence[str] | None = None
 ) -> StreamingQuery:
     """Append to a Parquet table, which from then on belongs to this stream alone."""
-    with _writer(stream, run) as writer:
-        return writer.toTable(table, format="parquet", partitionBy=partition_by)
+    return _writer(stream, run).toTable(table, format="parquet", partitionBy=partition_by)
 
 
 def to_live_table(aggregates: DataFrame, name: str, run: Run) -> StreamingQuery:
     """Keep a small streaming aggregate in the session's memory, as a view that SQL can query."""
-    with _writer(aggregates, run) as writer:
-        return writer.start(format="memory", outputMode="complete", queryName=name)
+    return _writer(aggregates, run).start(format="memory", outputMode="complete", queryName=name)
 
 
 def for_each_batch(
     stream: DataFrame, action: Callable[[DataFrame, int], None], run: Run, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``action(rows, batch_id)`` per batch. After a stop, the last batch may come again."""
-    with _writer(stream, run) as writer:
-        return writer.foreachBatch(action).start(outputMode=mode)
+    return _writer(stream, run).foreachBatch(action).start(outputMode=mode)
 
 
 def to_changelog(aggregates: DataFrame, folder: str, run: Run) -> StreamingQuery:
@@ -93,9 +87,6 @@ def read_changelog(spark: SparkSession, folder: str, keys: Sequence[str]) -> Dat
     return log.groupBy(*keys).agg(*latest).select(*columns)
 
 
-@contextmanager
-def _writer(stream: DataFrame, run: Run) -> Iterator[DataStreamWriter]:
+def _writer(stream: DataFrame, run: Run) -> DataStreamWriter:
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    # A stream keeps the session settings with which it was started.
-    with bulk_listing(stream.sparkSession):
-        yield stream.writeStream.option("checkpointLocation", run.checkpoint).trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", run.checkpoint).trigger(**trigger)

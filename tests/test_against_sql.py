@@ -34,9 +34,12 @@ STATEMENTS = {
     feed.feed_schema_drift: feed_sql.SCHEMA_DRIFT_SQL,
     feed.feed_offset_gaps: feed_sql.OFFSET_GAPS_SQL,
     feed.feed_late_messages: feed_sql.LATE_MESSAGES_SQL,
+    feed.feed_resent_messages: feed_sql.RESENT_MESSAGES_SQL,
+    feed.api_poll_health: feed_sql.POLL_HEALTH_SQL,
     shop.orders_users_join: shop_sql.ORDERS_WITH_BUYERS_SQL,
     shop.orders_state_lookup: shop_sql.ORDERS_WITH_ZONES_SQL,
     shop.orders_by_user_state: shop_sql.TOTALS_BY_HOME_STATE_SQL,
+    shop.orders_without_buyer: shop_sql.ORDERS_WITHOUT_BUYERS_SQL,
     stations.station_reports: stations_sql.STATION_REPORTS_SQL,
     stations.station_latest_status: stations_sql.LATEST_STATUS_SQL,
     stations.station_attribute_history: stations_sql.ATTRIBUTE_HISTORY_SQL,
@@ -54,6 +57,8 @@ STATEMENTS = {
     stations.empty_station_alternatives: stations_sql.ALTERNATIVES_WHEN_EMPTY_SQL,
     stations.station_walk_clusters: stations_sql.WALK_CLUSTERS_SQL,
     stations.rebalancing_pairs: stations_sql.REBALANCING_MOVES_SQL,
+    stations.station_relocations: stations_sql.RELOCATIONS_SQL,
+    stations.station_rider_odds: stations_sql.RIDER_ODDS_SQL,
     streaming.feed_to_lake: streaming_sql.FEED_READINGS_SQL,
     streaming.feed_to_table: streaming_sql.TRACED_READINGS_SQL,
     streaming.feed_payload_text: streaming_sql.PAYLOAD_TEXT_SQL,
@@ -78,6 +83,8 @@ STATEMENTS = {
     warehouse.lake_compaction: warehouse_sql.COMPACTED_READINGS_SQL,
     warehouse.station_stats_merge: warehouse_sql.MERGED_STATION_STATS_SQL,
     warehouse.reading_quality_checks: warehouse_sql.RULE_FAILURES_SQL,
+    warehouse.load_delays: warehouse_sql.NOTIFICATION_DELAYS_SQL,
+    warehouse.lake_network_coverage: warehouse_sql.NETWORK_COVERAGE_SQL,
 }
 
 WITHOUT_STATEMENT = [

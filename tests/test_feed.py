@@ -131,6 +131,31 @@ def test_a_message_is_late_only_beyond_the_allowance(spark):
     )
 
 
+def test_resent_messages_share_time_and_payload(spark):
+    sent = [(1, 4, 0, b"a"), (0, 9, 0, b"a"), (0, 8, 1, b"a"), (0, 7, 0, b"b")]
+    sent += [(2, offset, 0, value) for offset, value in enumerate([None, None, b"", b""])]
+    rows = [(partition, offset, at(seconds=s), value) for partition, offset, s, value in sent]
+    resent = audits.resent_messages(inline_table(spark, rows, MESSAGE))
+    assert_rows(resent.drop("payload_sha256"), [(0, 9, START, 2)])
+
+
+def test_poll_outcomes(spark):
+    # The broken bodies are made up for the test.
+    bodies = [None, "<html>", '{"error_code": "Cut"', " {} ", '{"error_code": "Busy"}', "[1]"]
+    bodies += ['{"results": [{}]}', '{"results": [{}], "error_code": "Partial"}']
+    assert_rows(
+        audits.poll_health(responses(spark, *bodies)).drop("window_start"),
+        [
+            ("no_connection", None, 1, 0.125),
+            ("not_json", None, 2, 0.25),
+            ("empty", None, 1, 0.125),
+            ("no_records", "Busy", 1, 0.125),
+            ("no_records", None, 1, 0.125),
+            ("records", None, 2, 0.25),
+        ],
+    )
+
+
 def test_schema_drift_tells_json_types_as_written(spark):
     values = [None, True, 7, 10**20, 7.0, 1e30, "7", [7], {"inner": 7}]
     records = [{"capacity": value} for value in values]

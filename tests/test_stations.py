@@ -66,6 +66,21 @@ def test_a_return_to_an_earlier_name_is_a_new_version(spark):
     )
 
 
+def test_jitter_and_invalid_coordinates_are_no_relocation(spark):
+    latitudes = [north(0), 999.0, north(10), north(10), north(35)]
+    rows = [reading("A", at(hours=2 * n), latitude=value) for n, value in enumerate(latitudes)]
+    assert_rows(
+        timeline.relocations(readings(spark, *rows)),
+        [("A", at(hours=8), 2.0, north(10), 2.0, north(35), 25)],
+    )
+
+
+def test_each_day_weighs_the_same_in_a_riders_odds(spark):
+    often_polled = [reading("A", at(minutes=n), bikes=n, docks=0) for n in range(4)]
+    lake = readings(spark, *often_polled, reading("A", at(days=1), is_renting="NON"))
+    assert_rows(availability.rider_odds(lake), [("A", False, 0, 2, 0.375, 0.5)])
+
+
 def test_spells_outlast_pauses_and_end_at_the_next_state(spark):
     counts = [(0, 0, 5), (20, 0, 4), (21, 0, 9), (21, 1, 0), (22, 3, 3), (22.5, 0, -1), (23, 0, 0)]
     lake = readings(spark, *(reading("A", at(hours=hour), *rest) for hour, *rest in counts))

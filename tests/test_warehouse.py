@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from feedlake.plans.warehouse import flow, lake_upkeep, loading, models, quality, row_ids, tables
-from feedlake.plans.warehouse.notifications import manifest, reconcile
+from feedlake.plans.warehouse.notifications import manifest, notification_delays, reconcile
 from feedlake.schemas import READING
 from feedlake.sources.catalog import create_schema, read_table, replace_table
 from feedlake.sources.lake import list_lake_files
@@ -107,6 +109,14 @@ def test_reconciliation_statuses(spark):
     )
 
 
+def test_a_file_waits_from_its_newest_reading_to_its_first_notification(spark):
+    files = [reading(source_file=f"gs://lake/{name}.parquet") for name in "abc"]
+    held = readings(spark, *files, reading(when=at(hours=-9)))
+    waits = [(1, "a.parquet", 5), (2, "a.parquet", 90), (3, "b.parquet", 15)]
+    rows = notifications(spark, *(notification(n, name, at(minutes=m)) for n, name, m in waits))
+    assert_rows(notification_delays(held, rows), [(date(2024, 5, 8), 3, 1, 1, 600.0, 900.0)])
+
+
 def test_each_announced_file_is_loaded_once_and_no_other_is_opened(spark, lake, table):
     awkward = "sub/relevé [1] 100%+{a}.parquet"
     lake.add("a.parquet", reading("A"), reading("A"))
@@ -135,6 +145,35 @@ def test_each_announced_file_is_loaded_once_and_no_other_is_opened(spark, lake,
     )
 
 
+def test_a_load_that_was_cut_short_is_completed(spark, lake, table, monkeypatch):
+    lake.add("a.parquet", *[reading("A", bikes=None)] * 3, reading("B"))
+    insert_into = DataFrameWriter.insertInto
+
+    def insert_a_part_and_crash(writer, name):
+        insert_into(writer._df.limit(2).write, name)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "insertInto", insert_a_part_and_crash)
+        loading.backfill(lake.files(), table, date(2024, 6, 1))
+    assert spark.table(table).count() == 2
+    lake.add("c.parquet", reading("C"))
+    for new_files in (2, 0):
+        assert loading.backfill(lake.files(), table, date(2024, 6, 2)) == new_files
+    assert_rows(
+        spark.table(table).select("stationcode", "ingest_date"),
+        [*((code, date(2024, 6, 1)) for code in "AAAB"), ("C", date(2024, 6, 2))],
+    )
+
+
+def test_a_table_filled_by_other_means_is_not_loaded_again(spark, lake, table):
+    lake.add("a.parquet", reading())
+    tables.create_readings_table(spark, table, with_source_file=True)
+    rows = tables.warehouse_rows(readings(spark, reading()), table, F.current_date())
+    rows.write.insertInto(table)
+    assert loading.backfill(lake.files(), table, date(2024, 6, 1)) == 0
+
+
 def test_the_table_is_described_widened_and_pruned_by_load_date(spark, lake, table):
     lake.add("a.parquet", reading())
     loading.backfill(lake.files(), table, date(2024, 6, 1))
@@ -276,6 +315,13 @@ def test_polling_gaps_are_longer_than_the_limit(spark):
     )
 
 
+def test_coverage_is_the_share_of_the_stated_network(spark):
+    seen = [reading("A"), reading("A"), reading(None, total_count=4)]
+    lake = readings(spark, *seen, reading("A", at(hours=1), total_count=0))
+    coverage = lake_upkeep.network_coverage(lake)
+    assert_rows(coverage, [(START, 1, 4, 0.25), (at(hours=1), 1, 0, None)])
+
+
 def test_quality_rules(spark, schema):
     cases = [
         ({}, []),
