@@ -11,6 +11,8 @@ from datetime import UTC, date, datetime
 from types import ModuleType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
+
 from feedlake import commands
 from feedlake.plans.charts import queries as charts
 from feedlake.plans.feed import queries as feed
@@ -26,7 +28,10 @@ QUERY_MODULES = (feed, streaming, warehouse, stations, charts, shop)
 def main(arguments: Sequence[str] | None = None) -> None:
     values = vars(build_parser().parse_args(arguments))
     command = values.pop("command")
-    command(build_session(f"feedlake {command.__name__}"), **values)
+    try:
+        command(build_session(f"feedlake {command.__name__}"), **values)
+    except (AnalysisException, FileExistsError, ValueError) as refusal:
+        raise SystemExit(f"feedlake: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:

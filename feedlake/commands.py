@@ -18,9 +18,10 @@ from feedlake.plans.warehouse import lake_upkeep, loading, tables
 from feedlake.plans.warehouse.flow import run_flow
 from feedlake.plans.warehouse.models import build_models
 from feedlake.plans.warehouse.notifications import DEFAULT_SCHEME
-from feedlake.sources.catalog import create_schema
+from feedlake.schemas import NOTIFICATION
+from feedlake.sources.catalog import create_schema, existing_folder
 from feedlake.sources.csv_files import read_numbered_lines
-from feedlake.sources.lake import list_lake_files, watch_responses
+from feedlake.sources.lake import list_lake_files, watch_parquet, watch_responses
 from feedlake.sources.storage import bulk_listing
 from feedlake.sources.topics import open_topic
 from feedlake.streaming import monitoring
@@ -40,10 +41,13 @@ def publish(spark: SparkSession, responses: str, topic: str, rejects: str) -> No
     publishing.publish_responses(spark.read.parquet(responses), open_topic(topic), rejects)
 
 
-def replay(spark: SparkSession, lake: str, topic: str) -> None:
-    """Publish the lake's readings as snapshot messages again."""
+def replay(spark: SparkSession, lake: str, topic: str, max_records: int = 2000) -> None:
+    """Publish the lake's readings as snapshot messages again.
+
+    The default of --max-records keeps a message under a broker's usual limit of 1 MB.
+    """
     readings = spark.read.parquet(lake).withColumn("source_file", F.col("_metadata.file_path"))
-    publishing.replay_readings(readings, open_topic(topic))
+    publishing.replay_readings(readings, open_topic(topic), max_records)
 
 
 def ingest(
@@ -122,17 +126,18 @@ def load(
     notifications: str,
     lake: str,
     table: str,
+    checkpoint: str,
+    every: str = EVERY_MINUTE,
     published_as: str | None = None,
     scheme: str = DEFAULT_SCHEME,
 ) -> None:
-    """Load the lake files that a Parquet table of storage notifications announces.
+    """Load lake files as the storage notifications in a Parquet folder announce them.
 
     --published-as is the URI by which the notifications know the lake, if it is not its path.
     """
     _ensure_schema(spark, table)
-    lake_files = list_lake_files(spark, lake, published_as)
-    loaded = loading.load_announced(spark.read.parquet(notifications), lake_files, table, scheme)
-    print(f"Loaded {loaded} files into {table}")
+    stream, run = watch_parquet(spark, notifications, NOTIFICATION), _run(checkpoint, every)
+    loading.follow_notifications(stream, lake, table, run, published_as, scheme).awaitTermination()
 
 
 def backfill(
@@ -151,7 +156,10 @@ def backfill(
 
 def models(spark: SparkSession, table: str) -> None:
     """Build the staging view and the station mart beside a table of readings."""
-    _deliver(build_models(spark, table, _ensure_schema(spark, table)))
+    schema = _ensure_schema(spark, table)
+    if existing_folder(spark, table):
+        tables.create_readings_table(spark, table)
+    _deliver(build_models(spark, table, schema))
 
 
 def flow(spark: SparkSession, topic: str, lake: str, schema: str, progress: str) -> None:

@@ -16,7 +16,7 @@ _WRITTEN_FORM = {
     "BIGINT": r"[+-]?\d+",
     "FLOAT": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN",
     "BOOLEAN": r"(?i)true|false",
-    "DATE": r"\d{4}(-\d\d){0,2}",
+    "DATE": r"(?!0000)\d{4}(-\d\d){0,2}",
 }
 
 

@@ -12,7 +12,7 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
-_ISO_INSTANT = rf"\A\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(Z|[+-]{_CLOCK})\z"
+_ISO_INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(Z|[+-]{_CLOCK})\z"
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from feedlake.operators.joins import hot_values
 
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 
 
 def describe(rows: DataFrame, fill_value: float = 0) -> DataFrame:

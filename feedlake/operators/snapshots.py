@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import is_json, let, parse_checked, parse_leniently, utf8_text
 from feedlake.schemas import READING, STATION_RECORD, struct_of
+from feedlake.sources.scratch import materialize
+
+# About 400 MB of JSON. A broker takes far less, and the station API sends at most 100 records.
+MAX_RECORDS = 1_000_000
 
 _NESTED_PATHS = {"longitude": "coordonnees_geo.lon", "latitude": "coordonnees_geo.lat"}
 
@@ -80,17 +84,33 @@ def parse_top_level(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_snapshots(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def encode_snapshots(
+    readings: DataFrame, keys: Sequence[str], max_records: int = MAX_RECORDS
+) -> DataFrame:
     """The inverse of ``flatten_snapshots``: one payload per ``keys`` and ``total_count``.
 
-    The keys must single out one poll. A message is one value and so is built in one task, and it
-    is the API's page limit that bounds its size. Null fields are written out.
+    A payload is built in one task. So a snapshot of more than ``max_records`` is dealt out over as
+    many payloads as it takes to stay around that size. Null fields are written out.
     """
     coordinates = F.expr("struct(longitude AS lon, latitude AS lat) AS coordonnees_geo")
     record = F.struct(*(name if name in READING else coordinates for name in STATION_RECORD))
-    message = [*keys, "total_count"]
-    snapshots = readings.groupBy(*message).agg(
-        F.count("*").alias("records"), F.collect_list(record).alias("results")
+    snapshot = [*keys, "total_count"]
+    pages = (
+        _with_pages(readings, snapshot, max_records)
+        .groupBy(*snapshot, "page")
+        .agg(F.count("*").alias("records"), F.collect_list(record).alias("results"))
     )
     payload = F.to_json(F.struct("total_count", "results"), {"ignoreNullFields": "false"})
-    return snapshots.select(*message, "records", payload.cast("binary").alias("value"))
+    return pages.select(*snapshot, "records", payload.cast("binary").alias("value"))
+
+
+def _with_pages(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    """Add a ``page`` that splits the groups of more than ``page_size`` rows, and is null otherwise.
+
+    Rows take turns rather than being hashed to their page, so that copies are split as well.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > page_size)
+    oversized = materialize(sizes.select(F.struct(*keys).alias("group"), "count"))
+    page = F.monotonically_increasing_id() % F.ceil(F.col("count") / page_size)
+    paged = rows.join(oversized, F.struct(*keys) == F.col("group"), "left")
+    return paged.select(*rows.columns, page.alias("page"))

@@ -10,12 +10,13 @@ _DISTINCT = "(SELECT DISTINCT * FROM chart_entries)"
 
 def _typed(position: int, kind: str) -> str:
     cell = f"cells[{position}]"
+    first_day = f"if({cell} LIKE '0000%', NULL, left({cell} || '-01-01', 10))"
     pattern, value = {
         "STRING": ("(?s).*", cell),
         "INT": ("[+-]?[0-9]+", cell),
         "FLOAT": ("[0-9.eE+-]+|NaN", cell),
         "BOOLEAN": ("(?i)true|false", cell),
-        "DATE": ("[0-9]{4}(-[0-9]{2}){0,2}", f"left({cell} || '-01-01', 10)"),
+        "DATE": ("[0-9]{4}(-[0-9]{2}){0,2}", first_day),
     }[kind]
     return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN try_cast({value} AS {kind}) END"
 

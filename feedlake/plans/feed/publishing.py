@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import is_empty_json, is_json, json_type, parse_leniently
-from feedlake.operators.snapshots import encode_snapshots
+from feedlake.operators.snapshots import MAX_RECORDS, encode_snapshots
 from feedlake.sources.topics import Topic
 
 # The JSON string that tells consumers of a poll whose connection failed.
@@ -35,6 +35,6 @@ def publish_responses(responses: DataFrame, topic: Topic, rejects: str) -> None:
     topic.publish(response_messages(responses))
 
 
-def replay_readings(readings: DataFrame, topic: Topic) -> None:
+def replay_readings(readings: DataFrame, topic: Topic, max_records: int = MAX_RECORDS) -> None:
     """Publish lake readings as the snapshots they came in, one per ``source_file`` and poll."""
-    topic.publish(encode_snapshots(readings, ["source_file", "timestamp"]))
+    topic.publish(encode_snapshots(readings, ["source_file", "timestamp"], max_records))

@@ -125,19 +125,18 @@ def hourly_fleet(readings: DataFrame, max_age_hours: int = 3) -> DataFrame:
     """The bikes docked in each commune at every full hour.
 
     A station counts with its latest reading, as long as that is younger than ``max_age_hours``.
-    Instead of an as-of join, the last reading up to each full hour is offered to the hours that it
-    is young enough for, and each hour keeps the best offer.
+    Instead of an as-of join, the last reading up to each full hour is carried forward to the hours
+    that have none. The window for that holds one row per hour, however busy the station.
     """
-    choice = ["timestamp", _BIKES, _COMMUNE]
     just_before = F.timestamp_micros(F.unix_micros("timestamp") - 1)
     counted = readings.where(has_bike_count()).withColumn(
         "hour", period_number(just_before, HOUR) + 1
     )
-    offers = greatest_per_group(counted, ["stationcode", "hour"], choice).withColumn(
-        "hour", F.explode(F.sequence("hour", F.col("hour") + (max_age_hours - 1)))
-    )
+    replaced_at = F.lead("hour").over(Window.partitionBy("stationcode").orderBy("hour"))
     return (
-        greatest_per_group(offers, ["stationcode", "hour"], choice)
+        greatest_per_group(counted, ["stationcode", "hour"], ["timestamp", _BIKES, _COMMUNE])
+        .withColumn("last_hour", F.least(replaced_at, F.col("hour") + max_age_hours) - 1)
+        .withColumn("hour", F.explode(F.sequence("hour", "last_hour")))
         .groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("as_of"), _COMMUNE)
         .agg(F.count("*").alias("stations"), F.sum(_BIKES).alias("bikes"))
     )

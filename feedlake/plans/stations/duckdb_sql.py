@@ -4,7 +4,7 @@ VALID_COORDINATES_SQL = """(
 abs(longitude) <= 180 AND abs(latitude) <= 90 AND (longitude != 0 OR latitude != 0))"""
 
 REPORT_TIME_SQL = r"""(
-CASE WHEN regexp_full_match(
+CASE WHEN duedate NOT LIKE '0000%' AND regexp_full_match(
         duedate, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
      THEN try_cast(duedate AS TIMESTAMPTZ) END)"""
 

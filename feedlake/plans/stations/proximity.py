@@ -12,6 +12,7 @@ from feedlake.functions import geo
 from feedlake.functions.readings import has_bike_count, is_set
 from feedlake.functions.times import hour_start
 from feedlake.operators.components import connected_components
+from feedlake.operators.joins import hot_values, salted_join
 from feedlake.operators.matching import match_closest_first
 from feedlake.operators.ranking import greatest_per_group, top_per_group
 from feedlake.operators.spatial import NearestSearch
@@ -80,7 +81,8 @@ def walk_clusters(readings: DataFrame, hop_m: int = 300) -> DataFrame:
     clusters = members.groupBy("area").agg(
         F.min("stationcode").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "area").drop("area")
+    large_areas = hot_values(members, "area")
+    return salted_join(members, clusters, ["area"], large_areas, ["stationcode"]).drop("area")
 
 
 def rebalancing_moves(
@@ -120,5 +122,7 @@ def rebalancing_moves(
 def _positions(readings: DataFrame) -> DataFrame:
     """Each station's ``code`` and ``point``, from its latest reading with valid coordinates."""
     located = readings.where(F.col("stationcode").isNotNull() & geo.has_valid_coordinates())
-    latest = greatest_per_group(located, ["stationcode"], ["timestamp", *_COORDINATES])
+    # Comparing whole readings takes a sort, so they are first cut down to one per place by hashing.
+    places = located.groupBy("stationcode", *_COORDINATES).agg(F.max("timestamp").alias("seen"))
+    latest = greatest_per_group(places, ["stationcode"], ["seen", *_COORDINATES])
     return latest.select(F.col("stationcode").alias("code"), geo.point().alias("point"))

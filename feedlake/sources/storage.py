@@ -33,6 +33,10 @@ class StoragePath:
         """The absolute path with its scheme."""
         return self._store.makeQualified(self._path).toString()
 
+    def matches_anything(self) -> bool:
+        """Whether this path, as a glob pattern, matches a file or folder."""
+        return bool(self._store.globStatus(self._path))
+
     def matching_names(self) -> list[str]:
         """The last components of the paths that this one matches as a glob pattern."""
         return [status.getPath().getName() for status in self._store.globStatus(self._path) or []]

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedlake.functions.missing import present
 from feedlake.functions.readings import has_bike_count
@@ -22,7 +23,15 @@ from feedlake.operators.ranking import greatest_per_group
 from feedlake.operators.reuse import kept
 from feedlake.operators.series import Series
 from feedlake.operators.snapshots import flatten_snapshots
-from feedlake.streaming.sinks import Run, for_each_batch, log_batch, read_changelog
+from feedlake.sources.storage import StoragePath
+from feedlake.streaming.sinks import (
+    CHANGELOG_BATCHES,
+    Run,
+    for_each_batch,
+    log_batch,
+    read_changelog,
+    require_own_output,
+)
 
 _READING_KEY = ["stationcode", "timestamp"]
 
@@ -45,6 +54,7 @@ def raise_stockout_alerts(messages: DataFrame, folder: str, run: Run) -> Streami
             history = _store_and_recall(levels, folder, first_day) if first_day else levels
             log_batch(_alert_changes(history, batch_id), f"{folder}/alerts", batch_id)
 
+    require_own_output(messages.sparkSession, f"{folder}/alerts", CHANGELOG_BATCHES, run)
     readings = flatten_snapshots(messages, [*_READING_KEY, "numbikesavailable"])
     return for_each_batch(readings.where(has_bike_count()), apply, run)
 
@@ -56,19 +66,27 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_and_recall(levels: DataFrame, folder: str, first_day: date) -> DataFrame:
     """Store a batch's levels. Return those of its stations since its first day, and one before."""
-    stored = levels.sparkSession.read.schema(levels.schema)
+    spark = levels.sparkSession
     levels.write.parquet(f"{folder}/levels", mode="append", partitionBy="day")
-    recent = stored.parquet(f"{folder}/levels").where(F.col("day") >= first_day)
+    recent = _read_days_since(spark, f"{folder}/levels", levels.schema, first_day)
     last = ["timestamp", "bikes", "batch_id"]
     closings = greatest_per_group(recent, ["stationcode", "day"], last)
     closings.write.option("partitionOverwriteMode", "dynamic").parquet(
         f"{folder}/closings", mode="overwrite", partitionBy="day"
     )
-    earlier = stored.parquet(f"{folder}/closings").where(F.col("day") < first_day)
+    stored_closings = spark.read.schema(levels.schema).parquet(f"{folder}/closings")
+    earlier = stored_closings.where(F.col("day") < first_day)
     history = recent.drop("day").unionByName(greatest_per_group(earlier, ["stationcode"], last))
     return history.join(levels.select("stationcode").distinct(), "stationcode", "left_semi")
 
 
+def _read_days_since(spark: SparkSession, path: str, schema: StructType, first: date) -> DataFrame:
+    """Naming the day folders spares listing the many small files of all earlier days."""
+    names = StoragePath(spark, f"{path}/day=*").matching_names()
+    folders = [f"{path}/{name}" for name in names if name >= f"day={first}"]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
     """The verdicts that a batch can have changed: those of its readings and their successors."""
     levels = history.groupBy(*_READING_KEY).agg(

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedlake.sources.catalog import table_folder
 from feedlake.sources.csv_files import EXPORT_OPTIONS
 from feedlake.sources.scratch import scratch_folder
+from feedlake.sources.storage import StoragePath, literal_path
 
 EVERY_MINUTE = "1 minute"
 
+# Where the two kinds of output show which batches they hold.
+CHANGELOG_BATCHES = "batch_id=*"
+_FILE_SINK_BATCHES = "_spark_metadata/[0-9]*"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,11 +41,13 @@ def to_parquet(
     stream: DataFrame, folder: str, run: Run, partition_by: Sequence[str] | None = None
 ) -> StreamingQuery:
     """Append Parquet files. Read the folder by its root, so that only committed files count."""
+    require_own_output(stream.sparkSession, folder, _FILE_SINK_BATCHES, run)
     return _writer(stream, run).start(folder, format="parquet", partitionBy=partition_by)
 
 
 def to_csv(stream: DataFrame, folder: str, run: Run, partition_by: Sequence[str]) -> StreamingQuery:
     """Append headed CSV files."""
+    require_own_output(stream.sparkSession, folder, _FILE_SINK_BATCHES, run)
     writer = _writer(stream, run).options(**EXPORT_OPTIONS)
     return writer.start(folder, format="csv", partitionBy=partition_by)
 
@@ -47,7 +55,9 @@ def to_csv(stream: DataFrame, folder: str, run: Run, partition_by: Sequence[str]
 def to_table(
     stream: DataFrame, table: str, run: Run, partition_by: Sequence[str] | None = None
 ) -> StreamingQuery:
-    """Append to a Parquet table, which from then on belongs to this stream alone."""
+    """Append to an existing Parquet table, which from then on belongs to this stream alone."""
+    spark = stream.sparkSession
+    require_own_output(spark, table_folder(spark, table), _FILE_SINK_BATCHES, run)
     return _writer(stream, run).toTable(table, format="parquet", partitionBy=partition_by)
 
 
@@ -69,6 +79,7 @@ def to_changelog(aggregates: DataFrame, folder: str, run: Run) -> StreamingQuery
     A file sink would hold a window back until a watermark closes it, and then drop late rows. The
     log shows open windows at once, and takes a late row as one more update.
     """
+    require_own_output(aggregates.sparkSession, folder, CHANGELOG_BATCHES, run)
     return for_each_batch(
         aggregates, lambda rows, batch_id: log_batch(rows, folder, batch_id), run, mode="update"
     )
@@ -87,6 +98,20 @@ def read_changelog(spark: SparkSession, folder: str, keys: Sequence[str]) -> Dat
     return log.groupBy(*keys).agg(*latest).select(*columns)
 
 
+def require_own_output(spark: SparkSession, folder: str, batches: str, run: Run) -> None:
+    """Refuse to start a new checkpoint on an output that holds batches already.
+
+    The new stream would number its batches from 0 again. A file sink takes those for done and
+    silently discards their rows, and a changelog would lose its own first batches to them.
+    """
+
+    def holds(path: str, pattern: str) -> bool:
+        return StoragePath(spark, f"{literal_path(path)}/{pattern}").matches_anything()
+
+    if not holds(run.checkpoint, "offsets/[0-9]*") and holds(folder, batches):
+        raise ValueError(f"{folder} was written with another checkpoint than {run.checkpoint}")
+
+
 def _writer(stream: DataFrame, run: Run) -> DataStreamWriter:
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", run.checkpoint).trigger(**trigger)

@@ -1,5 +1,7 @@
 """Whole queries against their DuckDB statements, on the sample data and on empty datasets."""
 
+import re
+
 import pytest
 
 from feedlake.plans.charts import queries as charts
@@ -15,6 +17,7 @@ from feedlake.plans.warehouse import duckdb_sql as warehouse_sql
 from feedlake.sources.datasets import DATASETS, dataset_path, inline_table
 from feedlake.streaming import queries as streaming
 from feedlake.streaming import duckdb_sql as streaming_sql
+from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql, connect
 
 STATEMENTS = {
@@ -124,7 +127,9 @@ def database(data_dir):
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, database, query):
-    assert_matches_sql(query(spark, data_dir), database, STATEMENTS[query])
+    result = query(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, database, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", WITHOUT_STATEMENT)

@@ -1,6 +1,7 @@
 import pytest
 
 from feedlake.cli import main
+from feedlake.sources.catalog import read_table
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.alerts import read_alerts
 from tests.builders import START, chart_line, notification, notifications, record, rows_of, snapshot
@@ -39,9 +40,10 @@ def test_loading_and_upkeep(spark, feedlake, tmp_path, schema):
         feedlake("ingest-files", drop, lake, tmp_path / "ingested", "--every", "once")
     first_file = min(lake.glob("*.parquet")).name
     notifications(spark, notification(1, first_file)).write.parquet(f"{tmp_path}/notified")
-    where = [lake, table, "--published-as", "gs://lake"]
-    assert "Loaded 1 " in feedlake("load", tmp_path / "notified", *where)
-    assert "Loaded 1 " in feedlake("backfill", *where, "--ingest-date", "2024-06-01")
+    alias = "--published-as=gs://lake"
+    feedlake("load", tmp_path / "notified", lake, table, tmp_path / "loaded", alias, "--every=once")
+    assert rows_of(read_table(spark, table), "source_file") == [(f"gs://lake/{first_file}",)]
+    assert "Loaded 1 " in feedlake("backfill", lake, table, alias, "--ingest-date", "2024-06-01")
     feedlake("compact", lake, tmp_path / "compact")
     assert spark.read.parquet(f"{tmp_path}/compact").count() == 1
     feedlake("set-expiry", table, "2025-01-01T00:00:00")
@@ -74,6 +76,13 @@ def test_chart_files(feedlake, tmp_path, schema):
     assert "SONG" in feedlake("query-charts", folder, "SELECT _c1 FROM chart_files")
 
 
+def test_a_refusal_is_a_message_rather_than_a_traceback(feedlake, tmp_path, schema):
+    with pytest.raises(SystemExit, match="overlaps the source"):
+        feedlake("compact", tmp_path / "lake", tmp_path)
+    with pytest.raises(SystemExit, match="cannot be found"):
+        feedlake("models", f"{schema}.misspelt")
+
+
 def test_reports_by_name(spark, feedlake, data_root, output, capsys):
     feedlake("report", "chart_top_by_artist", f"{data_root}/sf0.001", "--output", output)
     assert spark.read.parquet(output).count() == 20

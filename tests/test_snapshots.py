@@ -140,6 +140,14 @@ def test_encoding_is_undone_by_flattening(spark):
     assert_rows(flatten_snapshots(encoded), rows_of(lake, *READING))
 
 
+def test_an_oversized_snapshot_is_split_without_losing_a_record(spark):
+    crowd = [reading(total_count=None)] * 1000
+    lake = readings(spark, *crowd, *[reading()] * 100).coalesce(1)
+    encoded = encode_snapshots(lake, ["timestamp"], max_records=100)
+    assert rows_of(encoded, "records") == [(100,)] * 11
+    assert_rows(flatten_snapshots(encoded), rows_of(lake, *READING))
+
+
 def test_encoding_writes_null_fields_out(spark):
     lake = readings(spark, {"timestamp": START})
     document = json.loads(encode_snapshots(lake, ["timestamp"]).select(F.col("value")).first()[0])

@@ -4,6 +4,8 @@ import os
 import random
 from itertools import batched
 
+import pytest
+
 from feedlake.sources.catalog import read_table
 from feedlake.sources.lake import read_lake, watch_responses
 from feedlake.sources.versioned import VersionedTable
@@ -45,6 +47,14 @@ def test_the_lake_keeps_late_and_repeated_messages_once_each(spark, feed, run, o
     assert_rows(read_lake(spark, output).select("stationcode"), zip(["A", "A", "B", "late"]))
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_readings, windows.count_station_windows])
+def test_a_new_checkpoint_may_not_take_over_an_output(feed, run, output, job):
+    feed.send(seen(0, record()))
+    job(feed.stream(), output, run).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(feed.stream(), output, Run(f"{run.checkpoint}-new", every=None))
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, feed, tmp_path, output):
     assert Run("anywhere").every == "1 minute"
     query = ingest.ingest_top_level(feed.stream(), output, Run(f"{tmp_path}/c", "100 milliseconds"))
