@@ -7,7 +7,7 @@ from feedlake.functions.csv_cells import cell_count, typed_cells
 from feedlake.operators.series import Series
 from feedlake.schemas import FILE_LINE, Columns, ddl
 from feedlake.sources.lake import ANY_FILE_AGE
-from feedlake.sources.storage import require_earlier_output
+from feedlake.sources.storage import StoragePath, require_earlier_output
 
 DIALECT = {
     "escape": '"',
@@ -16,6 +16,9 @@ DIALECT = {
 }
 EXPORT_OPTIONS = {**DIALECT, "header": "true"}
 
+# Without the recursive lookup, Spark would take a subfolder named like "a=b" for a partition.
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+
 
 def read_csv_cells(
     spark: SparkSession, folder: str, columns: Columns, header: bool = False
@@ -25,8 +28,8 @@ def read_csv_cells(
     Cells fill the columns by position. Extra cells are dropped, and missing or empty ones are
     null. A file's first line is data unless ``header`` is set.
     """
-    reader = spark.read.schema(_as_text(columns)).options(**DIALECT)
-    return reader.csv(folder, header=header, pathGlobFilter="*.csv")
+    reader = spark.read.schema(_as_text(columns)).options(**DIALECT, **_CSV_FILES)
+    return reader.csv(folder, header=header).where(_lies_directly_in(spark, folder))
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Columns, header: bool = False) -> DataFrame:
@@ -39,9 +42,9 @@ def watch_csv(
 ) -> DataFrame:
     """Like ``read_csv``, as a stream of a few files at a time. ``source_file`` names each."""
     reader = spark.readStream.schema(_as_text(columns)).options(
-        **DIALECT, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
+        **DIALECT, **_CSV_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
     )
-    cells = reader.csv(folder, header=header, pathGlobFilter="*.csv")
+    cells = reader.csv(f"{folder}/*.csv", header=header).where(_lies_directly_in(spark, folder))
     return cells.select(_file_name().alias("source_file"), "*").withColumns(typed_cells(columns))
 
 
@@ -50,7 +53,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in blocks by many tasks, and the numbers are carried from block to block.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+    files = spark.read.options(**_CSV_FILES).text(folder).where(_lies_directly_in(spark, folder))
+    lines = files.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order_read"),
@@ -101,6 +105,12 @@ def _as_text(columns: Columns) -> str:
     return ddl(dict.fromkeys(columns, "STRING"))
 
 
+def _lies_directly_in(spark: SparkSession, folder: str) -> Column:
+    """Rules out the files in subfolders. Spark drops them from its listing unread."""
+    depth = len([part for part in StoragePath(spark, folder).uri().split("/") if part])
+    return F.col("_metadata.file_path").rlike(f"^([^/]++/++){{{depth}}}[^/]++$")
+
+
 def _file_name() -> Column:
     # The name comes percent-encoded, and url_decode would turn a plus sign into a space.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

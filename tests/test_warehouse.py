@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlake.plans.warehouse import flow, lake_upkeep, loading, models, quality, row_ids, tables
 from feedlake.plans.warehouse.notifications import manifest, notification_delays, reconcile
-from feedlake.schemas import READING
+from feedlake.schemas import NOTIFICATION, READING
 from feedlake.sources.catalog import create_schema, read_table, replace_table
-from feedlake.sources.lake import list_lake_files
+from feedlake.sources.lake import list_lake_files, watch_parquet
 from feedlake.sources.scratch import unique_name
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.ingest import ingest_readings
@@ -145,6 +145,26 @@ def test_each_announced_file_is_loaded_once_and_no_other_is_opened(spark, lake,
     )
 
 
+def test_a_notification_that_comes_before_its_file_is_tried_again(
+    spark, lake, table, run, tmp_path
+):
+    def notify(*rows):
+        notifications(spark, *rows).write.parquet(f"{tmp_path}/notified", mode="append")
+        stream = watch_parquet(spark, f"{tmp_path}/notified", NOTIFICATION)
+        job = loading.follow_notifications(stream, str(lake.folder), table, run, "gs://lake")
+        job.awaitTermination()
+        return sorted(code for (code,) in rows_of(read_table(spark, table), "stationcode"))
+
+    lake.add("a.parquet", reading("A"))
+    early = [notification(2, "b.parquet"), notification(3, "given-up.parquet", at(days=-2))]
+    assert notify(notification(1, "a.parquet"), *early) == ["A"]
+    lake.add("b.parquet", reading("B"))
+    lake.add("given-up.parquet", reading("C"))
+    assert notify(notification(4, "_spark_metadata/1")) == ["A", "B"]
+    forget_last_commit(run.checkpoint)
+    assert notify(notification(1, "a.parquet")) == ["A", "B"]
+
+
 def test_a_load_that_was_cut_short_is_completed(spark, lake, table, monkeypatch):
     lake.add("a.parquet", *[reading("A", bikes=None)] * 3, reading("B"))
     insert_into = DataFrameWriter.insertInto
