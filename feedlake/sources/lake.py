@@ -38,7 +38,8 @@ def list_lake_files(spark: SparkSession, lake: str, published_as: str | None = N
     root = StoragePath(spark, lake).uri().rstrip("/")
     within_lake = F.substr("path", F.lit(len(root) + 1))
     files = spark.read.load(lake, format="binaryFile", recursiveFileLookup=True)
-    return files.select(
+    # Spark would plan tasks by the size of the files, although their content is not read.
+    return files.coalesce(spark.sparkContext.defaultParallelism).select(
         F.concat(F.lit((published_as or root).rstrip("/")), within_lake).alias("source_file"),
         "path",
         F.col("_metadata.file_path").alias("file_key"),
