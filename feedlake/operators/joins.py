@@ -1,43 +1,38 @@
 """Joins of a large table with a large dimension, and with a small lookup."""
 
+import math
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.profiling import frequent_shares
 from feedlake.schemas import Columns
 from feedlake.sources.datasets import inline_table
 
 HOT_KEY_SHARE = 0.005
 MAX_BROADCAST_ROWS = 100_000
 
-
-def hot_values(rows: DataFrame, column: str, share: float = HOT_KEY_SHARE) -> list:
-    """At most ``1 / share`` values, among them every one that fills more than that share of rows.
-
-    This is one scan of the column in bounded memory.
-    """
-    return rows.stat.freqItems([column], share).first()[0] or []
+# A hot key is cut into pieces of this share of an average partition, so that they spread evenly.
+_PIECE_SIZE = 0.25
 
 
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    hot: Collection,
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left equi-join in which no ``hot`` value of the first key lands in one task.
+    """An inner or left equi-join in which no hot value of the first key lands in one task.
 
-    Facts with such a value are spread by a hash of their ``spread_by`` columns, and its dimension
-    rows are repeated to meet them. The salt is not random, so a retried task sends every row to
-    the same place again. The result does not depend on which values are called hot.
+    Facts with such a value are spread by a hash of their ``spread_by`` columns, over as many salts
+    as their share calls for, and its dimension rows are repeated to meet them. The salt is not
+    random, so a retried task sends every row to the same place again.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(keys[0]).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salts = _salts_per_value(facts, keys[0])
+    own_salt = F.pmod(F.hash(*spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         facts.withColumn("_salt", own_salt)
         .join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how)
@@ -53,3 +48,11 @@ def lookup_join(
     strategy = "broadcast" if len(rows) <= MAX_BROADCAST_ROWS else "merge"
     added = [name for name in columns if name != key]
     return facts.join(lookup.hint(strategy), key).select(*facts.columns, *added)
+
+
+def _salts_per_value(facts: DataFrame, key: str) -> Column:
+    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SIZE
+    salts = F.when(F.lit(False), 1)
+    for value, share in frequent_shares(facts, key, HOT_KEY_SHARE).items():
+        salts = salts.when(F.col(key).eqNullSafe(value), math.ceil(share * pieces))
+    return salts.otherwise(1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from feedlake.operators.joins import hot_values
+from feedlake.sources.datasets import inline_table
 
 QUANTILE_ACCURACY = 2_500
 
@@ -71,17 +71,26 @@ def summarize(rows: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, column: str, support: float) -> DataFrame:
-    """Exactly the values, null included, that fill more than the ``support`` share of the rows.
+def frequent_shares(rows: DataFrame, column: str, support: float) -> dict:
+    """The exact share of each value, null included, that fills more than ``support`` of the rows.
 
-    One scan finds at most ``1 / support`` candidates in bounded memory, and a second counts only
-    those. The long tail of rare values is never shuffled.
+    One scan of the column finds at most ``1 / support`` candidates in bounded memory, and a second
+    counts only those. The long tail of rare values is never shuffled.
     """
-    candidates = [value for value in hot_values(rows, column, support) if value is not None]
-    value = F.col(column)
-    row_count = rows.agg(F.count("*")).scalar()
-    counts = rows.where(value.isin(candidates) | value.isNull()).groupBy(column).count()
-    return counts.where(F.col("count") / row_count > support).select(column)
+    candidates = rows.stat.freqItems([column], support).first()[0] or []
+    is_candidate = F.col(column).isin([value for value in candidates if value is not None])
+    is_rare = F.coalesce(~is_candidate, F.lit(False))
+    counts = rows.groupBy(is_rare, F.when(is_candidate, F.col(column))).count().collect()
+    total = sum(count for *_, count in counts)
+    shares = {value: count / total for rare, value, count in counts if not rare}
+    return {value: share for value, share in shares.items() if share > support}
+
+
+def frequent_values(rows: DataFrame, column: str, support: float) -> DataFrame:
+    """The values of ``frequent_shares`` as a table, the most frequent first."""
+    shares = frequent_shares(rows, column, support)
+    values = sorted(shares, key=shares.get, reverse=True)
+    return inline_table(rows.sparkSession, zip(values), dict(rows.select(column).dtypes))
 
 
 def _columns_of(rows: DataFrame, kind: type) -> list[str]:

@@ -1,8 +1,8 @@
 """Exact nearest-neighbour joins on the globe that never pair up everything in a crowded place.
 
-Targets are binned into grid cells, and a seeker meets the targets of the cells around it. If some
-cell is crowded, the join turns into a branch-and-bound search: crowded cells are split, level by
-level, and a seeker only follows the cells that could still beat what it has already seen.
+Targets are binned into grid cells, and a seeker meets the targets of the cells around it. Crowded
+cells get a branch-and-bound search instead: they are split, level by level, and a seeker only
+follows the parts that could still beat what it has already seen.
 """
 
 from collections.abc import Iterator, Sequence
@@ -47,11 +47,15 @@ class NearestSearch:
         probes = seekers.withColumn("_cell", F.explode(geo.cells_around("point", side)))
         binned = targets.withColumn("_cell", geo.cell_of("target.point", side))
         cell_keys = [*self.within, "_cell"]
-        sizes = binned.groupBy(*cell_keys, *self.per).count()
-        if sizes.where(F.col("count") > self.cell_limit).isEmpty():
+        crowd_keys = [*cell_keys, *self.per]
+        crowds = binned.groupBy(*crowd_keys).count().where(F.col("count") > self.cell_limit)
+        if crowds.isEmpty():
             found = [probes.join(binned, cell_keys)]
         else:
-            found = self._search_crowds(probes, keys, targets, side)
+            crowds = materialize(crowds)
+            calm, crowded = (binned.join(crowds, crowd_keys, how) for how in ("anti", "semi"))
+            found = [probes.join(calm, cell_keys)]
+            found += self._search_crowds(probes, keys, crowded, side)
         columns = [*seekers.columns, *self.per, "target"]
         pairs = reduce(DataFrame.unionByName, (part.select(*columns) for part in found))
         measured = pairs.withColumn("distance_m", geo.metres_between("point", "target.point"))
@@ -68,7 +72,6 @@ class NearestSearch:
         # Targets on one spot cannot be split apart, but only the lowest codes among them can win.
         spot = [*groups, "target.point"]
         targets = top_per_group(targets, spot, ["target.code"], self.count).drop("place")
-        targets = targets.withColumn("_cell", geo.cell_of("target.point", side))
         parent_keys = [*self.within, "_parent"]
         while True:
             targets = materialize(

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import hot_values, lookup_join, salted_join
+from feedlake.operators.joins import lookup_join, salted_join
 
 
 def with_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -15,10 +15,9 @@ def with_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def without_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
     """The orders that ``with_buyers`` leaves out. ``reason``: ``no_buyer`` or ``unknown_buyer``."""
-    unnamed = orders.where("users_id IS NULL").withColumn("reason", F.lit("no_buyer"))
-    named = _join_users(orders.where("users_id IS NOT NULL"), users.select("uid"), "left")
-    unknown = named.where("uid IS NULL").drop("uid").withColumn("reason", F.lit("unknown_buyer"))
-    return unnamed.unionByName(unknown)
+    unmatched = _join_users(orders, users.select("uid"), "left").where("uid IS NULL")
+    reason = F.when(F.col("users_id").isNull(), "no_buyer").otherwise("unknown_buyer")
+    return unmatched.select(*orders.columns, reason.alias("reason"))
 
 
 def with_zones(orders: DataFrame, zones: Collection[tuple[str, str]]) -> DataFrame:
@@ -51,11 +50,5 @@ def totals_by_home_state(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def _join_users(orders: DataFrame, users: DataFrame, how: str) -> DataFrame:
     """The orders of big buyers are spread over many tasks."""
-    return salted_join(
-        orders,
-        users.withColumn("users_id", F.col("uid")),
-        keys=["users_id"],
-        hot=hot_values(orders, "users_id"),
-        spread_by=["transaction_id"],
-        how=how,
-    )
+    keyed = users.withColumn("users_id", F.col("uid"))
+    return salted_join(orders, keyed, ["users_id"], spread_by=["transaction_id"], how=how)

@@ -12,7 +12,7 @@ from feedlake.functions import geo
 from feedlake.functions.readings import has_bike_count, is_set
 from feedlake.functions.times import hour_start
 from feedlake.operators.components import connected_components
-from feedlake.operators.joins import hot_values, salted_join
+from feedlake.operators.joins import salted_join
 from feedlake.operators.matching import match_closest_first
 from feedlake.operators.ranking import greatest_per_group, top_per_group
 from feedlake.operators.spatial import NearestSearch
@@ -81,8 +81,7 @@ def walk_clusters(readings: DataFrame, hop_m: int = 300) -> DataFrame:
     clusters = members.groupBy("area").agg(
         F.min("stationcode").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    large_areas = hot_values(members, "area")
-    return salted_join(members, clusters, ["area"], large_areas, ["stationcode"]).drop("area")
+    return salted_join(members, clusters, ["area"], spread_by=["stationcode"]).drop("area")
 
 
 def rebalancing_moves(

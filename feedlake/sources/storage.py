@@ -1,13 +1,15 @@
 """The few file-system calls that DataFrames do not offer, on any store that Spark can reach."""
 
 import re
+import secrets
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSING_TASK_BYTES = 64 << 10
 _WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-*")
@@ -95,18 +97,31 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
         raise ValueError(f"the destination {destination} overlaps the source {source}")
 
 
-@contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
+def bulk_listing(spark: SparkSession) -> AbstractContextManager:
     """Within the block, have readers and streams look up their files with one task per core.
 
     By default Spark spends a task on each named file, which for small files costs more than
     reading them.
     """
-    chosen = spark.conf.get(_LISTING_TASKS, None)
-    if chosen is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return _unless_set(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def own_staging(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, have an append publish the output of its own tasks only.
+
+    By default all jobs stage their files in the same subfolder of the destination, so an append
+    also publishes whatever a killed job has left there.
+    """
+    return _unless_set(spark, _STAGING_NUMBER, secrets.randbelow(2**31 - 1) + 1)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_LISTING_TASKS)
+        if is_unset:
+            spark.conf.unset(key)

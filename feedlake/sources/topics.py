@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.schemas import MESSAGE, ddl
 from feedlake.sources.lake import watch_parquet
-from feedlake.sources.storage import StoragePath, spread_for_parsing
+from feedlake.sources.storage import StoragePath, own_staging, spread_for_parsing
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -90,7 +90,8 @@ class FolderTopic:
             "msg_partition": F.spark_partition_id().cast("long") + first_partition,
             "msg_offset": row_in_task,
         }
-        messages.withColumns(positions).write.mode("append").parquet(self.path)
+        with own_staging(messages.sparkSession):
+            messages.withColumns(positions).write.mode("append").parquet(self.path)
 
     def _next_partition(self, spark: SparkSession) -> int:
         if not StoragePath(spark, self.path).exists():

@@ -92,7 +92,7 @@ def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
     levels = history.groupBy(*_READING_KEY).agg(
         F.max("bikes").alias("bikes"),
         (F.max("batch_id") == batch_id).alias("in_batch"),
-        (F.min("batch_id") < batch_id).alias("judged_before"),
+        (F.min("batch_id") < batch_id).alias("seen_before"),
     )
     series = Series(["stationcode"], "timestamp", period_number("timestamp", HOUR))
     alert = F.expr(
@@ -102,6 +102,6 @@ def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
     return (
         series.with_previous(levels, "bikes", "in_batch")
         .withColumn("alert", alert)
-        .where("(in_batch OR previous.in_batch) AND (alert IS NOT NULL OR judged_before)")
+        .where("(in_batch OR previous.in_batch) AND (alert IS NOT NULL OR seen_before)")
         .select(*_READING_KEY, "alert", "bikes", F.col("previous.bikes").alias("previous_bikes"))
     )

@@ -1,23 +1,30 @@
 """Comparing live readings with what is usual for their station and hour of day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.readings import has_bike_count
 from feedlake.functions.times import hour_of_day
-from feedlake.operators.joins import HOT_KEY_SHARE, salted_join
+from feedlake.operators.joins import salted_join
+from feedlake.operators.reuse import kept
 from feedlake.operators.snapshots import flatten_snapshots
 from feedlake.streaming.ingest import RECORD_POSITION
-from feedlake.streaming.sinks import Run, to_parquet
+from feedlake.streaming.sinks import (
+    CHANGELOG_BATCHES,
+    Run,
+    for_each_batch,
+    log_batch,
+    require_own_output,
+)
 
 
 def usual_bikes(history: DataFrame) -> DataFrame:
-    """The baseline: mean bikes per station and UTC hour of day, with the ``readings`` behind it."""
+    """The baseline: mean bikes per station and UTC hour of day."""
     return (
         history.where(has_bike_count())
         .groupBy("stationcode", hour_of_day("timestamp").alias("hour_of_day"))
-        .agg(F.avg("numbikesavailable").alias("usual_bikes"), F.count("*").alias("readings"))
+        .agg(F.avg("numbikesavailable").alias("usual_bikes"))
     )
 
 
@@ -27,25 +34,27 @@ def compare_with_usual(
     """Append each live reading with its ``usual_bikes`` and its ``difference`` from them.
 
     Every batch scans the baseline, so pass a stored one. It grows with the network, so it is not
-    forced into a broadcast. Instead the join is salted for the stations that are polled most.
+    forced into a broadcast. Instead each batch salts the join for its own busiest stations.
     """
+
+    def compare(readings: DataFrame, batch_id: int) -> None:
+        with kept(readings):
+            compared = salted_join(
+                readings.withColumn("hour_of_day", hour_of_day("timestamp")),
+                baseline,
+                keys=["stationcode", "hour_of_day"],
+                spread_by=RECORD_POSITION,
+                how="left",
+            )
+            added = ["usual_bikes", "numbikesavailable - usual_bikes AS difference"]
+            log_batch(compared.selectExpr(*readings.columns, *added), folder, batch_id)
+
+    require_own_output(messages.sparkSession, folder, CHANGELOG_BATCHES, run)
     columns = [*RECORD_POSITION, "stationcode", "timestamp", "numbikesavailable"]
-    readings = flatten_snapshots(messages, columns).where(has_bike_count())
-    compared = salted_join(
-        readings.withColumn("hour_of_day", hour_of_day("timestamp")),
-        baseline,
-        keys=["stationcode", "hour_of_day"],
-        hot=_busiest_stations(baseline),
-        spread_by=RECORD_POSITION,
-        how="left",
-    )
-    difference = (F.col("numbikesavailable") - F.col("usual_bikes")).alias("difference")
-    return to_parquet(compared.select(*columns, "usual_bikes", difference), folder, run)
+    counted = flatten_snapshots(messages, columns).where(has_bike_count())
+    return for_each_batch(counted, compare, run)
 
 
-def _busiest_stations(baseline: DataFrame) -> list[str]:
-    """The stations with a hot share of all readings, of which there can be only a few."""
-    all_readings = baseline.agg(F.sum("readings")).scalar()
-    stations = baseline.groupBy("stationcode").agg(F.sum("readings").alias("readings"))
-    busiest = stations.where(F.col("readings") > HOT_KEY_SHARE * all_readings)
-    return [row.stationcode for row in busiest.collect()]
+def read_comparisons(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that ``compare_with_usual`` has written."""
+    return spark.read.parquet(folder).drop("batch_id")

@@ -122,7 +122,7 @@ def stream_versus_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = scratch_run(spark, "versus_usual")
     usual = materialize(baseline.usual_bikes(read_dataset(spark, data_dir, "station_readings")))
     baseline.compare_with_usual(_feed(spark, data_dir), usual, folder, run).awaitTermination()
-    return spark.read.parquet(folder)
+    return baseline.read_comparisons(spark, folder)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from feedlake.functions import geo
 from feedlake.operators import joins
 from feedlake.operators.components import connected_components
 from feedlake.operators.matching import match_closest_first
+from feedlake.operators.profiling import frequent_shares
 from feedlake.operators.ranking import top_per_group
 from feedlake.operators.series import Series, number_rows
 from feedlake.operators.similarity import similar_vectors
@@ -79,9 +80,8 @@ def test_groups_are_cut_down_before_the_shuffle(events):
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 700, 1)) AS key")
     dimension = spark.range(600).selectExpr("id % 500 AS key", "id AS label")
-    hot = joins.hot_values(facts, "key")
-    assert 7 in hot
-    joined = joins.salted_join(facts, dimension.hint("merge"), ["key"], hot, ["id"], how)
+    assert frequent_shares(facts, "key", 0.01) == {7: pytest.approx(1 / 3, abs=0.01)}
+    joined = joins.salted_join(facts, dimension.hint("merge"), ["key"], ["id"], how)
     assert_rows(joined, rows_of(facts.join(dimension, "key", how)))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

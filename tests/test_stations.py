@@ -136,7 +136,7 @@ def test_hourly_fill_leaves_out_unbuilt_stations(spark):
     )
 
 
-def test_anomalies_are_judged_among_like_hours(spark):
+def test_anomalies_are_found_among_like_hours(spark):
     weekday = [reading("A", at(minutes=n), b) for n, b in enumerate([10, 10, 10, 11, 15, 16])]
     on_the_limit = [reading("B", at(minutes=n), b) for n, b in enumerate([0, 0, 5])]
     lake = readings(spark, *weekday, *weekday[-1:] * 9, *on_the_limit, reading("A", at(days=3), 40))

@@ -280,7 +280,8 @@ def test_live_readings_meet_the_baseline_of_their_hour(spark, feed, run, output)
         [seen(59, None, record("A", 4), record("new", 1))],
         [seen(60, record("A", 4))],
     )
+    compared = baseline.read_comparisons(spark, output)
     assert_rows(
-        spark.read.parquet(output).select("msg_offset", "record_no", "usual_bikes", "difference"),
+        compared.select("msg_offset", "record_no", "usual_bikes", "difference"),
         [(0, 2, 3.5, 0.5), (0, 3, None, None), (1, 1, None, None)],
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.plans.warehouse import flow, lake_upkeep, loading, models, quality, row_ids, tables
 from feedlake.plans.warehouse.notifications import manifest, notification_delays, reconcile
 from feedlake.schemas import NOTIFICATION, READING
-from feedlake.sources.catalog import create_schema, read_table, replace_table
+from feedlake.sources.catalog import create_schema, read_table, replace_table, table_folder
 from feedlake.sources.lake import list_lake_files, watch_parquet
 from feedlake.sources.scratch import unique_name
 from feedlake.sources.versioned import VersionedTable
@@ -186,6 +186,16 @@ def test_a_load_that_was_cut_short_is_completed(spark, lake, table, monkeypatch)
     )
 
 
+def test_task_output_that_a_killed_load_left_behind_is_never_published(spark, lake, table):
+    lake.add("a.parquet", reading())
+    tables.create_readings_table(spark, table, with_source_file=True)
+    finished_task = "_temporary/0/task_202401010000_0001_m_000000/ingest_date=2024-06-01"
+    rows = tables.warehouse_rows(readings(spark, reading()), table, F.current_date())
+    rows.drop("ingest_date").write.parquet(f"{table_folder(spark, table)}/{finished_task}")
+    loading.backfill(lake.files(), table, date(2024, 6, 1))
+    assert spark.table(table).count() == 1
+
+
 def test_a_table_filled_by_other_means_is_not_loaded_again(spark, lake, table):
     lake.add("a.parquet", reading())
     tables.create_readings_table(spark, table, with_source_file=True)
