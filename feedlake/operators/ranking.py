@@ -12,6 +12,14 @@ def greatest_per_group(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     return greatest.select(*keys, "greatest.*")
 
 
+def packed_order(first: Column, second: Column) -> Column:
+    """One number that orders like two non-negative ones, of up to 32 and 31 bits.
+
+    Spark finds the greatest number per group by hashing, but the greatest struct by sorting.
+    """
+    return F.shiftleft(first.cast("long"), 31) + second
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

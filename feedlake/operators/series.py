@@ -28,11 +28,11 @@ class Series:
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: these columns of the row before as a struct, null for the first."""
-        return self._with_neighbour(rows, "previous", columns, F.lag, F.lead)
+        return self._with_neighbour(rows, "previous", columns, backwards=True)
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``next``: these columns of the row after as a struct, null for the last."""
-        return self._with_neighbour(rows, "next", columns, F.lead, F.lag)
+        return self._with_neighbour(rows, "next", columns, backwards=False)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
@@ -98,31 +98,27 @@ class Series:
         )
 
     def _with_neighbour(
-        self, rows: DataFrame, name: str, columns: Sequence[str], towards: Callable, away: Callable
+        self, rows: DataFrame, name: str, columns: Sequence[str], backwards: bool
     ) -> DataFrame:
-        within = self._within_slice()
-        value = F.struct(*columns)
-        marked = rows.withColumn("_slice", self.slice_number).withColumns(
-            {
-                "_neighbour": towards(value).over(within),
-                "_seen_from_outside": away(self.order).over(within).isNull(),
-            }
-        )
-        unresolved = F.col("_neighbour").isNull()
-        inside = marked.where(~unresolved).withColumn(name, F.col("_neighbour"))
-        stitched = (
-            marked.where(unresolved | F.col("_seen_from_outside"))
-            .withColumn(name, towards(value).over(self._across_slices()))
-            .where(unresolved)
+        """One row of each slice has its neighbour outside, at the far end of the adjacent slice."""
+        look, near, far = (F.lag, F.min_by, F.max_by) if backwards else (F.lead, F.max_by, F.min_by)
+        # The window and the aggregate below both read this one shuffle.
+        sliced = rows.withColumn("_slice", self.slice_number).repartition(*self.keys, "_slice")
+        inside = sliced.withColumn(name, look(F.struct(*columns)).over(self._within_slice()))
+        others = [column for column in rows.columns if column not in self.keys]
+        edges = sliced.groupBy(*self.keys, "_slice").agg(
+            *(near(column, self.order).alias(column) for column in others),
+            F.struct(*(far(column, self.order).alias(column) for column in columns)).alias(name),
         )
-        return inside.unionByName(stitched).select(*rows.columns, name)
+        stitched = edges.withColumn(name, look(name).over(self._across_slices()))
+        return inside.where(F.col(name).isNotNull()).unionByName(stitched).drop("_slice")
 
     def _with_carry(self, rows: DataFrame, summary: Column, combine: Callable) -> DataFrame:
         """Add ``_slice``, and ``_carry``: the summaries of the key's earlier slices, combined."""
         slice_keys = [*self.keys, "_slice"]
         sliced = rows.withColumn("_slice", self.slice_number)
-        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
-        carry = combine("_summary").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        carry = combine("_summary").over(earlier)
         summaries = sliced.groupBy(*slice_keys).agg(summary.alias("_summary"))
         return sliced.join(summaries.select(*slice_keys, carry.alias("_carry")), slice_keys)
 
@@ -130,7 +126,7 @@ class Series:
         return Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.order)
+        return Window.partitionBy(*self.keys).orderBy("_slice")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

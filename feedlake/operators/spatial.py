@@ -16,9 +16,6 @@ from feedlake.functions import geo
 from feedlake.operators.ranking import top_per_group
 from feedlake.sources.scratch import materialize
 
-# A power of two, so that the cells of one level nest exactly in those of the level before.
-_SPLITS_PER_AXIS = 4
-
 
 @dataclass(frozen=True)
 class NearestSearch:
@@ -83,16 +80,19 @@ class NearestSearch:
             visits = probes.withColumnRenamed("_cell", "_parent").join(cells, parent_keys)
             visits = materialize(
                 self._promising(visits, keys).select(
-                    *seeker_columns, *self.per, "_cell", "_crowded"
+                    *seeker_columns, *self.per, "_cell", "_crowded", "_extent"
                 )
             )
             yield visits.where(~F.col("_crowded")).join(targets, cell_keys)
-            probes = visits.where("_crowded").drop("_crowded")
-            if probes.isEmpty():
+            extent = visits.where("_crowded").agg(F.max("_extent")).first()[0]
+            if extent is None:
                 return
+            probes = visits.where("_crowded").drop("_crowded", "_extent")
             targets = targets.drop("_parent").join(cells.where("_crowded"), cell_keys, "left_semi")
             parent_keys = [*groups, "_parent"]
-            side /= _SPLITS_PER_AXIS
+            # Halving keeps the new cells nested in the old. A tight crowd skips many sizes at once.
+            while side >= extent / 2:
+                side /= 2
 
     def _cell_summary(self) -> list[Column]:
         """Whether a cell is crowded, the box around its targets, and the lowest-coded of them."""
@@ -102,6 +102,7 @@ class NearestSearch:
         )
         return [
             (F.count("*") > max(self.cell_limit, self.count)).alias("_crowded"),
+            F.greatest(*(high[axis] - low[axis] for axis in geo.AXES)).alias("_extent"),
             low.alias("_low"),
             high.alias("_high"),
             F.min(F.struct("target.code", "target.point")).alias("_first"),

@@ -9,8 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.readings import has_bike_count
-from feedlake.functions.times import HOUR, hour_of_day, hour_start, is_weekend, seconds_between
+from feedlake.functions.times import (
+    HOUR,
+    MICROS,
+    hour_of_day,
+    hour_start,
+    is_weekend,
+    seconds_between,
+)
 from feedlake.operators.learning import fit_predictor
+from feedlake.operators.ranking import packed_order
 from feedlake.sources.scratch import materialize
 
 TEST_HOURS = 24
@@ -64,11 +72,12 @@ def _hourly_examples(readings: DataFrame) -> DataFrame:
     The windows run over hourly aggregates, so the busiest station is no larger than any other.
     """
     bikes = F.col("numbikesavailable")
+    into_hour = F.pmod(F.unix_micros("timestamp"), HOUR * MICROS)
     counted = readings.where(has_bike_count())
     hours = counted.groupBy("stationcode", hour_start("timestamp").alias("hour_start")).agg(
         F.avg(bikes).alias("actual_bikes"),
         (F.min(bikes) == 0).alias("ran_empty"),
-        F.max(F.struct("timestamp", bikes))["numbikesavailable"].alias("closing_bikes"),
+        F.max_by(bikes, packed_order(into_hour, bikes)).alias("closing_bikes"),
     )
     in_order = Window.partitionBy("stationcode").orderBy("hour_start")
     examples = hours.withColumns(

@@ -11,7 +11,7 @@ from feedlake.functions import geo
 from feedlake.functions.missing import present
 from feedlake.functions.readings import SERVICE_FLAGS, has_bike_count, is_set
 from feedlake.functions.times import DAY, HOUR, MICROS, period_number, seconds_between, utc_date
-from feedlake.operators.ranking import greatest_per_group
+from feedlake.operators.ranking import greatest_per_group, packed_order
 from feedlake.operators.series import Series
 
 SLICE_SECONDS = 3 * HOUR
@@ -80,13 +80,14 @@ def relocations(readings: DataFrame, min_distance_m: int = 25) -> DataFrame:
 def stockout_spells(readings: DataFrame) -> DataFrame:
     """The spells in which a station was ``empty``, ``full``, or ``dead`` (both at once).
 
-    A spell ends at the station's next reading in another state, and is open until there is one.
+    A spell ends at the station's next reading in another state, and is open until there is one. Of
+    readings with one timestamp, that with the most bikes and then the most docks counts.
     """
-    counted = readings.where(has_bike_count() & (F.col("numdocksavailable") >= 0))
-    kept = greatest_per_group(counted, _MOMENT, ["numbikesavailable", "numdocksavailable"])
-    no_bikes, no_docks = F.col("numbikesavailable") == 0, F.col("numdocksavailable") == 0
+    bikes, docks = F.col("numbikesavailable"), F.col("numdocksavailable")
+    no_bikes, no_docks = F.max(bikes) == 0, F.max_by(docks, packed_order(bikes, docks)) == 0
     state = F.when(no_bikes & no_docks, "dead").when(no_bikes, "empty").when(no_docks, "full")
-    spells = _by_station().runs(kept.select(*_MOMENT, state.alias("state")), "state")
+    moments = readings.where(has_bike_count() & (docks >= 0)).groupBy(*_MOMENT)
+    spells = _by_station().runs(moments.agg(state.alias("state")), "state")
     return spells.where(present("state")).select(
         "stationcode",
         F.col("timestamp").alias("started_at"),

@@ -66,6 +66,12 @@ def test_runs_are_stitched_across_slices(events, width):
     assert_rows(series(width).runs(events, "value"), expected)
 
 
+def test_slices_and_their_edges_share_one_shuffle(events):
+    stitched = series(7).with_previous(events, "value")
+    stitched.collect()
+    assert "ReusedExchange" in physical_plan(stitched)
+
+
 def test_rows_are_numbered_along_range_partitions(events):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("time"))
     assert_rows(number_rows(events, ["key"], "time", "n"), rows_of(events.select("*", expected)))
