@@ -42,6 +42,7 @@ def list_lake_files(spark: SparkSession, lake: str, published_as: str | None = N
     return files.coalesce(spark.sparkContext.defaultParallelism).select(
         F.concat(F.lit((published_as or root).rstrip("/")), within_lake).alias("source_file"),
         "path",
+        F.col("length").alias("bytes"),
         F.col("_metadata.file_path").alias("file_key"),
     )
 

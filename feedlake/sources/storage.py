@@ -47,11 +47,14 @@ class StoragePath:
         """Create an empty file, failing if it is there already."""
         self._store.create(self._path, False).close()
 
+    def create_folder(self) -> None:
+        self._store.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Create a new folder, which is removed again when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri())
-        self._store.mkdirs(self._path)
+        self.create_folder()
         self._store.deleteOnExit(self._path)
 
 

@@ -16,7 +16,10 @@ _VERDICT = {**MESSAGE, "records": "INT", "status": "STRING", "outcome": "STRING"
 
 
 def track_progress(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
-    """Keep a live table of what has been consumed. It has one row per topic partition."""
+    """Keep a live table of what has been consumed. It has one row per topic partition.
+
+    After a restart, the table is filled again from the checkpoint with the first new batch.
+    """
     progress = messages.groupBy("msg_partition").agg(
         F.count("*").alias("messages"),
         F.sum(F.zeroifnull(F.length("value"))).alias("payload_bytes"),

@@ -1,4 +1,5 @@
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -100,6 +101,56 @@ def test_coordinates_may_be_partly_missing(spark):
     assert rows_of(flat) == [(1.5, None, "A"), (None, 2.5, "A")] + [(None, None, "A")] * 3
 
 
+def plainly_flattened(payload):
+    """What a payload should yield, going by Python's JSON parser."""
+
+    def field(holder, name, *kinds):
+        value = holder.get(name) if isinstance(holder, dict) else None
+        return value if type(value) in kinds else None
+
+    try:
+        document = json.loads(payload)
+    except ValueError:
+        return []
+    return [
+        (
+            number,
+            field(document, "total_count", int),
+            field(element, "capacity", int),
+            field(field(element, "coordonnees_geo", dict), "lat", int, float),
+            field(element, "ebike", int),
+        )
+        for number, element in enumerate(field(document, "results", list) or [], start=1)
+    ]
+
+
+def test_randomly_damaged_payloads_yield_what_a_strict_parser_finds(spark):
+    # All payloads are made up for the test, and most are then deliberately corrupted.
+    draw = random.Random(8)
+    junk = [None, 1, 2.5, "", "x", True, [], [1, {"ebike": 9}], {}, {"results": [{}], "lat": 4}]
+
+    def maybe(value):
+        return value if draw.random() < 0.8 else draw.choice(junk)
+
+    def shuffled(**fields):
+        return maybe({name: maybe(fields[name]) for name in draw.sample([*fields], len(fields))})
+
+    payloads = []
+    for _ in range(20_000):
+        place = shuffled(lon=1.5, lat=2.5)
+        records = [shuffled(capacity=7, coordonnees_geo=place, ebike=3, new="a") for _ in range(3)]
+        text = json.dumps(shuffled(total_count=5, results=records))
+        for _ in range(draw.randrange(3)):
+            cut = draw.randrange(len(text) + 1)
+            text = text[:cut] + draw.choice(["", *'{}[],:"\\ 0-']) + text[cut + draw.randrange(2) :]
+        payloads.append(text.encode())
+    columns = ["msg_offset", "record_no", "total_count", "capacity", "latitude", "ebike"]
+    assert_rows(
+        flatten_snapshots(messages(spark, *payloads), columns),
+        [(n, *row) for n, payload in enumerate(payloads) for row in plainly_flattened(payload)],
+    )
+
+
 def test_flattening_parses_only_the_needed_fields_and_does_not_shuffle(spark, data_root):
     feed = read_dataset(spark, f"{data_root}/sf0.001", "feed_messages")
     flat = flatten_snapshots(feed, ["stationcode", "total_count"]).where("stationcode = 'A'")
