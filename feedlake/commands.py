@@ -16,14 +16,16 @@ from feedlake.plans.charts import files, intake
 from feedlake.plans.feed import publishing
 from feedlake.plans.warehouse import lake_upkeep, loading, tables
 from feedlake.plans.warehouse.flow import run_flow
-from feedlake.plans.warehouse.models import build_models
+from feedlake.plans.warehouse.models import build_models, merge_into_mart, start_mart
 from feedlake.plans.warehouse.notifications import DEFAULT_SCHEME
+from feedlake.plans.warehouse.quality import check_readings
 from feedlake.schemas import NOTIFICATION
 from feedlake.sources.catalog import create_schema, existing_folder
 from feedlake.sources.csv_files import read_numbered_lines
-from feedlake.sources.lake import list_lake_files, watch_parquet, watch_responses
+from feedlake.sources.lake import list_lake_files, read_lake, watch_parquet, watch_responses
 from feedlake.sources.storage import bulk_listing
 from feedlake.sources.topics import open_topic
+from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming import monitoring
 from feedlake.streaming.alerts import raise_stockout_alerts
 from feedlake.streaming.ingest import ingest_readings, ingest_to_table, ingest_top_level
@@ -162,6 +164,23 @@ def models(spark: SparkSession, table: str) -> None:
     _deliver(build_models(spark, table, schema))
 
 
+def merge_mart(spark: SparkSession, lake: str, topic: str, folder: str) -> None:
+    """Add a topic's new messages to a station mart, without recounting the history.
+
+    The first run starts the mart from the lake, which must hold none of the topic's messages.
+    """
+    mart = VersionedTable(spark, folder)
+    start_mart(read_lake(spark, lake), mart)
+    merge_into_mart(open_topic(topic).read(spark), mart)
+    _deliver(mart.read().groupBy("change").count().orderBy("change"))
+
+
+def check(spark: SparkSession, lake: str, quarantined: str) -> None:
+    """Test the lake against the quality rules, and replace a table with the failing readings."""
+    _ensure_schema(spark, quarantined)
+    _deliver(check_readings(read_lake(spark, lake), quarantined))
+
+
 def flow(spark: SparkSession, topic: str, lake: str, schema: str, progress: str) -> None:
     """Bring lake, warehouse table, staging view and mart up to date with a topic."""
     create_schema(spark, schema, _SCHEMA_DESCRIPTION)
@@ -217,6 +236,14 @@ def validate_charts(spark: SparkSession, folder: str, accepted: str, quarantined
     _deliver(verdicts.groupBy("status").count().orderBy("status"))
 
 
+def merge_tracks(spark: SparkSession, entries: str, folder: str, tracks: str) -> None:
+    """Add a folder's new chart CSV files to a table of tracks, first built from Parquet entries."""
+    table = VersionedTable(spark, tracks)
+    intake.start_track_table(spark.read.parquet(entries), table)
+    intake.merge_track_files(read_numbered_lines(spark, folder), table)
+    _deliver(table.read().groupBy("change").count().orderBy("change"))
+
+
 def query_charts(
     spark: SparkSession, folder: str, statement: str, output: str | None = None
 ) -> None:

@@ -76,6 +76,22 @@ def test_chart_files(feedlake, tmp_path, schema):
     assert "SONG" in feedlake("query-charts", folder, "SELECT _c1 FROM chart_files")
 
 
+def test_merges_and_checks(feedlake, data_root, tmp_path, schema):
+    lake, topic, entries = (
+        f"{data_root}/sf0.001/{name}.parquet"
+        for name in ("station_readings", "feed_messages", "chart_entries")
+    )
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "a.csv").write_text(chart_line(track_id="unheard", rank="1"))
+    for command, change in (
+        (["merge-mart", lake, topic, tmp_path / "mart"], "updated"),
+        (["merge-tracks", entries, tmp_path / "new", tmp_path / "tracks"], "inserted"),
+    ):
+        summary = feedlake(*command)
+        assert change in summary and feedlake(*command) == summary
+    assert "bad_duedate" in feedlake("check", lake, f"{schema}.failing")
+
+
 def test_a_refusal_is_a_message_rather_than_a_traceback(feedlake, tmp_path, schema):
     with pytest.raises(SystemExit, match="overlaps the source"):
         feedlake("compact", tmp_path / "lake", tmp_path)
