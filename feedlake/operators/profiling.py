@@ -79,7 +79,7 @@ def frequent_shares(rows: DataFrame, column: str, support: float) -> dict:
     """
     candidates = rows.stat.freqItems([column], support).first()[0] or []
     is_candidate = F.col(column).isin([value for value in candidates if value is not None])
-    is_rare = F.coalesce(~is_candidate, F.lit(False))
+    is_rare = F.col(column).isNotNull() & ~is_candidate
     counts = rows.groupBy(is_rare, F.when(is_candidate, F.col(column))).count().collect()
     total = sum(count for *_, count in counts)
     shares = {value: count / total for rare, value, count in counts if not rare}
