@@ -24,6 +24,7 @@ from feedlake.llm.texts import (
     hashed_grams,
     hashed_words,
     mixed,
+    split_words,
 )
 
 _BITS_PER_SHINGLE = 4
@@ -49,7 +50,8 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles, in ascending order."""
         data, bounds = flatten(texts)
-        words, starts = hashed_words(data, bounds, NON_SPACE)
+        spellings, starts = split_words(data, bounds, NON_SPACE)
+        words = hashed_words(spellings)
         shingles = hashed_grams(words, range(self.shingle_words))
         for first, end in pairwise(np.searchsorted(starts, bounds).tolist()):
             if end - first < self.shingle_words:

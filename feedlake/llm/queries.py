@@ -2,14 +2,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import bpe, line_dedup, packing, url_filter, vector_search
 from feedlake.llm.exact_dedup import exact_duplicates
 from feedlake.llm.jaccard_join import near_duplicate_classes
 from feedlake.llm.parity_sketch import Similarity
+from feedlake.llm.quality import QualityModel, fit_quality
 from feedlake.llm.tables import read_table
+from feedlake.llm.toxicity import ToxicityModel, fit_toxicity
+from feedlake.llm.training import in_fold
 from feedlake.llm.vocabulary import load_vocabulary
 
 URL_RULES = [
@@ -23,6 +26,26 @@ CLOSE_COPIES = Similarity(shingle_words=4, threshold=Fraction(85, 100))
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 
+# From which score a text counts as good or as toxic, and the fold of ids that is never learnt from.
+QUALITY_THRESHOLD = 0.5
+QUALITY_HELD_OUT = {"remainder": 1, "folds": 3}
+TOXICITY_THRESHOLD = 0.3
+TOXICITY_HELD_OUT = {"remainder": 2, "folds": 4}
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels outside a held-out third, and score every document."""
+    score = quality_model(spark, data_dir).score(F.col("text"))
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, in_fold(**QUALITY_HELD_OUT), score, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels outside a held-out quarter, and score every document."""
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, in_fold(**TOXICITY_HELD_OUT), score, TOXICITY_THRESHOLD)
+
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten highest inner products of every vector whose id is divisible by 100."""
@@ -78,3 +101,25 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.best_fit(summaries, SEQUENCE_TOKENS)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's quality labels teach."""
+    labels = _training_labels(spark, data_dir, "quality", in_fold(**QUALITY_HELD_OUT))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the folder's toxicity labels teach."""
+    labels = _training_labels(spark, data_dir, "toxic", in_fold(**TOXICITY_HELD_OUT))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

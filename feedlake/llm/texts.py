@@ -69,10 +69,10 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def hashed_words(
+def split_words(
     data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word of the flattened texts, A-Z lower-cased, and the byte it starts at."""
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the flattened texts, A-Z lower-cased, and the byte at which each starts."""
     inside = word_bytes.take(data)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -80,10 +80,14 @@ def hashed_words(
     begins[text_starts] = inside[text_starts]
     letters = np.frombuffer(data[inside].tobytes().lower(), np.uint8)
     words = unflatten(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
-    words = words.dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], np.flatnonzero(begins)
+    return words.dictionary_encode(), np.flatnonzero(begins)
+
+
+def hashed_words(words: pa.DictionaryArray, stem_bytes: int | None = None) -> np.ndarray:
+    """The hash of each word, or of its first ``stem_bytes``. Each distinct word is hashed once."""
+    distinct = pc.binary_slice(words.dictionary, 0, stem_bytes) if stem_bytes else words.dictionary
+    hashes = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(distinct))[words.indices.to_numpy()]
 
 
 def hashed_grams(words: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
