@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.components import connected_components
+from feedlake.llm.components import smallest_linked
 from feedlake.operators.joins import salted_join
 from feedlake.sources.datasets import inline_table
 from feedlake.sources.scratch import materialize
@@ -61,8 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         .union(ends.select(F.inline(F.array("one", "other"))))
         .distinct()
     )
-    edges = ends.select(F.col("one.address").alias("one"), F.col("other.address").alias("other"))
-    classes = connected_components(edges).toDF("address", "class")
+    classes = smallest_linked(ends.select("one.address", "other.address")).toDF("address", "class")
     ruled = materialize(
         salted_join(urls, _deciding_rules(urls, rules), ["host", "path"], ["address"], "left")
         .join(classes, "address", "left")
@@ -108,7 +107,8 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
     lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    under_domains = urls.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    domain = F.explode(F.array_distinct(domains)).alias("domain")
+    under_domains = urls.select("host", "path", domain)
     prefixes = materialize(
         salted_join(under_domains, lengths, ["domain"], ["host", "path"])
         .select("host", "path", "domain", F.explode("lengths").alias("length"))
