@@ -1,45 +1,30 @@
-"""Near-duplicate classes by an exact Jaccard self-join on parity sketches.
-
-1. Each document posts just enough segments of its sketch that every similar one must post one of
-   them too. It picks its rarest, so boilerplate hardly ever brings documents together.
-2. Documents with the same set are linked at once, and only one of them goes on.
-3. All documents that post a segment enter the *cell* of the most typical one among them, its
-   leader. So every similar pair shares a cell, yet no pairs are listed.
-4. Cells are verified in blocks of bounded size, by Hamming distance and then on the sets. Each
-   block includes the leader, which connects a crowd of near copies in linear time.
-5. Where a cell has several blocks, its documents that are not yet in its main class are verified
-   against all its others, tile by tile. No candidate is left out.
+"""An exact Jaccard self-join on word shingles, and the near-duplicate classes that it gives.
+
+``candidate_cells`` brings similar documents together. Here the cells are verified in tiles of
+bounded size, first by the Hamming distance of the sketches and then on the sets themselves.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.components import smallest_linked
+from feedlake.llm.jaccard_cells import candidate_cells
 from feedlake.llm.lookups import broadcast_if_small, identified
-from feedlake.llm.occurrences import later_occurrences
 from feedlake.llm.parity_sketch import Similarity
-from feedlake.llm.texts import as_bytes, bounds_of, find, small_batches
-from feedlake.operators.components import connected_components
-from feedlake.operators.joins import salted_join
+from feedlake.llm.texts import as_bytes
 from feedlake.sources.scratch import materialize
 
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 20
-MAX_COMMON_SEGMENTS = 1 << 20
 
-_COUNTING_WINDOW = 1 << 22
-_BLANK_LEVEL = 64
-_NO_KEYS = np.zeros(0, np.uint64)
-_SKETCHED = "doc_id BIGINT, n_shingles BIGINT, set_hash STRING, rarity INT, keys ARRAY<BIGINT>"
 _TILE = ["cell", "probe_block", "other_block"]
+_LINKS_PER_BATCH = 10_000
 
 
 def near_duplicate_classes(
@@ -51,36 +36,45 @@ def near_duplicate_classes(
     linked. A text that is null or has no words links with nothing, and texts of any length are
     compared whole. Rows that share an id are one document, with the links of all of them. Rows
     without an id are left out, and no rows give none.
+
+    A crowded cell is cut into blocks that each include its leader, which connects a crowd of near
+    copies in linear time. Whatever is then still outside the cell's main class meets all its other
+    members. So the only candidates that are never compared are those already in one class.
     """
-    texts = identified(docs).select(
-        F.col("doc_id").cast("long"), as_bytes(F.col("text")).alias("text")
-    )
-    common = docs.sparkSession.sparkContext.broadcast(_common_segments(texts, similarity))
-    sketch = partial(_sketch_batches, similarity=similarity, common=common)
-    sketched = materialize(texts.mapInArrow(sketch, _SKETCHED))
-
-    copies = _copies(sketched)
-    members = _cell_members(sketched.join(copies, "doc_id", "anti"))
-    involved = broadcast_if_small(members.select("doc_id").distinct())
-    sets = materialize(
-        texts.join(involved, "doc_id", "semi").mapInArrow(
-            partial(_set_batches, similarity=similarity), "doc_id BIGINT, shingles BINARY"
-        )
-    )
+    cells = candidate_cells(docs, similarity)
+
+    def spanning_links(tiles: DataFrame) -> DataFrame:
+        return _links(tiles, cells.sets, similarity, merge=True).drop("jaccard")
 
     blocks = _blocks_needed(F.lit(True), block_documents).alias("blocks")
-    crowded = broadcast_if_small(members.groupBy("cell").agg(blocks).where(F.col("blocks") > 1))
-    classes = _classes(copies.union(_links(_own_blocks(members, crowded), sets, similarity)))
+    crowded = broadcast_if_small(cells.members.groupBy("cell").agg(blocks).where("blocks > 1"))
+    classes = _classes(cells.copies.union(spanning_links(_own_blocks(cells.members, crowded))))
     if not crowded.isEmpty():
-        tiles = _remaining_tiles(members.join(crowded, "cell", "semi"), classes, block_documents)
-        late_links = materialize(_links(tiles, sets, similarity))
+        crowds = _with_outsiders(cells.members.join(crowded, "cell", "semi"), classes)
+        late_links = materialize(spanning_links(_outsider_tiles(crowds, block_documents)))
         if not late_links.isEmpty():
             classes = _classes(classes.union(late_links))
-    return sketched.join(classes, "doc_id", "left").select(
+    return cells.sizes.join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """Every link between different sets, as ids ``one`` below ``other``, with their ``jaccard``.
+
+    A set goes by the smallest id that has it, and its copies are linked to that id alone. Odd rows
+    are treated as in ``near_duplicate_classes``. A crowd of near copies has quadratically many
+    links, so use that function wherever the classes are enough.
+    """
+    cells = candidate_cells(docs, similarity)
+    apart = cells.members.withColumns({"class": F.col("doc_id"), "is_outsider": F.lit(True)})
+    links = _links(_outsider_tiles(apart, block_documents), cells.sets, similarity, merge=False)
+    distinct = links.groupBy("one", "other").agg(F.max("jaccard").alias("jaccard"))
+    return distinct.union(cells.copies.select("original_id", "doc_id", F.lit(1.0)).distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``: that with the smallest id, unchanged.
 
@@ -101,120 +95,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
-def _common_segments(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the most frequent segments, ascending, and the log2 of their counts.
-
-    They only decide which segments a document posts. The join is exact with any such table.
-    """
-    levels = materialize(
-        texts.mapInArrow(partial(_count_repeats, similarity=similarity), "key BIGINT, count BIGINT")
-        .groupBy("key")
-        .agg(F.floor(F.log2(F.sum("count"))).cast("tinyint").alias("level"))
-    )
-    lowest, room = _BLANK_LEVEL, MAX_COMMON_SEGMENTS
-    for level, count in sorted(levels.groupBy("level").count().collect(), reverse=True):
-        if (room := room - count) < 0:
-            break
-        lowest = level
-    table = levels.where(F.col("level") >= lowest).toArrow()
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table["level"].to_numpy()[order]
-
-
-def _count_repeats(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    """Count the segments that repeat within a window of a task's input, as frequent ones do."""
-
-    def repeats(window: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate([_NO_KEYS, *window]).view(np.int64)
-        keys.sort()
-        repeated, counts = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
-        return pa.record_batch({"key": repeated, "count": counts + 1})
-
-    window, held = [], 0
-    for batch in small_batches(batches):
-        for shingles in similarity.shingle_sets(batch["text"]):
-            for keys, is_blank, _ in similarity.segments(shingles):
-                window.append(keys[~is_blank])
-                held += len(keys)
-        if held >= _COUNTING_WINDOW:
-            yield repeats(window)
-            window, held = [], 0
-    yield repeats(window)
-
-
-def _sketch_batches(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, common: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        sets = list(similarity.shingle_sets(batch["text"]))
-        keys, rarities = zip(*(_posted_keys(own, similarity, *common.value) for own in sets))
-        key_bounds = bounds_of([len(own) for own in keys]).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_shingles": [len(own) for own in sets],
-                "set_hash": [xxhash.xxh3_128_hexdigest(own.tobytes()) for own in sets],
-                "rarity": pa.array(rarities, pa.int32()),
-                "keys": pa.ListArray.from_arrays(key_bounds, np.concatenate(keys).view(np.int64)),
-            }
-        )
-
-
-def _posted_keys(
-    shingles: np.ndarray, similarity: Similarity, common_keys: np.ndarray, common_levels: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The set's rarest segments, and a measure of their rarity that is lowest for typical texts."""
-    posted, rarity = [_NO_KEYS], 0
-    for keys, is_blank, may_differ in similarity.segments(shingles):
-        keys = np.concatenate([np.sort(keys[~is_blank]), np.sort(keys[is_blank])])
-        levels = np.sort(is_blank) * np.int8(_BLANK_LEVEL)
-        is_common, places = find(common_keys, keys)
-        levels[is_common] = common_levels[places]
-        rarest = np.argsort(levels, kind="stable")[: may_differ + 1]
-        posted.append(keys[rarest])
-        rarity = -100 * int(levels[rarest].sum()) // len(rarest)
-    return np.concatenate(posted), rarity
-
-
-def _set_batches(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        sets = [shingles.tobytes() for shingles in similarity.shingle_sets(batch["text"])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
-
-
-def _copies(sketched: DataFrame) -> DataFrame:
-    """Each ``doc_id`` whose set a smaller id has too, and the smallest such id."""
-    hashes = sketched.where(F.col("n_shingles") > 0).select("doc_id", "set_hash")
-    originals = (
-        hashes.groupBy("set_hash")
-        .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last_id"))
-        .where(F.col("original_id") < F.col("last_id"))
-    )
-    copies = salted_join(hashes, originals, ["set_hash"], ["doc_id"])
-    is_copy = F.col("doc_id") != F.col("original_id")
-    # An id that also has a row of its own kind must go on, so it is no mere copy.
-    sets_per_id = hashes.groupBy("doc_id").agg((F.min("set_hash") == F.max("set_hash")).alias("one"))
-    mere_copies = copies.where(is_copy).join(sets_per_id.where(~F.col("one")), "doc_id", "anti")
-    return broadcast_if_small(mere_copies.select("doc_id", "original_id"))
-
-
-def _cell_members(sketched: DataFrame) -> DataFrame:
-    """``cell``, ``doc_id`` and ``n_shingles`` of the members. A cell has the id of its leader."""
-    postings = sketched.select(F.explode("keys").alias("key"), "rarity", "doc_id")
-    followers = later_occurrences(postings, ["key"], ["rarity", "doc_id"])
-    members = followers.select(
-        F.col("first_doc_id").alias("cell"),
-        F.explode(F.array("first_doc_id", "doc_id")).alias("doc_id"),
-    )
-    sizes = sketched.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
-    return materialize(members.distinct().join(sizes, "doc_id"))
-
-
 def _blocks_needed(counts: Column, block_documents: int) -> Column:
     """An aggregate: into how many blocks to hash the members for which ``counts`` holds."""
     share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_documents))
@@ -236,33 +116,33 @@ def _own_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, classes: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which every outsider to a cell's main class meets every other member once.
+def _with_outsiders(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each member's ``class``, and whether it ``is_outsider`` to its cell's largest class."""
+    own_class = F.coalesce("component_id", "doc_id")
+    classed = materialize(members.join(classes, "doc_id", "left").withColumn("class", own_class))
+    largest = F.max_by("class", F.struct("count", "class")).alias("main")
+    mains = classed.groupBy("cell", "class").count().groupBy("cell").agg(largest)
+    return classed.join(broadcast_if_small(mains), "cell").withColumn(
+        "is_outsider", F.col("class") != F.col("main")
+    )
+
+
+def _outsider_tiles(members: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles in which every outsider meets every other member of its cell once.
 
-    A cell's outsiders take the first block numbers, and its main class the following ones.
+    A cell's outsiders take the first block numbers, and its other members the following ones.
     """
-    classed = materialize(
-        members.join(classes, "doc_id", "left").withColumn(
-            "class", F.coalesce("component_id", "doc_id")
-        )
-    )
-    mains = classed.groupBy("cell", "class").count().groupBy("cell")
-    mains = broadcast_if_small(mains.agg(F.max_by("class", F.struct("count", "class")).alias("main")))
-    is_outsider = F.col("class") != F.col("main")
-    layouts = (
-        classed.join(mains, "cell")
-        .groupBy("cell", "main")
-        .agg(
-            _blocks_needed(is_outsider, block_documents).alias("outer"),
-            _blocks_needed(~is_outsider, block_documents).alias("inner"),
-        )
+    is_outsider = F.col("is_outsider")
+    layouts = members.groupBy("cell").agg(
+        _blocks_needed(is_outsider, block_documents).alias("outer"),
+        _blocks_needed(~is_outsider, block_documents).alias("inner"),
     )
     outer, inner, block, partner = map(F.col, ("outer", "inner", "block", "partner"))
     spot = F.xxhash64("doc_id")
     own_block = F.when(is_outsider, F.pmod(spot, outer)).otherwise(outer + F.pmod(spot, inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
     return (
-        classed.join(broadcast_if_small(layouts.where(outer > 0)), "cell")
+        members.join(broadcast_if_small(layouts.where(outer > 0)), "cell")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(partners))
         .withColumns(
@@ -275,39 +155,29 @@ def _remaining_tiles(members: DataFrame, classes: DataFrame, block_documents: in
     )
 
 
-def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links ``(one, other)`` that connect all that is similar within each tile."""
+def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity, merge: bool) -> DataFrame:
+    """The ``Similarity.links`` of each tile. The leader probes first."""
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, float]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, tile in groupby(rows, key=itemgetter(slice(len(_TILE)))):
+            *_, doc_ids, classes, probes, packed = zip(*tile)
+            own_sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
+            for one, other, jaccard in similarity.links(own_sets, classes, sum(probes), merge):
+                yield *sorted((doc_ids[one], doc_ids[other])), jaccard
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in batched(verified(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*links))), ["one", "other", "jaccard"])
+
     return (
         tiles.join(sets, "doc_id")
         .select(*_TILE, "doc_id", "class", "probes", "shingles")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("probes"), F.col("doc_id") != F.col("cell"))
-        .mapInArrow(partial(_verify_tiles, similarity=similarity), "one BIGINT, other BIGINT")
+        .mapInArrow(verify, "one BIGINT, other BIGINT, jaccard DOUBLE")
     )
 
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
-
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    links = []
-    for _, tile in groupby(rows, key=itemgetter(slice(len(_TILE)))):
-        *_, doc_ids, classes, probes, packed = zip(*tile)
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
-        found = similarity.spanning_links(sets, classes, sum(probes))
-        links += [(doc_ids[one], doc_ids[other]) for one, other in found]
-        if len(links) >= BLOCK_DOCUMENTS:
-            yield as_batch(links)
-            links = []
-    yield as_batch(links)
-
-
 def _classes(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every document that has a link."""
-    nodes = materialize(connected_components(links.toDF("one", "other")))
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = salted_join(nodes, smallest, ["component"], ["node"])
-    return broadcast_if_small(named.select(F.col("node").alias("doc_id"), "component_id"))
+    return smallest_linked(links).toDF("doc_id", "component_id")

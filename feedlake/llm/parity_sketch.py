@@ -29,6 +29,9 @@ from feedlake.llm.texts import (
 
 _BITS_PER_SHINGLE = 4
 _HALF = np.uint64(32)
+# Above its hash bits, a segment's key tells how many shingles it lacks to count as full.
+_KEY_BITS = np.uint64(61)
+_FULL_SEGMENT = 7
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class Similarity:
         return (size + other_size) * (whole - shared) // (whole + shared)
 
     def segments(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Per size band of the set: its segments' keys, which are blank, and how many may differ.
+        """Per size band: the segments' keys, ascending; which are blank; how many may differ.
 
         A band holds the sizes of one bit length. Two sets meet in the band of the smaller, so a
         set also visits the lower bands in which it can have a partner.
@@ -79,18 +82,16 @@ class Similarity:
             top = 2**band - 1
             # Twice the segments needed, so that the common and the blank ones can be passed over.
             count = 2 * (self.max_difference(top, top * whole // shared) + 1)
-            parities = _segment_parities(shingles, count)
-            names = mixed(np.arange(count, dtype=np.uint64) + np.uint64(band << 48))
             partner = largest_partner if size <= top else top
-            yield parities ^ names, parities == 0, self.max_difference(size, partner)
+            yield *_segment_keys(shingles, band, count), self.max_difference(size, partner)
 
-    def spanning_links(
-        self, sets: Sequence[np.ndarray], classes: Sequence[int], probes: int
-    ) -> Iterator[tuple[int, int]]:
-        """Compare the first ``probes`` sets with all later ones, and merge their classes.
+    def links(
+        self, sets: Sequence[np.ndarray], classes: Sequence[int], probes: int, merge: bool
+    ) -> Iterator[tuple[int, int, float]]:
+        """The similar pairs of one of the first ``probes`` sets and a later one of another class.
 
-        Only the links that join two classes are returned, so there are fewer than sets. Pairs
-        that are in one class already, or whose sketches are too far apart, are not intersected.
+        Each comes with its similarity. Sets whose sketches are too far apart are not intersected.
+        With ``merge``, a link joins its two classes, so that there are fewer links than sets.
         """
         sizes, classes = np.array([len(shingles) for shingles in sets]), np.array(classes)
         words = math.ceil(sizes.mean() * _BITS_PER_SHINGLE / 64)
@@ -103,11 +104,13 @@ class Similarity:
                 continue
             is_shared, _ = find(sets[probe], np.concatenate([sets[other] for other in others]))
             shared = np.add.reduceat(is_shared, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            differences = sizes[probe] + sizes[others] - 2 * shared
-            for other in others[differences <= self.max_difference(sizes[probe], sizes[others])]:
+            unions = sizes[probe] + sizes[others] - shared
+            is_similar = unions - shared <= self.max_difference(sizes[probe], sizes[others])
+            for other, jaccard in zip(others[is_similar], (shared / unions)[is_similar]):
                 if classes[other] != classes[probe]:
-                    classes[classes == classes[other]] = classes[probe]
-                    yield probe, other
+                    yield probe, other, jaccard
+                    if merge:
+                        classes[classes == classes[other]] = classes[probe]
 
 
 def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
@@ -117,9 +120,15 @@ def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
-def _segment_parities(shingles: np.ndarray, count: int) -> np.ndarray:
-    """Cut the unfolded sketch of 2**64 bits into segments; XOR the set positions in each."""
-    parities = np.zeros(count, np.uint64)
-    segments = ((shingles >> _HALF) * np.uint64(count)) >> _HALF
-    np.bitwise_xor.at(parities, segments.astype(np.intp), shingles)
-    return parities
+def _segment_keys(shingles: np.ndarray, band: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the unfolded sketch of 2**64 bits into segments, and XOR the set positions in each.
+
+    The keys of the fullest segments sort first. Unrelated texts often share a shingle, and so a
+    segment that holds only that one, but hardly ever a segment that holds several.
+    """
+    segments = (((shingles >> _HALF) * np.uint64(count)) >> _HALF).view(np.int64)
+    keys = mixed(np.arange(count, dtype=np.uint64) + np.uint64(band << 48))
+    np.bitwise_xor.at(keys, segments, shingles)
+    emptiness = np.maximum(_FULL_SEGMENT - np.bincount(segments, minlength=count), 0)
+    keys = np.sort(emptiness.view(np.uint64) << _KEY_BITS | keys >> (np.uint64(64) - _KEY_BITS))
+    return keys, keys >> _KEY_BITS == _FULL_SEGMENT
