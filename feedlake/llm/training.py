@@ -1,7 +1,7 @@
 """Bounded samples of labelled documents to fit classifiers on, and applying what was fitted."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,6 @@ def labelled_sample(
     once, with its highest label. Copies of a text count once too, and a text that alone exceeds
     the bound is passed over.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
     per_label = bound.text_bytes // 2
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -46,7 +45,7 @@ def labelled_sample(
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    drawn = F.broadcast(top_per_group(known, ["label"], draw, bound.documents // 2))
+    drawn = F.broadcast(_first_drawn(materialize(known), bound.documents // 2))
     texts = materialize(
         docs.select("doc_id", "text")
         .join(drawn, "doc_id")
@@ -69,14 +68,16 @@ def fitted_on(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], tuple]) -
     """
     schema = pa.schema({"place": pa.int32(), "label": pa.int32(), "text": pa.binary()})
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parameters(batches: Iterable[pa.RecordBatch]) -> tuple:
         rows = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
         rows = rows.sort_by([("place", "ascending"), ("label", "ascending")])
-        parameters = fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
-        yield pa.record_batch({"parameters": [pickle.dumps(tuple(parameters))]})
+        return tuple(fit(rows["text"].combine_chunks(), rows["label"].to_numpy()))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"pickled": [pickle.dumps(parameters(batches))]})
 
-    fitted = sample.select(*schema.names).coalesce(1).mapInArrow(task, "parameters BINARY")
-    return pickle.loads(fitted.collect()[0].parameters)
+    fitted = sample.select(*schema.names).coalesce(1).mapInArrow(task, "pickled BINARY").collect()
+    return pickle.loads(fitted[0].pickled) if fitted else parameters([])
 
 
 def scored_by(probabilities: Callable[[pa.Array], np.ndarray], text: Column) -> Column:
@@ -93,3 +94,12 @@ def scored_by(probabilities: Callable[[pa.Array], np.ndarray], text: Column) ->
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
+def _first_drawn(known: DataFrame, count: int) -> DataFrame:
+    """Each label's ``count`` lowest hashes. Only about twice as many are brought together."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    totals = dict(known.groupBy("label").count().collect())
+    total = F.when(F.col("label") == 1, totals.get(1, 0)).otherwise(totals.get(0, 0))
+    hopeful = known.where(lot * total <= 2 * count + 100)
+    return top_per_group(hopeful, ["label"], [lot, "doc_id"], count)
