@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from feedlake.llm.texts import (
     ALPHANUMERIC,
     bounds_of,
-    find,
     flatten,
     folded,
     hashed_grams,
@@ -35,7 +34,7 @@ MAX_NOTICE_PARAGRAPHS = 8
 
 _TERMS = 1 << TERM_BITS
 _TERMS_PER_STRIPE = 1 << 12
-_PASSAGES_AT_ONCE = 4096
+_PASSAGES_AT_ONCE = 256
 _MATCH = pa.struct({"weight": pa.float64(), "similarity": pa.float64(), "license": pa.string()})
 
 
@@ -138,25 +137,27 @@ class TemplateIndex:
         hopeful = np.flatnonzero((reach > 0) & (reach >= min_similarity * norms))
         for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
             chosen = hopeful[first : first + _PASSAGES_AT_ONCE]
-            is_chosen, rows = find(chosen, passages)
-            _, places = find(self._terms, found[is_chosen])
+            rows, own_terms = _ranges(*np.searchsorted(passages, [chosen, chosen + 1]))
+            places = np.searchsorted(self._terms, found[own_terms])
             entries, postings = _ranges(self._bounds[places], self._bounds[places + 1])
             cells = rows[entries] * len(self._norms) + self._templates[postings]
-            shared = weights[is_chosen][entries] * self._weights[postings]
+            shared = weights[own_terms][entries] * self._weights[postings]
             products = np.bincount(cells, shared, len(chosen) * len(self._norms))
             for passage, own in zip(chosen, products.reshape(len(chosen), -1)):
                 best = own.argmax()
                 if (cosine := min(own[best] / norms[passage], 1.0)) >= min_similarity:
                     yield starts[passage], best, cosine, own[best] * self._norms[best]
 
-    def _vectors(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _vectors(
+        self, terms: Terms, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         passages, found, counts = terms.counts(starts, ends)
         weights = np.sqrt(counts) * self._idf[found]
         return passages, found, weights, np.sqrt(np.bincount(passages, weights**2, len(starts)))
 
 
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Over all texts. Tasks count into tables of a fixed size, which are summed stripe by stripe."""
+    """Over all texts. Tasks count into tables of a fixed size, which are summed in stripes."""
 
     def add_up(tables: pa.Table) -> pa.Table:
         counts = sum(np.frombuffer(stripe.as_py(), np.int64) for stripe in tables["counts"])

@@ -1,5 +1,7 @@
 """The wordings by which ``licenses`` recognises common licences. Callers may pass their own."""
 
+from itertools import product
+
 # SPDX identifiers, and the names under which people write of those licences.
 LICENSE_NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
@@ -29,13 +31,9 @@ LICENSE_NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
-# One-line statements, each of which is combined with every name.
-STATEMENTS = [
-    "Distributed under {}.",
-    "Licensed under {}.",
-    "Released under {}.",
-    "This work is licensed under {}.",
-]
+# The parts of one-line statements, which are combined with every name.
+SUBJECTS = ["", *(f"This {noun} is" for noun in ("code", "file", "project", "software", "work"))]
+VERBS = ["distributed", "licensed", "released"]
 
 # The standard texts and file headers, as their stewards publish them for anyone to apply.
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
@@ -114,9 +112,8 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in LICENSE_NAMES),
     *(
-        (spdx_id, statement.format(name))
+        (spdx_id, f"{subject} {verb} under {name}.")
         for spdx_id, names in LICENSE_NAMES.items()
-        for name in names
-        for statement in STATEMENTS
+        for subject, verb, name in product(SUBJECTS, VERBS, names)
     ),
 ]
