@@ -25,6 +25,7 @@ BLOCK_QUERIES = 1024
 
 _INDEX = "vec_ids ARRAY<BIGINT>, scale BIGINT, minima ARRAY<BIGINT>, slices BINARY"
 _TILES_PER_TASK = 16
+_MAX_TASKS = 100_000
 # Queries are summed side by side until their bitmaps have this many words, to stay in the cache.
 _WORDS_AT_ONCE = 1024
 _MAX_MAGNITUDE = 2.0**62
@@ -53,7 +54,8 @@ def search(
     anywhere whole. Each tile passes on ``k`` rows per query.
     """
     index = materialize(index)
-    queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("vector")))
+    smallest = F.min("embedding").alias("vector")
+    queries = materialize(_usable(queries).groupBy("vec_id").agg(smallest))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
     index_blocks = index.count()
     cores = index.sparkSession.sparkContext.defaultParallelism
@@ -69,7 +71,7 @@ def search(
     )
     hits = (
         asking.unionByName(answering, allowMissingColumns=True)
-        .repartition(lanes * query_blocks, "query_block", "lane")
+        .repartition(min(lanes * query_blocks, _MAX_TASKS), "query_block", "lane")
         .sortWithinPartitions("query_block", "lane", F.col("queries").isNull())
         .mapInArrow(partial(_search_lanes, k=k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
     )
