@@ -1,59 +1,58 @@
 """Greedy closest-first matching between two kinds of places, computed in parallel.
 
 The sequential rule goes through all pairs in reach, ordered by distance and then by the two codes,
-and takes a pair unless one of its members is taken already. A pair that is the first choice of
-both its members is certain to be taken, so each pass takes all such pairs at once. The outcome is
-that of the sequential rule, and the pairs in reach are never listed.
+and takes a pair unless one of its members is taken already. Each pass settles, in two steps, what
+is certain to come out of that rule:
+
+1. A pair that is the first choice of both its members is taken. This always makes progress.
+2. Space is cut into tiles of a bounded number of places, and each tile follows the rule as far as
+   nothing beyond its border could interfere. This resolves the long chains in which every choice
+   waits for another. The tiles shift from pass to pass, so no place stays at a border.
 """
 
-from collections.abc import Iterator
+import random
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.geo import EARTH_RADIUS_M
+from feedlake.functions.geo import AXES, EARTH_RADIUS_M
+from feedlake.operators.ranking import top_per_group
 from feedlake.operators.series import number_rows
 from feedlake.operators.spatial import NearestSearch
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import materialize, scratch_folder
 
-# When every choice waits for another, a pass settles only a few pairs. What the passes have left
-# is finished sequentially if it is this small, or if they have stalled and it fits one task.
-SMALL_REMAINDER = 2_000
-STALLED_REMAINDER = 100_000
-_STALLED_SHARE = 0.9
+TILE_PLACES = 2048
 
+# A tile is a cube whose side is a power of two, from 16 m to about 1,000 km.
+_SMALLEST_SIDE, _LARGEST_SIDE = 2**4, 2**20
 _SPOT = ["is_left", "point"]
 _PAIR = "left STRING, right STRING, distance_m INT"
 
 
 def match_closest_first(
-    places: DataFrame,
-    radius_m: int,
-    small_remainder: int = SMALL_REMAINDER,
-    stalled_remainder: int = STALLED_REMAINDER,
+    places: DataFrame, radius_m: int, tile_places: int = TILE_PLACES
 ) -> DataFrame:
     """Pairs ``(left, right, distance_m)`` of places with a unique ``code``, ``point``, ``is_left``.
 
     Ties in distance go to the lowest left code, then to the lowest right code.
     """
+    spark = places.sparkSession
+    folder = scratch_folder(spark, "pairs")
     waiting = number_rows(places.select("code", *_SPOT), _SPOT, "code", "turn")
-    pairs, before = None, None
-    while True:
-        outcome = materialize(_take_mutual_choices(waiting, radius_m))
-        taken = outcome.where(F.col("is_left") & F.col("partner").isNotNull()).select(
-            F.col("code").alias("left"), F.col("partner").alias("right"), "distance_m"
-        )
-        pairs = taken if pairs is None else pairs.unionByName(taken)
-        waiting = outcome.where(F.col("partner").isNull()).drop("partner", "distance_m")
-        remainder = waiting.count()
-        if not remainder:
-            return pairs
-        stalled = before is not None and remainder > _STALLED_SHARE * before
-        if remainder <= (stalled_remainder if stalled else small_remainder):
-            return pairs.unionByName(_finish_sequentially(waiting, radius_m))
-        before = remainder
+    for pass_no in count():
+        chosen = materialize(_take_mutual_choices(waiting, radius_m))
+        undecided = chosen.where(F.col("partner").isNull())
+        tiles = _tiles(undecided, tile_places, random.Random(pass_no))
+        settled = materialize(_settle_within_tiles(tiles, radius_m))
+        taken = chosen.select(*settled.columns).union(settled).where("is_left").dropna()
+        pairs = taken.selectExpr("code AS left", "partner AS right", "distance_m")
+        pairs.write.parquet(folder, mode="append")
+        waiting = materialize(undecided.join(settled, "code", "anti").select(*waiting.columns))
+        if waiting.isEmpty():
+            return spark.read.schema(_PAIR).parquet(folder)
 
 
 def _take_mutual_choices(waiting: DataFrame, radius_m: int) -> DataFrame:
@@ -99,36 +98,63 @@ def _choices_of_spots(waiting: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def _finish_sequentially(remainder: DataFrame, radius_m: int) -> DataFrame:
-    """Match a remainder of checked size by following first choices until two point at each other.
+def _tiles(places: DataFrame, tile_places: int, draw: random.Random) -> DataFrame:
+    """Add each place's ``tile``, and the distance up to which its pairs are ``safe`` to decide.
 
-    This takes a linear number of searches and linear memory.
+    A tile is the largest cube around the place that is not crowded. If even the smallest is, only
+    the lowest codes in it take part. They win all ties, so their closest pairs are still safe.
     """
+    shifted = [F.col(f"point.{axis}") + draw.uniform(0, _LARGEST_SIDE) for axis in AXES]
+    side = F.col("side")
+    cube = F.array(side, *(F.floor(along / side) for along in shifted))
+    sides = [2**bits for bits in range(_SMALLEST_SIDE.bit_length() - 1, _LARGEST_SIDE.bit_length())]
+    cubes = places.withColumn("side", F.explode(F.lit(sides))).select("code", cube.alias("tile"))
+    crowded = cubes.groupBy("tile").count().where(F.col("count") > tile_places)
+    smallest_crowded_side = F.min("tile")[0].alias("crowd")
+    crowds = cubes.join(crowded, "tile", "semi").groupBy("code").agg(smallest_crowded_side)
+
+    to_border = F.least(*(F.pmod(sign * along, side) for along in shifted for sign in (1, -1)))
+    closest = F.when(F.col("crowd") == _SMALLEST_SIDE, F.col("distance_m"))
+    own_side = F.greatest(F.shiftright("crowd", 1), F.lit(_SMALLEST_SIDE))
+    tiled = (
+        places.join(crowds, "code", "left")
+        .withColumn("side", F.when(F.col("crowd").isNull(), _LARGEST_SIDE).otherwise(own_side))
+        .withColumns({"tile": cube, "safe": F.least(F.floor(to_border) - 1, closest)})
+    )
+    return top_per_group(tiled, ["tile", "is_left"], ["code"], tile_places)
+
+
+def _settle_within_tiles(tiles: DataFrame, radius_m: int) -> DataFrame:
+    """The places whose fate a tile can tell, with their ``partner``, or none if they stay free."""
     diameter = 2 * EARTH_RADIUS_M
 
-    def follow_choices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = pd.concat(batches).sort_values("code")
-        codes, is_left = places["code"].to_numpy(), places["is_left"].to_numpy()
-        points = places[["x", "y", "z"]].to_numpy()
-        free = np.ones(len(places), dtype=bool)
-        pairs = []
-        for start in range(len(places)):
-            chain = [start] if free[start] else []
-            while chain:
-                place = chain[-1]
-                others = np.flatnonzero(free & (is_left != is_left[place]))
-                chords = np.linalg.norm(points[others] - points[place], axis=1)
-                metres = np.floor(diameter * np.arcsin(np.minimum(chords / diameter, 1)) + 0.5)
-                if metres.min(initial=np.inf) > radius_m:
-                    free[chain.pop()] = False
-                elif chain[-2:-1] == [choice := others[metres.argmin()]]:
-                    left, right = (place, choice) if is_left[place] else (choice, place)
-                    pairs.append((codes[left], codes[right], int(metres.min())))
-                    free[chain[-2:]] = False
-                    del chain[-2:]
-                else:
-                    chain.append(choice)
-        yield pd.DataFrame(pairs, columns=["left", "right", "distance_m"])
-
-    places = remainder.select("code", "is_left", "point.*")
-    return places.coalesce(1).mapInPandas(follow_choices, _PAIR)
+    def follow_rule(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("code")
+        codes, is_left, safe = (tile[name].tolist() for name in ("code", "is_left", "safe"))
+        lefts, rights = np.flatnonzero(tile["is_left"]), np.flatnonzero(~tile["is_left"])
+        along_axes = tile[list(AXES)].to_numpy().T
+        chords = np.sqrt(sum((along[lefts, None] - along[rights]) ** 2 for along in along_axes))
+        metres = np.floor(diameter * np.arcsin(np.minimum(chords / diameter, 1)) + 0.5)
+        rows, columns = np.nonzero(metres <= radius_m)
+        distances = metres[rows, columns].astype(int)
+        order = np.argsort(distances, kind="stable")
+
+        fates = {}
+        in_order = zip(lefts[rows[order]], rights[columns[order]], distances[order])
+        for left, right, distance in in_order:
+            if left in fates or right in fates:
+                continue
+            if distance <= min(safe[left], safe[right]):
+                fates[left], fates[right] = (codes[right], distance), (codes[left], distance)
+            else:
+                safe[left] = safe[right] = -1
+        for place, distance in enumerate(safe):
+            if distance >= radius_m:
+                fates.setdefault(place, (None, None))
+        settled = [(codes[place], is_left[place], *fate) for place, fate in fates.items()]
+        return pd.DataFrame(settled, columns=["code", "is_left", "partner", "distance_m"])
+
+    by_tile = tiles.select("tile", "code", "is_left", "safe", "point.*").groupBy("tile")
+    return by_tile.applyInPandas(
+        follow_rule, "code STRING, is_left BOOLEAN, partner STRING, distance_m INT"
+    )
