@@ -129,12 +129,17 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number each key's rows from 1, for an order without natural slices, such as text.
+def sliced_by_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[Series, DataFrame]:
+    """A series whose slices are bounded in rows, however closely those follow, and its rows.
 
-    Range partitions serve as the slices. Their bounds come from a sample, so they are stored
-    before they are used twice.
+    Range partitions serve as the slices, under the added column ``_range``. Their bounds come from
+    a sample, so they are stored before they are used twice.
     """
     ranged = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
-    series = Series(keys, order, F.col("_range"))
-    return series.with_row_number(materialize(ranged), name).drop("_range")
+    return Series(keys, order, F.col("_range")), materialize(ranged)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number each key's rows from 1."""
+    series, ranged = sliced_by_rows(rows, keys, order)
+    return series.with_row_number(ranged, name).drop("_range")

@@ -14,8 +14,10 @@ from feedlake.functions.times import (
     period_number,
     utc_date,
 )
+from feedlake.operators.joins import salted_join
 from feedlake.operators.ranking import greatest_per_group, top_per_group
 from feedlake.plans.stations.timeline import bike_levels
+from feedlake.sources.scratch import materialize
 
 _BIKES = "numbikesavailable"
 _COMMUNE = "code_insee_commune"
@@ -72,7 +74,7 @@ def anomalies(readings: DataFrame, factor: float = 5) -> DataFrame:
     counts, which stays as small as the station however often that is polled.
     """
     situation = ["stationcode", "hour_of_day", "weekend"]
-    levels = bike_levels(readings).withColumns(
+    levels = materialize(bike_levels(readings)).withColumns(
         {"hour_of_day": hour_of_day("timestamp"), "weekend": is_weekend("timestamp")}
     )
     histogram = Window.partitionBy(*situation)
@@ -85,7 +87,7 @@ def anomalies(readings: DataFrame, factor: float = 5) -> DataFrame:
         .withColumn("spread", F.greatest(median_deviation, F.lit(1.0)))
         .where(deviation > factor * F.col("spread"))
     )
-    return levels.join(unusual_counts, [*situation, _BIKES]).select(
+    return salted_join(levels, unusual_counts, [*situation, _BIKES], ["timestamp"]).select(
         "stationcode", "timestamp", _BIKES, "usual_bikes", "spread"
     )
 

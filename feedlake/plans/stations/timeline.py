@@ -1,7 +1,7 @@
 """Reports that follow each station through time.
 
 Each first reduces a station's rows to one per timestamp, before any shuffle, and then orders them
-in slices of a few hours, so that the busiest station is spread over many tasks.
+in slices of equally many rows, so that the busiest station is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,7 @@ from feedlake.functions.missing import present
 from feedlake.functions.readings import SERVICE_FLAGS, has_bike_count, is_set
 from feedlake.functions.times import DAY, HOUR, MICROS, period_number, seconds_between, utc_date
 from feedlake.operators.ranking import greatest_per_group, packed_order
-from feedlake.operators.series import Series
-
-SLICE_SECONDS = 3 * HOUR
+from feedlake.operators.series import Series, number_rows, sliced_by_rows
 
 _MOMENT = ["stationcode", "timestamp"]
 
@@ -34,20 +32,16 @@ def attribute_history(readings: DataFrame) -> DataFrame:
     A return to earlier values is a new version. The periods neither overlap nor leave gaps.
     """
     described = readings.where(present("stationcode", "name", "capacity"))
-    kept = greatest_per_group(described, _MOMENT, ["capacity", "name"])
-    runs = _by_station().runs(kept, "name", "capacity")
-    return (
-        _by_station()
-        .with_row_number(runs, "version")
-        .selectExpr(
-            "stationcode",
-            "int(version) AS version",
-            "name",
-            "capacity",
-            "timestamp AS valid_from",
-            "next_start AS valid_to",
-            "next_start IS NULL AS is_current",
-        )
+    series, kept = _by_station(greatest_per_group(described, _MOMENT, ["capacity", "name"]))
+    runs = series.runs(kept, "name", "capacity")
+    return number_rows(runs, ["stationcode"], "timestamp", "version").selectExpr(
+        "stationcode",
+        "int(version) AS version",
+        "name",
+        "capacity",
+        "timestamp AS valid_from",
+        "next_start AS valid_to",
+        "next_start IS NULL AS is_current",
     )
 
 
@@ -57,8 +51,8 @@ def relocations(readings: DataFrame, min_distance_m: int = 25) -> DataFrame:
     Whatever compares stations across such a move, or ties them to a neighbourhood, needs to know.
     """
     located = readings.where(present("stationcode") & geo.has_valid_coordinates())
-    kept = greatest_per_group(located, _MOMENT, ["longitude", "latitude"])
-    steps = _by_station().with_previous(kept, "longitude", "latitude")
+    series, kept = _by_station(greatest_per_group(located, _MOMENT, ["longitude", "latitude"]))
+    steps = series.with_previous(kept, "longitude", "latitude")
     moves = steps.where("longitude != previous.longitude OR latitude != previous.latitude")
     ends = {"origin": geo.point("previous.longitude", "previous.latitude"), "spot": geo.point()}
     return (
@@ -87,7 +81,8 @@ def stockout_spells(readings: DataFrame) -> DataFrame:
     no_bikes, no_docks = F.max(bikes) == 0, F.max_by(docks, packed_order(bikes, docks)) == 0
     state = F.when(no_bikes & no_docks, "dead").when(no_bikes, "empty").when(no_docks, "full")
     moments = readings.where(has_bike_count() & (docks >= 0)).groupBy(*_MOMENT)
-    spells = _by_station().runs(moments.agg(state.alias("state")), "state")
+    series, states = _by_station(moments.agg(state.alias("state")))
+    spells = series.runs(states, "state")
     return spells.where(present("state")).select(
         "stationcode",
         F.col("timestamp").alias("started_at"),
@@ -105,7 +100,7 @@ def daily_uptime(readings: DataFrame, hold_seconds: int = HOUR) -> DataFrame:
     polls weigh no more than rare ones and silences count for neither side.
     """
     installed, renting, returning = map(is_set, SERVICE_FLAGS)
-    states = (
+    series, states = _by_station(
         readings.where(present("stationcode", *SERVICE_FLAGS))
         .groupBy(*_MOMENT)
         .agg(F.bool_and(installed & renting & returning).alias("in_service"))
@@ -120,8 +115,7 @@ def daily_uptime(readings: DataFrame, hold_seconds: int = HOUR) -> DataFrame:
     covered = F.sum(within_day)
     in_service = F.sum(F.when(F.col("in_service"), within_day).otherwise(0))
     return (
-        _by_station()
-        .with_next(states, "timestamp")
+        series.with_next(states, "timestamp")
         .withColumn("day_number", F.explode(days))
         .groupBy("stationcode", F.date_from_unix_date(F.col("day_number").cast("int")).alias("day"))
         .agg(
@@ -138,9 +132,9 @@ def bike_flows(readings: DataFrame) -> DataFrame:
     Trips that cancel out between two readings stay unseen, so both are lower bounds.
     """
     step = F.col("numbikesavailable") - F.col("previous.numbikesavailable")
+    series, levels = _by_station(bike_levels(readings))
     return (
-        _by_station()
-        .with_previous(bike_levels(readings), "numbikesavailable")
+        series.with_previous(levels, "numbikesavailable")
         .where(F.col("previous").isNotNull())
         .groupBy("stationcode", utc_date("timestamp").alias("day"))
         .agg(
@@ -152,5 +146,5 @@ def bike_flows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_station() -> Series:
-    return Series(["stationcode"], "timestamp", period_number("timestamp", SLICE_SECONDS))
+def _by_station(moments: DataFrame) -> tuple[Series, DataFrame]:
+    return sliced_by_rows(moments, ["stationcode"], "timestamp")

@@ -3,6 +3,7 @@
 import base64
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -133,3 +134,20 @@ def forget_last_commit(checkpoint: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def uncoalesced(spark: SparkSession, partitions: int):
+    """Within the block, every shuffle has this many partitions, however few rows it has."""
+    values = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -10,16 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import geo
-from feedlake.operators import joins
+from feedlake.operators import joins, matching
 from feedlake.operators.components import connected_components
 from feedlake.operators.matching import match_closest_first
 from feedlake.operators.profiling import frequent_shares
 from feedlake.operators.ranking import top_per_group
-from feedlake.operators.series import Series, number_rows
+from feedlake.operators.series import Series, number_rows, sliced_by_rows
 from feedlake.operators.similarity import similar_vectors
 from feedlake.operators.spatial import NearestSearch
 from feedlake.sources.datasets import inline_table
-from tests.builders import assert_rows, physical_plan, rows_of
+from tests.builders import assert_rows, physical_plan, rows_of, uncoalesced
 
 SLICE_WIDTHS = [1, 7, 1000]
 
@@ -77,6 +77,16 @@ def test_rows_are_numbered_along_range_partitions(events):
     assert_rows(number_rows(events, ["key"], "time", "n"), rows_of(events.select("*", expected)))
 
 
+def test_a_key_with_a_third_of_the_rows_in_a_moment_lies_in_many_slices(spark):
+    rows = spark.range(9000).selectExpr("if(id < 3000, 0, id % 500) AS key", "id AS time")
+    with uncoalesced(spark, 30):
+        sliced, ranged = sliced_by_rows(rows, ["key"], "time")
+    assert ranged.where("key = 0").select(sliced.slice_number).distinct().count() >= 9
+    previous = F.lag("time").over(Window.partitionBy("key").orderBy("time"))
+    found = sliced.with_previous(ranged, "time").select("time", "previous.time")
+    assert_rows(found, rows_of(rows.select("time", previous)))
+
+
 def test_groups_are_cut_down_before_the_shuffle(events):
     plan = physical_plan(top_per_group(events, ["key"], ["time"], 3))
     assert "row_number(), 3, Partial" in plan
@@ -89,14 +99,22 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert frequent_shares(facts, "key", 0.01) == {7: pytest.approx(1 / 3, abs=0.01)}
     joined = joins.salted_join(facts, dimension.hint("merge"), ["key"], ["id"], how)
     assert_rows(joined, rows_of(facts.join(dimension, "key", how)))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with uncoalesced(spark, 8):
         placed = rows_of(joined.select("key", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len({task for key, task in placed if key == 7}) > 3
 
 
+def test_a_frequent_null_is_found_and_spread_even_as_the_only_hot_key(spark):
+    only_nulls = spark.range(9).selectExpr("string(NULL) AS key")
+    assert frequent_shares(only_nulls, "key", 0.01) == {None: 1}
+    facts = spark.range(1500, numPartitions=2).selectExpr("id", "if(id < 500, NULL, id) AS key")
+    assert frequent_shares(facts, "key", 0.01) == {None: pytest.approx(1 / 3)}
+    joined = joins.salted_join(facts, facts.select("key").hint("merge"), ["key"], ["id"], "left")
+    with uncoalesced(spark, 8):
+        placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert len({task for key, task in placed if key is None}) > 3
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     facts = spark.range(10)
     columns = {"id": "BIGINT", "label": "STRING"}
@@ -168,19 +186,41 @@ def greedy_pairs(places, radius_m):
     return pairs
 
 
-def test_matching_equals_the_sequential_rule(spark):
+@pytest.fixture
+def largest_tiles(monkeypatch):
+    """The number of places in the fullest tile of each pass of the matching."""
+    sizes, settle = [], matching._settle_within_tiles
+
+    def settle_and_note(tiles, radius_m):
+        sizes.append(tiles.groupBy("tile").count().agg(F.max("count")).first()[0] or 0)
+        return settle(tiles, radius_m)
+
+    monkeypatch.setattr(matching, "_settle_within_tiles", settle_and_note)
+    return sizes
+
+
+@pytest.mark.parametrize("tile_places", [20, 1000])
+def test_matching_equals_the_sequential_rule(spark, tile_places):
     places = awkward_places(4)
-    matched = match_closest_first(places_table(spark, places, is_even), 700)
+    matched = match_closest_first(places_table(spark, places, is_even), 700, tile_places)
     assert_rows(matched, greedy_pairs(places, 700))
 
 
-def test_parallel_passes_alone_settle_queues_at_equal_distances(spark):
+def test_queues_at_equal_distances_are_settled_without_gathering_them(spark, largest_tiles):
     draw = random.Random(5)
     places = {f"s{n}": (10 + draw.randrange(n % 2, 6, 2) / 1000, 0.0) for n in range(16)}
     places |= {f"s{n}": (20.0, 20.0) for n in range(100, 400)}
-    table = places_table(spark, places, is_even)
-    matched = match_closest_first(table, 400, small_remainder=0, stalled_remainder=0)
+    matched = match_closest_first(places_table(spark, places, is_even), 400, tile_places=4)
     assert_rows(matched, greedy_pairs(places, 400))
+    assert max(largest_tiles) <= 8 and len(largest_tiles) <= 10
+
+
+def test_a_street_on_which_every_choice_waits_for_the_last_takes_few_passes(spark, largest_tiles):
+    step = math.degrees(100 / geo.EARTH_RADIUS_M)
+    places = {f"s{n:04}": (1 + n * step, 0.0) for n in range(5000)}
+    matched = match_closest_first(places_table(spark, places, is_even), 1000)
+    assert_rows(matched, [(f"s{n:04}", f"s{n + 1:04}", 100) for n in range(0, 5000, 2)])
+    assert max(largest_tiles) <= matching.TILE_PLACES and len(largest_tiles) <= 15
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
