@@ -16,20 +16,29 @@ from feedlake.plans.charts import files, intake
 from feedlake.plans.feed import publishing
 from feedlake.plans.warehouse import lake_upkeep, loading, tables
 from feedlake.plans.warehouse.flow import run_flow
+from feedlake.plans.warehouse.load_log import LoadLog
 from feedlake.plans.warehouse.models import build_models, merge_into_mart, start_mart
 from feedlake.plans.warehouse.notifications import DEFAULT_SCHEME
 from feedlake.plans.warehouse.quality import check_readings
+from feedlake.plans.warehouse.repair import audit_loads, repair_table
 from feedlake.schemas import NOTIFICATION
-from feedlake.sources.catalog import create_schema, existing_folder
+from feedlake.sources.catalog import (
+    create_schema,
+    existing_folder,
+    read_table,
+    restore_schema,
+    schema_folder,
+)
 from feedlake.sources.csv_files import read_numbered_lines
-from feedlake.sources.lake import list_lake_files, read_lake, watch_parquet, watch_responses
+from feedlake.sources.lake import read_lake, watch_parquet, watch_responses
+from feedlake.sources.lake_files import LakeFiles
 from feedlake.sources.storage import bulk_listing
 from feedlake.sources.topics import open_topic
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming import monitoring
 from feedlake.streaming.alerts import raise_stockout_alerts
 from feedlake.streaming.ingest import ingest_readings, ingest_to_table, ingest_top_level
-from feedlake.streaming.sinks import EVERY_MINUTE, Run
+from feedlake.streaming.sinks import EVERY_MINUTE, Run, for_each_batch
 from feedlake.streaming.status import upsert_status
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -43,10 +52,10 @@ def publish(spark: SparkSession, responses: str, topic: str, rejects: str) -> No
     publishing.publish_responses(spark.read.parquet(responses), open_topic(topic), rejects)
 
 
-def replay(spark: SparkSession, lake: str, topic: str, max_records: int = 2000) -> None:
+def replay(spark: SparkSession, lake: str, topic: str, max_records: int | None = None) -> None:
     """Publish the lake's readings as snapshot messages again.
 
-    The default of --max-records keeps a message under a broker's usual limit of 1 MB.
+    With --max-records, larger snapshots are split. About 2000 fit a broker's usual limit of 1 MB.
     """
     readings = spark.read.parquet(lake).withColumn("source_file", F.col("_metadata.file_path"))
     publishing.replay_readings(readings, open_topic(topic), max_records)
@@ -139,7 +148,8 @@ def load(
     """
     _ensure_schema(spark, table)
     stream, run = watch_parquet(spark, notifications, NOTIFICATION), _run(checkpoint, every)
-    loading.follow_notifications(stream, lake, table, run, published_as, scheme).awaitTermination()
+    lake_files = LakeFiles(spark, lake, published_as)
+    loading.follow_notifications(stream, lake_files, table, run, scheme).awaitTermination()
 
 
 def backfill(
@@ -152,10 +162,48 @@ def backfill(
     """Load the lake files that the table lacks, by default under today's date."""
     _ensure_schema(spark, table)
     day = ingest_date or datetime.now(UTC).date()
-    loaded = loading.backfill(list_lake_files(spark, lake, published_as), table, day)
+    loaded = loading.backfill(LakeFiles(spark, lake, published_as), table, day)
     print(f"Loaded {loaded} files into {table}")
 
 
+def refusals(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """List the lake files that a table has refused, with the columns that do not fit."""
+    _ensure_schema(spark, table)
+    _deliver(LoadLog(spark, table).states().where("status = 'refused'"), output)
+
+
+def audit(
+    spark: SparkSession,
+    lake: str,
+    table: str,
+    published_as: str | None = None,
+    output: str | None = None,
+) -> None:
+    """List the files whose rows in a table are not exactly those in the lake."""
+    _ensure_schema(spark, table)
+    verdicts = audit_loads(read_table(spark, table), LakeFiles(spark, lake, published_as).read())
+    _deliver(verdicts.where("status != 'whole'"), output)
+
+
+def repair(
+    spark: SparkSession,
+    lake: str,
+    table: str,
+    published_as: str | None = None,
+    ingest_date: date | None = None,
+) -> None:
+    """Reload the files that a table holds in part, twice or changed, by default as of today."""
+    _ensure_schema(spark, table)
+    day = ingest_date or datetime.now(UTC).date()
+    reloaded = repair_table(LakeFiles(spark, lake, published_as).read(), table, day)
+    print(f"Reloaded {reloaded} files into {table}")
+
+
+def restore(spark: SparkSession, folder: str, schema: str | None = None) -> None:
+    """List the tables and views of a warehouse folder in the catalog again."""
+    _deliver(spark.sql("SHOW TABLES IN IDENTIFIER(?)", [restore_schema(spark, folder, schema)]))
+
+
 def models(spark: SparkSession, table: str) -> None:
     """Build the staging view and the station mart beside a table of readings."""
     schema = _ensure_schema(spark, table)
@@ -171,7 +219,8 @@ def merge_mart(spark: SparkSession, lake: str, topic: str, folder: str) -> None:
     """
     mart = VersionedTable(spark, folder)
     start_mart(read_lake(spark, lake), mart)
-    merge_into_mart(open_topic(topic).read(spark), mart)
+    messages, run = open_topic(topic).stream(spark), _run(f"{folder}/checkpoint", ONCE)
+    for_each_batch(messages, lambda batch, _: merge_into_mart(batch, mart), run).awaitTermination()
     _deliver(mart.read().groupBy("change").count().orderBy("change"))
 
 
@@ -183,19 +232,22 @@ def check(spark: SparkSession, lake: str, quarantined: str) -> None:
 
 def flow(spark: SparkSession, topic: str, lake: str, schema: str, progress: str) -> None:
     """Bring lake, warehouse table, staging view and mart up to date with a topic."""
-    create_schema(spark, schema, _SCHEMA_DESCRIPTION)
+    _open_schema(spark, schema)
     _deliver(run_flow(spark, open_topic(topic), lake, schema, progress))
 
 
 def set_expiry(spark: SparkSession, table: str, expires_at: datetime) -> None:
     """Store the instant from which drop-expired removes a table."""
+    _ensure_schema(spark, table)
     tables.set_expiry(spark, table, expires_at)
 
 
 def drop_expired(spark: SparkSession, schema: str, as_of: datetime | None = None) -> None:
     """Drop the tables of a schema whose expiry has come."""
+    _open_schema(spark, schema)
     for table in tables.drop_expired_tables(spark, schema, as_of or datetime.now(UTC)):
-        print(f"Dropped {table}")
+        left = existing_folder(spark, table)
+        print(f"Dropped {table}" + (f"; its files are left in {left}" if left else ""))
 
 
 def compact(spark: SparkSession, lake: str, destination: str) -> None:
@@ -209,9 +261,10 @@ def enrich_charts(
     destination: str,
     single_file: bool = False,
     header: bool = False,
+    sep: str = ",",
 ) -> None:
     """Replace the destination with a folder's chart CSV files, with energy class and weight."""
-    files.export_enriched(spark, folder, destination, single_file, header)
+    files.export_enriched(spark, folder, destination, single_file, header, sep)
 
 
 def normalize_charts(
@@ -221,10 +274,11 @@ def normalize_charts(
     checkpoint: str,
     files_per_batch: int = 2,
     header: bool = False,
+    sep: str = ",",
 ) -> None:
     """Retype the new chart CSV files of a folder and export each under its own name."""
     run = _run(checkpoint, ONCE)
-    job = files.normalize_files(spark, folder, destination, run, files_per_batch, header)
+    job = files.normalize_files(spark, folder, destination, run, files_per_batch, header, sep)
     job.awaitTermination()
 
 
@@ -245,10 +299,10 @@ def merge_tracks(spark: SparkSession, entries: str, folder: str, tracks: str) ->
 
 
 def query_charts(
-    spark: SparkSession, folder: str, statement: str, output: str | None = None
+    spark: SparkSession, folder: str, statement: str, output: str | None = None, sep: str = ","
 ) -> None:
     """Run SQL on a folder's CSV files, which appear as chart_files with columns _c0 to _c27."""
-    _deliver(files.query_files(spark, folder, statement), output)
+    _deliver(files.query_files(spark, folder, statement, sep), output)
 
 
 def report(spark: SparkSession, query: Query, data_dir: str, output: str | None = None) -> None:
@@ -261,9 +315,13 @@ def _run(checkpoint: str, every: str) -> Run:
 
 
 def _ensure_schema(spark: SparkSession, table: str) -> str:
-    schema = table.rpartition(".")[0] or spark.catalog.currentDatabase()
+    return _open_schema(spark, table.rpartition(".")[0] or spark.catalog.currentDatabase())
+
+
+def _open_schema(spark: SparkSession, schema: str) -> str:
+    """Create the schema if need be, with whatever earlier sessions have left in its folder."""
     create_schema(spark, schema, _SCHEMA_DESCRIPTION)
-    return schema
+    return restore_schema(spark, schema_folder(spark, schema), schema)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:

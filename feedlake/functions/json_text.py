@@ -5,16 +5,23 @@ and it stops reading after the first value. These helpers turn the extensions of
 text inside a wrapper, so that whatever trails the value is a syntax error.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of text"
+# Marks what this module adds to a text. No payload can imitate it, since none can know it.
+_MARK = f"mark_{secrets.token_hex(12)}"
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_VALUE = r'\A\s*(\{\s*\}|\[\s*\]|null|""|false|-?0(\.0+)?([eE][+-]?\d+)?)\s*\z'
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
+# The numbers that the parser would write differently, were it asked for their text.
+_FRAGILE_NUMBER = rf"(?!{_INTEGER})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}])"
+
 
 def utf8_text(value: Column) -> Column:
     """The bytes as text, or null if they are not valid UTF-8."""
@@ -31,29 +38,71 @@ def parse_leniently(text: Column, data_type: str) -> Column:
     return F.from_json(text, data_type, _STANDARD_SYNTAX)
 
 
-def parse_checked(text: Column, data_type: str) -> Column:
-    """Like ``parse_leniently``, but null unless the text is exactly one JSON value.
+def parse_checked(text: Column, fields: str) -> Column:
+    """These fields of an object, parsed leniently, but null unless the text is one JSON value.
 
-    Text that fits the type is read once. The parser flags bad syntax and mistyped fields alike, so
-    only flagged text is read again to tell the two apart.
+    Text that fits the fields is read once. The parser flags bad syntax and mistyped fields alike,
+    so only flagged text is read again to tell the two apart.
     """
     wrapped = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items ARRAY<{data_type}>, closed BOOLEAN, fault STRING",
-        {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": "fault"},
+        F.concat(F.lit(f'{{"items_{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"items_{_MARK} ARRAY<STRUCT<{fields}, {_MARK} BOOLEAN>>, {_MARK} STRING",
+        {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": _MARK},
     )
 
     def unwrap(parsed: Column) -> Column:
-        flawless = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(flawless | is_json(text), F.get(parsed["items"], 0))
+        items = parsed[f"items_{_MARK}"]
+        flawless = parsed[_MARK].isNull() & F.get(items, 1)[_MARK]
+        return F.when(flawless | is_json(text), F.get(items, 0).dropFields(_MARK))
 
     return let(wrapped, unwrap)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value. False for null."""
-    values = parse_leniently(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "ARRAY<STRING>")
-    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
+    values = parse_leniently(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "ARRAY<STRING>")
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_MARK)))
+
+
+def outline(text: Column) -> Column:
+    """Valid JSON text with its keys and types, but with empty strings and one-digit numbers.
+
+    Read as text, a string cannot be told from the JSON that it may hold, and a number's size
+    decides its type. In the outline, the text of a value shows the type it was written in.
+    """
+    key, string = f'("{_STRING_CONTENT}"\\s*+:)', f'(")({_STRING_CONTENT})"'
+    number = r"-?(\d)\d*+(?:(\.\d)\d*+)?(?:([eE])[+-]?(\d)\d*+)?"
+    return F.regexp_replace(text, f"{key}|{string}|{number}", "$1$2$2$4$5$6$7")
+
+
+def type_in_outline(value: Column) -> Column:
+    """The JSON type of a value of an ``outline``, read as text. A number is integer or decimal."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(F.length(value) == 1, "integer")
+        .otherwise(F.replace(json_type(value), F.lit("number"), F.lit("decimal")))
+    )
+
+
+def quote_numbers(text: Column, keys: Collection[str]) -> Column:
+    """The text with numbers under these keys as strings, so that they are read as written."""
+    if not keys:
+        return text
+    after_key = rf'(?<="(?:{"|".join(keys)})"\s{{0,32}}:)'
+    pattern = rf":(?=[ \t\r\n]*+{_FRAGILE_NUMBER}){after_key}\s*+({_FRAGILE_NUMBER})"
+    return F.regexp_replace(text, pattern, ':"$1"')
+
+
+def shield_numbers(text: Column) -> Column:
+    """The text with its numbers disguised, for ``restore_numbers`` to bring back after parsing."""
+    others = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"|{_INTEGER})*+'
+    return F.regexp_replace(text, rf"\G({others})({_FRAGILE_NUMBER})", f'$1"{_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """A value of shielded JSON, read as text, with its numbers as they were written."""
+    return F.regexp_replace(value, rf'"{_MARK}([^"]*+)"|\A{_MARK}', "$1")
 
 
 def json_type(text: Column) -> Column:
@@ -74,21 +123,6 @@ def is_empty_json(text: Column) -> Column:
     return text.rlike(_EMPTY_VALUE)
 
 
-def json_type_of_schema(schema: Column) -> Column:
-    """The JSON type behind a ``schema_of_variant``. An integer has no fraction or exponent."""
-    return (
-        F.when(schema == "STRING", "string")
-        .when(schema == "BIGINT", "integer")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "VOID", "null")
-        .when(schema == "BOOLEAN", "boolean")
-        # Integers beyond 64 bits are held as decimals of 19 digits or more.
-        .when(schema.rlike(r"DECIMAL\((19|[23]\d),0\)"), "integer")
-        .otherwise("decimal")
-    )
-
-
 def variant_string(value: Column) -> Column:
     """The content of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

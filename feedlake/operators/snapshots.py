@@ -8,12 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import is_json, let, parse_checked, parse_leniently, utf8_text
+from feedlake.functions.json_text import (
+    is_json,
+    let,
+    outline,
+    parse_checked,
+    parse_leniently,
+    quote_numbers,
+    restore_numbers,
+    shield_numbers,
+    utf8_text,
+)
+from feedlake.operators.series import number_rows
 from feedlake.schemas import READING, STATION_RECORD, struct_of
-from feedlake.sources.scratch import materialize
-
-# About 400 MB of JSON. A broker takes far less, and the station API sends at most 100 records.
-MAX_RECORDS = 1_000_000
 
 _NESTED_PATHS = {"longitude": "coordonnees_geo.lon", "latitude": "coordonnees_geo.lat"}
 
@@ -28,14 +35,18 @@ def parse_snapshot(value: Column, fields: Sequence[str] = tuple(STATION_RECORD))
     null, and so are all fields of an element that is no object. Such an element makes the parser
     give up on the whole array, so these rare payloads are parsed again record by record.
     """
-    text = utf8_text(value)
+    text_fields = [name for name in fields if STATION_RECORD[name] == "STRING"]
+    text = quote_numbers(utf8_text(value), text_fields)
     record = struct_of({name: STATION_RECORD[name] for name in fields})
-    whole = parse_checked(text, f"STRUCT<total_count INT, results ARRAY<{record}>>")
+
+    def parse_object(item: Column, outlined: Column) -> Column:
+        return F.when(outlined.startswith("{"), parse_leniently(item, record))
+
+    whole = parse_checked(text, f"total_count INT, results ARRAY<{record}>")
+    outlines = parse_leniently(outline(text), "results ARRAY<STRING>")["results"]
     by_record = let(
         parse_leniently(text, "total_count INT, results ARRAY<STRING>"),
-        lambda top: top.withField(
-            "results", F.transform(top["results"], lambda item: parse_leniently(item, record))
-        ),
+        lambda top: top.withField("results", F.zip_with(top["results"], outlines, parse_object)),
     )
     return let(
         whole, lambda top: F.when(top["results"].isNotNull(), top).when(is_json(text), by_record)
@@ -64,17 +75,19 @@ def parse_top_level(messages: DataFrame) -> DataFrame:
 
     ``bikes`` is ``results`` without its brackets: the records as a comma-separated list.
     """
-    text = utf8_text(F.col("value"))
-    top = parse_checked(text, "STRUCT<total_count STRING, results STRING>")
+    text = F.col("text")
+    top = parse_checked(text, "total_count STRING, results STRING")
     # The parser gives the content of a JSON string, where a wildcard path keeps its quotes.
     requoted = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$[*].results")
     may_be_string = F.col("top.results").isNotNull() & text.rlike(r'"results"\s*:\s*"')
-    parsed = messages.withColumn("top", top).select(
+    results = F.when(may_be_string, requoted).otherwise(F.col("top.results"))
+    shielded = messages.withColumn("text", shield_numbers(utf8_text(F.col("value"))))
+    parsed = shielded.withColumn("top", top).select(
         "msg_partition",
         "msg_offset",
         "timestamp",
-        "top.total_count",
-        F.when(may_be_string, requoted).otherwise(F.col("top.results")).alias("results"),
+        restore_numbers(F.col("top.total_count")).alias("total_count"),
+        restore_numbers(results).alias("results"),
     )
     return parsed.withColumns(
         {
@@ -85,32 +98,25 @@ def parse_top_level(messages: DataFrame) -> DataFrame:
 
 
 def encode_snapshots(
-    readings: DataFrame, keys: Sequence[str], max_records: int = MAX_RECORDS
+    readings: DataFrame, keys: Sequence[str], max_records: int | None = None
 ) -> DataFrame:
     """The inverse of ``flatten_snapshots``: one payload per ``keys`` and ``total_count``.
 
-    A payload is built in one task. So a snapshot of more than ``max_records`` is dealt out over as
-    many payloads as it takes to stay around that size. Null fields are written out.
+    Null fields are written out. Give ``max_records`` for a topic that limits the size of messages.
+    Snapshots are then cut into payloads of so many records, in the records' order, and each has
+    its ``page`` from 1.
     """
     coordinates = F.expr("struct(longitude AS lon, latitude AS lat) AS coordonnees_geo")
     record = F.struct(*(name if name in READING else coordinates for name in STATION_RECORD))
-    snapshot = [*keys, "total_count"]
-    pages = (
-        _with_pages(readings, snapshot, max_records)
-        .groupBy(*snapshot, "page")
-        .agg(F.count("*").alias("records"), F.collect_list(record).alias("results"))
+    message = [*keys, "total_count"]
+    records = readings.select(*message, record.alias("record"))
+    if max_records:
+        grouped = records.withColumn("snapshot", F.struct(*message))
+        numbered = number_rows(grouped, ["snapshot"], "record", "number")
+        records = numbered.withColumn("page", F.ceil(F.col("number") / max_records))
+        message.append("page")
+    gathered = records.groupBy(*message).agg(
+        F.count("*").alias("records"), F.collect_list("record").alias("results")
     )
     payload = F.to_json(F.struct("total_count", "results"), {"ignoreNullFields": "false"})
-    return pages.select(*snapshot, "records", payload.cast("binary").alias("value"))
-
-
-def _with_pages(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    """Add a ``page`` that splits the groups of more than ``page_size`` rows, and is null otherwise.
-
-    Rows take turns rather than being hashed to their page, so that copies are split as well.
-    """
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > page_size)
-    oversized = materialize(sizes.select(F.struct(*keys).alias("group"), "count"))
-    page = F.monotonically_increasing_id() % F.ceil(F.col("count") / page_size)
-    paged = rows.join(oversized, F.struct(*keys) == F.col("group"), "left")
-    return paged.select(*rows.columns, page.alias("page"))
+    return gathered.select(*message, "records", payload.cast("binary").alias("value"))

@@ -1,6 +1,8 @@
 """Jobs between folders of chart CSV files: enriching, normalizing, querying and extracting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.plans.charts.features import enrich
@@ -18,10 +20,11 @@ def export_enriched(
     destination: str,
     single_file: bool = False,
     header: bool = False,
+    sep: str = ",",
 ) -> DataFrame:
     """Replace the destination with the enriched lines of the source folder, and read it back."""
     require_apart(spark, source, destination)
-    enriched = enrich(read_csv(spark, source, CHART_FILE, header))
+    enriched = enrich(read_csv(spark, source, CHART_FILE, header, sep))
     export_csv(enriched, destination, single_file)
     return read_export(spark, destination, dict(enriched.dtypes))
 
@@ -33,14 +36,18 @@ def normalize_files(
     run: Run,
     files_per_batch: int = 2,
     header: bool = False,
+    sep: str = ",",
+    name_of: Callable[[Column], Column] = lambda name: name,
 ) -> StreamingQuery:
     """Retype each new file of the source folder and export it with a header.
 
     A file's export is the subfolder ``source_file=<its name>``, so a large file is read and written
-    by many tasks. Files that an earlier run has exported are passed over.
+    by many tasks. Files that an earlier run has exported are passed over. For files that are
+    delivered in pieces, ``name_of`` turns a piece's name into that of the whole.
     """
-    lines = watch_csv(spark, source, CHART_FILE, files_per_batch, header)
-    return to_csv(lines, destination, run, partition_by=["source_file"])
+    lines = watch_csv(spark, source, CHART_FILE, files_per_batch, header, sep)
+    named = lines.withColumn("source_file", name_of(lines["source_file"]))
+    return to_csv(named, destination, run, partition_by=["source_file"])
 
 
 def read_normalized(spark: SparkSession, destination: str) -> DataFrame:
@@ -52,11 +59,11 @@ def read_normalized(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def query_files(
-    spark: SparkSession, source: str, statement: str = f"SELECT * FROM {FILES_VIEW}"
+    spark: SparkSession, source: str, statement: str = f"SELECT * FROM {FILES_VIEW}", sep: str = ","
 ) -> DataFrame:
     """Run SQL on the folder's files where they lie: ``chart_files``, with text cells ``_c0`` on."""
     cells = {f"_c{position}": "STRING" for position in range(len(CHART_FILE))}
-    read_csv_cells(spark, source, cells).createOrReplaceTempView(FILES_VIEW)
+    read_csv_cells(spark, source, cells, sep=sep).createOrReplaceTempView(FILES_VIEW)
     return spark.sql(statement)
 
 

@@ -10,6 +10,7 @@ from feedlake.operators.reuse import computed_once
 from feedlake.schemas import CHART_FILE
 from feedlake.sources.catalog import replace_table
 from feedlake.sources.csv_files import csv_lines, with_cells
+from feedlake.sources.scratch import materialize
 from feedlake.sources.versioned import VersionedTable
 
 _LINE = ["file_name", "line_no"]
@@ -47,14 +48,12 @@ def validate_lines(lines: DataFrame, accepted_table: str, quarantine_table: str)
 
     Returns the verdict on every line, as read from the two tables.
     """
-    checked = check_lines(lines)
-    good, bad = checked.where("status = 'ok'"), checked.where("status != 'ok'")
-    accepted = replace_table(
-        good.select(*_LINE, *CHART_FILE), accepted_table, "Chart lines that fit the schema"
-    )
-    quarantined = replace_table(
-        bad.select(*_LINE, *_VERDICT, "line"), quarantine_table, "Chart lines that do not"
-    )
+    raw_if_bad = F.expr("if(status = 'ok', NULL, line)")
+    checked = materialize(check_lines(lines).withColumn("line", raw_if_bad))
+    good = checked.where("status = 'ok'").select(*_LINE, *CHART_FILE)
+    bad = checked.where("status != 'ok'").select(*_LINE, *_VERDICT, "line")
+    accepted = replace_table(good, accepted_table, "Chart lines that fit the schema", stored=True)
+    quarantined = replace_table(bad, quarantine_table, "Chart lines that do not", stored=True)
     passed = accepted.select(*_LINE, F.lit(len(CHART_FILE)), F.lit("ok"), F.lit(None))
     return quarantined.drop("line").union(passed)
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from feedlake.functions.json_text import (
     is_empty_json,
     is_json,
-    json_type_of_schema,
+    outline,
     parse_checked,
+    parse_leniently,
+    type_in_outline,
     utf8_text,
 )
 from feedlake.functions.times import MINUTE, period_number, seconds_between
@@ -74,7 +76,7 @@ def poll_health(responses: DataFrame, window_seconds: int = 5 * MINUTE) -> DataF
         .otherwise("no_records")
     )
     window_start = F.timestamp_seconds(period_number("fetched_at", window_seconds) * window_seconds)
-    fields = "STRUCT<results ARRAY<STRING>, error_code STRING>"
+    fields = "results ARRAY<STRING>, error_code STRING"
     counts = (
         responses.withColumn("answer", parse_checked(body, fields))
         .groupBy(
@@ -91,21 +93,26 @@ def poll_health(responses: DataFrame, window_seconds: int = 5 * MINUTE) -> DataF
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The fields and JSON types that station records really carry, and when they were seen.
 
-    A field that is not ``declared`` never reaches the lake.
+    A field that is not ``declared`` never reaches the lake. A record that repeats a field counts
+    once for each type that it gives it.
     """
-    snapshot = parse_checked(utf8_text(F.col("value")), "STRUCT<results ARRAY<VARIANT>>")
-    records = messages.select("timestamp", F.explode(snapshot["results"]).alias("record"))
-    fields = records.select(
-        "timestamp",
-        F.explode(F.col("record").try_cast("MAP<STRING, VARIANT>")).alias("field", "content"),
-    )
-    # Grouping by Spark's type first means that it is translated once per group, not per value.
-    by_schema = fields.groupBy("field", F.schema_of_variant("content").alias("schema")).agg(
-        F.count("*").alias("records"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
+    text = utf8_text(F.col("value"))
+    results = parse_leniently(outline(F.when(is_json(text), text)), "results ARRAY<STRING>")
+    records = messages.select("timestamp", F.explode(results["results"]).alias("record"))
+    entries = F.map_entries(parse_leniently(F.col("record"), "MAP<STRING, STRING>"))
+    typed = F.transform(entries, lambda pair: F.struct(pair["key"], type_in_outline(pair["value"])))
+    # Most records have the same fields and types, so those are listed once per such shape.
+    shapes = (
+        records.where(F.col("record").startswith("{"))
+        .groupBy(typed.alias("shape"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
     )
-    return by_schema.groupBy("field", json_type_of_schema(F.col("schema")).alias("json_type")).agg(
+    fields = shapes.select("*", F.inline(F.array_distinct("shape")).alias("field", "json_type"))
+    return fields.groupBy("field", "json_type").agg(
         F.col("field").isin(*STATION_RECORD).alias("declared"),
         F.sum("records").alias("records"),
         F.min("first_seen").alias("first_seen"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import is_empty_json, is_json, json_type, parse_leniently
-from feedlake.operators.snapshots import MAX_RECORDS, encode_snapshots
+from feedlake.functions.json_text import is_empty_json, is_json, json_type, parse_checked
+from feedlake.operators.reuse import kept
+from feedlake.operators.snapshots import encode_snapshots
 from feedlake.sources.topics import Topic
 
 # The JSON string that tells consumers of a poll whose connection failed.
@@ -17,24 +18,38 @@ def response_messages(responses: DataFrame) -> DataFrame:
     A null body is a failed connection and becomes ``FAILED_POLL``. ``json_type`` and ``records``,
     the length of the ``results`` array, describe the message.
     """
-    text = F.coalesce("body", F.lit(FAILED_POLL))
-    results = parse_leniently(text, "results ARRAY<STRING>")["results"]
-    return responses.where(is_json(text) & ~is_empty_json(text)).select(
-        "response_id",
-        F.col("fetched_at").alias("timestamp"),
-        text.cast("binary").alias("value"),
-        json_type(text).alias("json_type"),
-        F.array_size(results).alias("records"),
-    )
+    return _messages(_classified(responses))
 
 
 def publish_responses(responses: DataFrame, topic: Topic, rejects: str) -> None:
     """Publish the responses, and append those that are not JSON to the ``rejects`` folder."""
-    body = F.col("body")
-    responses.where(body.isNotNull() & ~is_json(body)).write.parquet(rejects, mode="append")
-    topic.publish(response_messages(responses))
+    with kept(_classified(responses)) as classified:
+        broken = classified.where(F.col("json_type").isNull())
+        broken.select(*responses.columns).write.parquet(rejects, mode="append")
+        topic.publish(_messages(classified))
 
 
-def replay_readings(readings: DataFrame, topic: Topic, max_records: int = MAX_RECORDS) -> None:
+def replay_readings(readings: DataFrame, topic: Topic, max_records: int | None = None) -> None:
     """Publish lake readings as the snapshots they came in, one per ``source_file`` and poll."""
     topic.publish(encode_snapshots(readings, ["source_file", "timestamp"], max_records))
+
+
+def _classified(responses: DataFrame) -> DataFrame:
+    """Add ``json_type``, null for what is not JSON, and ``records``. A snapshot is parsed once."""
+    body, records = F.col("body"), F.col("records")
+    results = parse_checked(body, "results ARRAY<STRING>")["results"]
+    return (
+        responses.fillna(FAILED_POLL, "body")
+        .withColumn("records", F.array_size(results))
+        .withColumn("json_type", F.when(records.isNotNull() | is_json(body), json_type(body)))
+    )
+
+
+def _messages(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("json_type").isNotNull() & ~is_empty_json(F.col("body"))).select(
+        "response_id",
+        F.col("fetched_at").alias("timestamp"),
+        F.col("body").cast("binary").alias("value"),
+        "json_type",
+        "records",
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.plans.feed import audits, publishing
-from feedlake.sources.datasets import read_dataset, read_for_parsing
+from feedlake.sources.datasets import read_dataset
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.topics import FolderTopic
 
@@ -12,7 +12,7 @@ def publish_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed API responses, except empty and broken ones, and read the topic back."""
     folder = scratch_folder(spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
-    responses = read_for_parsing(spark, data_dir, "api_responses")
+    responses = read_dataset(spark, data_dir, "api_responses")
     publishing.publish_responses(responses, topic, rejects=f"{folder}/rejects")
     return topic.read(spark).select("response_id", "timestamp", "value", "json_type", "records")
 
@@ -41,9 +41,9 @@ def feed_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how the station API answered in every five minutes, failures and errors included."""
-    return audits.poll_health(read_for_parsing(spark, data_dir, "api_responses"))
+    return audits.poll_health(read_dataset(spark, data_dir, "api_responses"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the fields and JSON types found in the station records."""
-    return audits.schema_drift(read_for_parsing(spark, data_dir, "feed_messages"))
+    return audits.schema_drift(read_dataset(spark, data_dir, "feed_messages"))

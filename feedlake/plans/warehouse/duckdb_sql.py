@@ -141,3 +141,24 @@ SELECT to_timestamp(epoch_us(timestamp) // 3600000000 * 3600) AS hour_start,
        if(network_size > 0, stations / network_size, NULL) AS coverage
 FROM station_readings GROUP BY 1
 """
+
+LOAD_AUDIT_SQL = f"""
+SELECT source_file, sum(in_lake)::BIGINT AS lake_rows, sum(in_warehouse)::BIGINT AS warehouse_rows,
+       sum(greatest(in_lake - in_warehouse, 0))::BIGINT AS missing_rows,
+       sum(greatest(in_warehouse - in_lake, 0))::BIGINT AS surplus_rows,
+       CASE WHEN warehouse_rows = 0 THEN 'not_loaded' WHEN lake_rows = 0 THEN 'orphan'
+            WHEN missing_rows + surplus_rows = 0 THEN 'whole' WHEN surplus_rows = 0 THEN 'partial'
+            WHEN missing_rows = 0 THEN 'surplus' ELSE 'altered' END AS status
+FROM (SELECT source_file, {WIDENED_COLUMNS_SQL},
+             count(*) - count(ingest_date) AS in_lake, count(ingest_date) AS in_warehouse
+      FROM (FROM station_readings UNION ALL BY NAME FROM warehouse_readings) GROUP BY ALL)
+GROUP BY source_file
+"""
+
+RESTORED_OBJECTS_SQL = f"""
+SELECT 'readings' AS object_name, 'table' AS kind, 'ingest_date' AS partition_column,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS expires_at, count(*) AS row_count, true AS dropped
+FROM station_readings
+UNION ALL SELECT 'staging', 'view', NULL, NULL, count(*), NULL FROM station_readings
+UNION ALL SELECT 'mart', 'table', NULL, NULL, count(*), false FROM ({LAKE_STATION_STATS_SQL})
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedlake.operators.merging import merge_aggregates
 from feedlake.operators.snapshots import flatten_snapshots
 from feedlake.schemas import WAREHOUSE_READING
-from feedlake.sources.catalog import quote_name, replace_table
+from feedlake.sources.catalog import create_view, replace_table
+from feedlake.sources.offsets import claim_offsets
 from feedlake.sources.versioned import VersionedTable
 
 # The analysts' name of each reading column that the staging view shows.
@@ -36,12 +37,7 @@ def create_staging_view(spark: SparkSession, source: str, schema: str) -> DataFr
         f"CAST({column} AS {WAREHOUSE_READING[column]}) AS {name}"
         for column, name in STAGING_NAMES.items()
     )
-    spark.catalog.refreshTable(source)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_name(view)} COMMENT 'Station readings for analysts'"
-        f" AS SELECT {columns} FROM {quote_name(source)}"
-    )
-    return spark.table(view)
+    return create_view(spark, view, source, columns, "Station readings for analysts")
 
 
 def station_stats(staged: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ def start_mart(readings: DataFrame, mart: VersionedTable) -> None:
 
 def merge_into_mart(messages: DataFrame, mart: VersionedTable) -> None:
     """Add the readings of those messages that the mart has not counted yet, in any order."""
-    fresh = mart.claim(messages, ["msg_partition", "msg_offset"])
+    fresh = claim_offsets(messages, mart)
     if fresh is None:
         return
     counted = ["stationcode", "name", "numdocksavailable", "numbikesavailable"]

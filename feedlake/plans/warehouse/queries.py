@@ -13,17 +13,19 @@ from feedlake.plans.warehouse import (
     models,
     notifications,
     quality,
+    repair,
     row_ids,
     tables,
 )
-from feedlake.sources.catalog import name_files, read_table, scratch_schema
-from feedlake.sources.datasets import (
-    DATASETS,
-    dataset_path,
-    inline_table,
-    read_dataset,
-    read_for_parsing,
+from feedlake.sources.catalog import (
+    existing_folder,
+    name_files,
+    read_table,
+    restore_schema,
+    schema_folder,
+    scratch_schema,
 )
+from feedlake.sources.datasets import DATASETS, dataset_path, inline_table, read_dataset
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.topics import FolderTopic
 from feedlake.sources.versioned import VersionedTable
@@ -32,6 +34,15 @@ from feedlake.streaming.sinks import scratch_run
 LOAD_TIME = datetime(2024, 5, 15, 12, tzinfo=UTC)
 EXPIRY = datetime(2025, 1, 1, tzinfo=UTC)
 
+_RESTORED_OBJECT = {
+    "object_name": "STRING",
+    "kind": "STRING",
+    "partition_column": "STRING",
+    "expires_at": "TIMESTAMP",
+    "row_count": "BIGINT",
+    "dropped": "BOOLEAN",
+}
+
 
 def feed_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed through lake, warehouse and staging view to the station mart."""
@@ -68,7 +79,7 @@ def station_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart from the lake, then add the feed's new messages without a recount."""
     mart = VersionedTable(spark, scratch_folder(spark, "mart"))
     models.start_mart(_readings(spark, data_dir), mart)
-    models.merge_into_mart(read_for_parsing(spark, data_dir, "feed_messages"), mart)
+    models.merge_into_mart(read_dataset(spark, data_dir, "feed_messages"), mart)
     return mart.read()
 
 
@@ -94,11 +105,7 @@ def warehouse_table_expiry(
 ) -> DataFrame:
     """Load an expiring table, and report on maintenance just before, at and after its expiry."""
     schema = scratch_schema(spark, "expiry")
-    table = f"{schema}.{flow.READINGS_TABLE}"
-    tables.create_readings_table(spark, table)
-    tables.set_expiry(spark, table, expires_at)
-    today = utc_date(F.current_timestamp())
-    tables.warehouse_rows(_readings(spark, data_dir), table, today).write.insertInto(table)
+    table = _expiring_table(_readings(spark, data_dir), schema, expires_at)
     states = []
     for as_of in (expires_at - timedelta(seconds=1), expires_at, expires_at + timedelta(days=1)):
         tables.drop_expired_tables(spark, schema, as_of)
@@ -108,6 +115,36 @@ def warehouse_table_expiry(
     return inline_table(spark, states, columns)
 
 
+def warehouse_catalog_restore(
+    spark: SparkSession, data_dir: str, expires_at: datetime = EXPIRY
+) -> DataFrame:
+    """Restore a warehouse from its folder, describe its objects, and run maintenance on them."""
+    built = scratch_schema(spark, "warehouse")
+    table = _expiring_table(_readings(spark, data_dir), built, expires_at)
+    models.build_models(spark, table, built)
+
+    schema = restore_schema(spark, schema_folder(spark, built))
+    labels = {
+        "readings": flow.READINGS_TABLE,
+        "staging": models.STAGING_VIEW,
+        "mart": models.MART_TABLE,
+    }
+    names = {label: f"{schema}.{name}" for label, name in labels.items()}
+    described = {label: tables.describe_object(spark, name) for label, name in names.items()}
+    tables.drop_expired_tables(spark, schema, expires_at)
+    rows = []
+    for label, (kind, *details) in described.items():
+        remains = spark.catalog.tableExists(names[label]) or existing_folder(spark, names[label])
+        rows.append((label, kind, *details, not remains if kind == "table" else None))
+    return inline_table(spark, rows, _RESTORED_OBJECT)
+
+
+def warehouse_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each file's rows in ``warehouse_readings`` with the lake's, to find faulty loads."""
+    warehouse = read_dataset(spark, data_dir, "warehouse_readings")
+    return repair.audit_loads(warehouse, _readings(spark, data_dir))
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake as few files per day, without repeated readings."""
     destination = f"{scratch_folder(spark, 'compaction')}/lake"
@@ -139,6 +176,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "station_readings")
 
 
+def _expiring_table(readings: DataFrame, schema: str, expires_at: datetime) -> str:
+    table = f"{schema}.{flow.READINGS_TABLE}"
+    tables.create_readings_table(readings.sparkSession, table)
+    tables.set_expiry(readings.sparkSession, table, expires_at)
+    tables.warehouse_rows(readings, table, utc_date(F.lit(LOAD_TIME))).write.insertInto(table)
+    return table
+
+
 def _name_readings(spark: SparkSession, data_dir: str, schema: str) -> str:
     name = "station_readings"
     name_files(spark, f"{schema}.{name}", dataset_path(data_dir, name), DATASETS[name])

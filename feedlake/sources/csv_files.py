@@ -18,33 +18,46 @@ EXPORT_OPTIONS = {**DIALECT, "header": "true"}
 
 # Without the recursive lookup, Spark would take a subfolder named like "a=b" for a partition.
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_UNREADABLE_NAMES = "{.,[._]*.,*:*.}csv"
+
+# The parser of single lines takes U+FFFF for the end of its input, so that is escaped with U+FFFE.
+_ESCAPES = [("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1")]
 
 
 def read_csv_cells(
-    spark: SparkSession, folder: str, columns: Columns, header: bool = False
+    spark: SparkSession, folder: str, columns: Columns, header: bool = False, sep: str = ","
 ) -> DataFrame:
     """The non-blank lines of the folder's own ``*.csv`` files, as text cells.
 
     Cells fill the columns by position. Extra cells are dropped, and missing or empty ones are
     null. A file's first line is data unless ``header`` is set.
     """
+    is_own = _own_files(spark, folder)
     reader = spark.read.schema(_as_text(columns)).options(**DIALECT, **_CSV_FILES)
-    return reader.csv(folder, header=header).where(_lies_directly_in(spark, folder))
+    return reader.csv(folder, header=header, sep=sep).where(is_own)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Columns, header: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, columns: Columns, header: bool = False, sep: str = ","
+) -> DataFrame:
     """Like ``read_csv_cells``, with each cell in its declared type, or null if it is unfit."""
-    return read_csv_cells(spark, folder, columns, header).withColumns(typed_cells(columns))
+    return read_csv_cells(spark, folder, columns, header, sep).withColumns(typed_cells(columns))
 
 
 def watch_csv(
-    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int, header: bool = False
+    spark: SparkSession,
+    folder: str,
+    columns: Columns,
+    files_per_batch: int,
+    header: bool = False,
+    sep: str = ",",
 ) -> DataFrame:
     """Like ``read_csv``, as a stream of a few files at a time. ``source_file`` names each."""
+    is_own = _own_files(spark, folder)
     reader = spark.readStream.schema(_as_text(columns)).options(
         **DIALECT, **_CSV_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
     )
-    cells = reader.csv(f"{folder}/*.csv", header=header).where(_lies_directly_in(spark, folder))
+    cells = reader.csv(f"{folder}/*.csv", header=header, sep=sep).where(is_own)
     return cells.select(_file_name().alias("source_file"), "*").withColumns(typed_cells(columns))
 
 
@@ -53,7 +66,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in blocks by many tasks, and the numbers are carried from block to block.
     """
-    files = spark.read.options(**_CSV_FILES).text(folder).where(_lies_directly_in(spark, folder))
+    is_own = _own_files(spark, folder)
+    files = spark.read.options(**_CSV_FILES).text(folder).where(is_own)
     lines = files.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -73,11 +87,15 @@ def csv_lines(lines: DataFrame) -> DataFrame:
 def with_cells(lines: DataFrame, columns: Columns) -> DataFrame:
     """Add the text cells of each ``line`` under the columns' names, and their number, ``cells``."""
     options = {**DIALECT, "columnNameOfCorruptRecord": "_ragged"}
-    split = F.from_csv("line", f"{_as_text(columns)}, _ragged STRING", options)
+    line = _replaced(F.col("line"), _ESCAPES)
+    split = F.from_csv(line, f"{_as_text(columns)}, _ragged STRING", options)
+    unescapes = [(escaped, plain) for plain, escaped in reversed(_ESCAPES)]
+    restored = {name: _replaced(F.col(name), unescapes) for name in columns}
     # The parser hands back the lines that have too few or too many cells. Only those are counted.
     cells = F.when(F.col("_ragged").isNull(), len(columns)).otherwise(cell_count(F.col("_ragged")))
     # Filters are not pushed through a generator, so they cannot have the line split once per cell.
-    return lines.select("*", F.inline(F.array(split))).withColumn("cells", cells).drop("_ragged")
+    parts = lines.select("*", F.inline(F.array(split)))
+    return parts.withColumns({**restored, "cells": cells}).drop("_ragged")
 
 
 def export_csv(rows: DataFrame, destination: str, single_file: bool = False) -> None:
@@ -105,8 +123,19 @@ def _as_text(columns: Columns) -> str:
     return ddl(dict.fromkeys(columns, "STRING"))
 
 
-def _lies_directly_in(spark: SparkSession, folder: str) -> Column:
-    """Rules out the files in subfolders. Spark drops them from its listing unread."""
+def _replaced(text: Column, replacements: list[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _own_files(spark: SparkSession, folder: str) -> Column:
+    """Rules out the files in subfolders, which Spark then drops from its listing unread.
+
+    Refuses a folder with files that Spark would pass over in silence, or could not open.
+    """
+    if unreadable := sorted(StoragePath(spark, folder).children_like(_UNREADABLE_NAMES)):
+        raise ValueError(f"Spark cannot read {', '.join(unreadable)} in {folder}: rename them")
     depth = len([part for part in StoragePath(spark, folder).uri().split("/") if part])
     return F.col("_metadata.file_path").rlike(f"^([^/]++/++){{{depth}}}[^/]++$")
 

@@ -8,12 +8,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlake import schemas
-from feedlake.sources.storage import spread_for_parsing
 
 DATASETS = {
     "api_responses": schemas.API_RESPONSE,
     "feed_messages": schemas.MESSAGE,
     "station_readings": {"source_file": "STRING", **schemas.READING},
+    "warehouse_readings": {
+        "source_file": "STRING",
+        **schemas.WAREHOUSE_READING,
+        "ingest_date": "DATE",
+    },
     "object_notifications": schemas.NOTIFICATION,
     "chart_entries": schemas.CHART_ENTRY,
     "chart_lines": schemas.FILE_LINE,
@@ -32,11 +36,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_dataset``, for a job that is going to parse the dataset's JSON or CSV text."""
-    return spread_for_parsing(read_dataset(spark, data_dir, name), dataset_path(data_dir, name))
-
-
 def inline_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: schemas.Columns
 ) -> DataFrame:

@@ -1,25 +1,34 @@
 """Folders that files keep landing in: the Parquet lake and the drop folder of API responses."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.schemas import READING, Columns, ddl
-from feedlake.sources.storage import StoragePath, bulk_listing, literal_path, stream_path
+from feedlake.sources.storage import stream_path
 
 # By default a file stream silently skips files dated a week before the newest one it has seen,
 # which would lose restored or copied files.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+BYTES_PER_BATCH = 64 << 30
+
 _RESPONSE_FILE = r"^response_(-?\d+)(?:_(-?\d+))?\.json$"
 
 
 def watch_parquet(
     spark: SparkSession, path: str, columns: Columns, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The rows of each Parquet file that appears at the path, as a stream."""
-    reader = spark.readStream.schema(ddl(columns)).options(**{**ANY_FILE_AGE, **(options or {})})
+    """The rows of each Parquet file that appears at the path, as a stream.
+
+    Unless the options set another pace, a backlog is taken in batches of ``BYTES_PER_BATCH``, so
+    that a stopped job repeats only the last of them.
+    """
+    options = {**ANY_FILE_AGE, **(options or {})}
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = str(BYTES_PER_BATCH)
+    reader = spark.readStream.schema(ddl(columns)).options(**options)
     return reader.parquet(stream_path(spark, path)).select(*columns)
 
 
@@ -28,32 +37,6 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.schema(ddl(READING)).parquet(lake).select(*READING)
 
 
-def list_lake_files(spark: SparkSession, lake: str, published_as: str | None = None) -> DataFrame:
-    """One row per data file of the lake, without opening any of them.
-
-    ``path`` is where to read the file, and ``file_key`` ties it to its rows in ``read_lake_files``.
-    ``source_file`` is the URI by which storage notifications know it. Give ``published_as`` if
-    they know the lake folder under another URI than Spark does, as with a mounted bucket.
-    """
-    root = StoragePath(spark, lake).uri().rstrip("/")
-    within_lake = F.substr("path", F.lit(len(root) + 1))
-    files = spark.read.load(lake, format="binaryFile", recursiveFileLookup=True)
-    # Spark would plan tasks by the size of the files, although their content is not read.
-    return files.coalesce(spark.sparkContext.defaultParallelism).select(
-        F.concat(F.lit((published_as or root).rstrip("/")), within_lake).alias("source_file"),
-        "path",
-        F.col("length").alias("bytes"),
-        F.col("_metadata.file_path").alias("file_key"),
-    )
-
-
-def read_lake_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The readings of exactly these files, each with its ``file_key``."""
-    with bulk_listing(spark):
-        readings = spark.read.schema(ddl(READING)).parquet(*map(literal_path, paths))
-    return readings.select(*READING, F.col("_metadata.file_path").alias("file_key"))
-
-
 def watch_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``*.json`` file that lands in the folder as one message, with its ``response_id``.
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.sources.storage import StoragePath
 
+_PASSING_FOLDER: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def unique_name(purpose: str) -> str:
     """A name for a folder, schema or view that no other run uses."""
@@ -14,19 +19,39 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
-    StoragePath(spark, path).create_temporary_folder()
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the application ends, or the ``passing_scratch`` block that it was made in.
+    """
+    if parent := _PASSING_FOLDER.get():
+        path = f"{parent}/{unique_name(purpose)}"
+        StoragePath(spark, path).create_folder()
+    else:
+        path = f"{_shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
+        StoragePath(spark, path).create_temporary_folder()
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of the block after it, as a stream must after each batch."""
+    folder = f"{_shared_root(spark).rstrip('/')}/{unique_name('batch')}"
+    token = _PASSING_FOLDER.set(folder)
+    try:
+        with StoragePath(spark, folder).passing_folder():
+            yield
+    finally:
+        _PASSING_FOLDER.reset(token)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
-    the rows' true size, on which it then decides whether they may be broadcast.
+    the rows' true size, on which it then decides whether they may be broadcast. The scan belongs
+    to the rows' session, unless another ``reader`` is given.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -39,5 +64,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -3,23 +3,25 @@
 import re
 import secrets
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 64 << 10
 _WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-*")
 
+_OWN_FOLDERS: set[str] = set()
+
 
 class StoragePath:
     """A path on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,9 +30,6 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
 
-    def file_size(self) -> int:
-        return self._store.getFileStatus(self._path).getLen()
-
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._store.makeQualified(self._path).toString()
@@ -43,6 +42,24 @@ class StoragePath:
         """The last components of the paths that this one matches as a glob pattern."""
         return [status.getPath().getName() for status in self._store.globStatus(self._path) or []]
 
+    def children_like(self, pattern: str) -> list[str]:
+        """The names of this folder's own files that match a glob pattern."""
+        listed = self._store.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return [status.getPath().getName() for status in listed if status.isFile()]
+
+    def text(self) -> str:
+        """The content of a small file."""
+        with closing(self._store.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        unfinished = self._hadoop.Path(self._path.getParent(), f".{secrets.token_hex(8)}")
+        with closing(self._store.create(unfinished, False)) as sink:
+            sink.write(text.encode())
+        if self.exists() or not self._store.rename(unfinished, self._path):
+            raise FileExistsError(self.uri())
+
     def create_marker(self) -> None:
         """Create an empty file, failing if it is there already."""
         self._store.create(self._path, False).close()
@@ -57,12 +74,39 @@ class StoragePath:
         self.create_folder()
         self._store.deleteOnExit(self._path)
 
+    @contextmanager
+    def passing_folder(self) -> Iterator[None]:
+        """Create a new folder, and remove it again after the block."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._store.delete(self._path, True)
+            self._store.cancelDeleteOnExit(self._path)
+
+    def note_as_own(self) -> None:
+        """Note that this application has just created the folder."""
+        _OWN_FOLDERS.add(self.uri())
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this application has created it. Any other is left as it is."""
+        if self.uri() in _OWN_FOLDERS:
+            _OWN_FOLDERS.remove(self.uri())
+            self._store.delete(self._path, True)
+
 
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take paths as patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_within(folder_uri: str, file_uri: Column) -> Column:
+    """The path from a folder to a file below it, whose URI is percent-encoded as Spark gives it."""
+    depth = len([part for part in folder_uri.split("/") if part])
+    encoded = F.regexp_replace(file_uri, f"^(?:[^/]++/++){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """What to give a file stream for this path. It takes a single file only as a pattern."""
     if not StoragePath(spark, path).is_file():
@@ -71,17 +115,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder or '.'}/{{{name}}}"
 
 
-def spread_for_parsing(scan: DataFrame, path: str) -> DataFrame:
-    """Spread the scan of a single small file over the cores. Any other scan is left as it is.
-
-    Spark gives a file one task per 4 MB at most, and that much compressed text takes long to parse.
-    """
-    source = StoragePath(scan.sparkSession, path)
-    size = source.file_size() if source.is_file() else 0
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else scan
-
-
 def require_earlier_output(spark: SparkSession, destination: str, pattern: str) -> None:
     """Refuse to replace a destination that holds anything but output named like the pattern."""
     if StoragePath(spark, destination).is_file():

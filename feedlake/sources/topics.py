@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from feedlake.schemas import MESSAGE, ddl
 from feedlake.sources.lake import watch_parquet
-from feedlake.sources.storage import StoragePath, own_staging, spread_for_parsing
+from feedlake.sources.storage import StoragePath, own_staging
+
+MESSAGES_PER_BATCH = 5_000_000
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -45,9 +47,13 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self) -> dict[str, str]:
+        """Work through a backlog in batches, so that a stopped job repeats only the last one."""
+        return {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH), **self.reader_options()}
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options()))
+        return from_kafka(spark.readStream.load(format="kafka", **self.stream_options()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -71,7 +77,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as their files arrive, from the earliest on."""
-        return spread_for_parsing(watch_parquet(spark, self.path, MESSAGE, self.options), self.path)
+        return watch_parquet(spark, self.path, MESSAGE, self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now, with any columns published beside them."""

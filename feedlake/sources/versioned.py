@@ -51,7 +51,7 @@ class VersionedTable:
     def claim(self, delivery: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         """The part of a delivery that no commit has taken in, or None if there is no such part.
 
-        ``keys`` identify the units of a delivery, such as messages or files. They are noted under
+        ``keys`` identify the units of a delivery, such as files. They are noted under
         the next version, so they count as taken in from the very moment of the next commit.
         """
         version = self.version()
@@ -66,5 +66,9 @@ class VersionedTable:
         claimed = reader.parquet(claimed_path)
         return None if claimed.isEmpty() else delivery.join(claimed, list(keys), "left_semi")
 
+    def beside(self, version: int, name: str) -> str:
+        """A folder for what belongs to a version. It is reused in turn, as the version's own is."""
+        return f"{self.path}/{name}-{version % _SLOTS}"
+
     def _slot(self, version: int) -> str:
         return f"{self.path}/slot-{version % _SLOTS}"

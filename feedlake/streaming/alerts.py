@@ -4,104 +4,125 @@ A late reading falls between two known ones and can raise or withdraw an alert a
 so the job needs a station's history rather than its last value. That would be unbounded state for
 a busy station. It is kept in Parquet instead, in three subfolders of the job's folder:
 
-``levels``    every bike count, partitioned by day
-``closings``  each station's last count of each day, which spares reading the earlier days' levels
-``alerts``    a changelog of alerts, in which a null ``alert`` withdraws an earlier one
+``latest``  each station's newest level, which is all that a reading needs if it comes in order
+``levels``  a changelog of every bike count and the one before, read only back to a late reading
+``alerts``  a changelog of alerts, in which a null ``alert`` withdraws an earlier one
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from feedlake.functions.missing import present
 from feedlake.functions.readings import has_bike_count
-from feedlake.functions.times import HOUR, period_number, utc_date
-from feedlake.operators.ranking import greatest_per_group
+from feedlake.functions.times import HOUR, period_number
 from feedlake.operators.reuse import kept
-from feedlake.operators.series import Series
+from feedlake.operators.series import sliced_by_rows
 from feedlake.operators.snapshots import flatten_snapshots
-from feedlake.sources.storage import StoragePath
-from feedlake.streaming.sinks import (
-    CHANGELOG_BATCHES,
-    Run,
-    for_each_batch,
-    log_batch,
-    read_changelog,
-    require_own_output,
-)
+from feedlake.schemas import ddl
+from feedlake.sources.changelog import TAIL, Changelog
+from feedlake.sources.datasets import inline_table
+from feedlake.sources.scratch import materialize, passing_scratch
+from feedlake.streaming.sinks import Run, for_each_batch, require_own_output
 
-_READING_KEY = ["stationcode", "timestamp"]
+_MOMENT = ["stationcode", "timestamp"]
+_LEVEL = {
+    "stationcode": "STRING",
+    "timestamp": "TIMESTAMP",
+    "bikes": "INT",
+    "previous_bikes": "INT",
+}
 
 
 def raise_stockout_alerts(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     """Log ``emptied`` when a station's bikes reach 0, and ``refilled`` when they leave it.
 
-    Every step of a batch gives the same outcome when it is repeated, so the job may be stopped
-    between any two.
+    A batch reads only what earlier batches have written, so it may be stopped and repeated.
     """
 
     def apply(readings: DataFrame, batch_id: int) -> None:
-        levels = (
-            readings.groupBy(*_READING_KEY)
-            .agg(F.max("numbikesavailable").alias("bikes"))
-            .withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": utc_date("timestamp")})
-        )
-        with kept(levels):
-            first_day = levels.agg(F.min("day")).first()[0]
-            history = _store_and_recall(levels, folder, first_day) if first_day else levels
-            log_batch(_alert_changes(history, batch_id), f"{folder}/alerts", batch_id)
-
-    require_own_output(messages.sparkSession, f"{folder}/alerts", CHANGELOG_BATCHES, run)
-    readings = flatten_snapshots(messages, [*_READING_KEY, "numbikesavailable"])
+        levels = readings.groupBy(*_MOMENT).agg(F.max("numbikesavailable").alias("bikes"))
+        with passing_scratch(readings.sparkSession), kept(levels):
+            _apply_batch(levels, folder, batch_id)
+
+    require_own_output(messages.sparkSession, f"{folder}/alerts", TAIL, run)
+    readings = flatten_snapshots(messages, [*_MOMENT, "numbikesavailable"])
     return for_each_batch(readings.where(has_bike_count()), apply, run)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that stand now."""
-    return read_changelog(spark, f"{folder}/alerts", _READING_KEY).where(present("alert"))
-
-
-def _store_and_recall(levels: DataFrame, folder: str, first_day: date) -> DataFrame:
-    """Store a batch's levels. Return those of its stations since its first day, and one before."""
-    spark = levels.sparkSession
-    levels.write.parquet(f"{folder}/levels", mode="append", partitionBy="day")
-    recent = _read_days_since(spark, f"{folder}/levels", levels.schema, first_day)
-    last = ["timestamp", "bikes", "batch_id"]
-    closings = greatest_per_group(recent, ["stationcode", "day"], last)
-    closings.write.option("partitionOverwriteMode", "dynamic").parquet(
-        f"{folder}/closings", mode="overwrite", partitionBy="day"
+    return _changelog(spark, folder, "alerts").read().where(present("alert"))
+
+
+def _apply_batch(fresh: DataFrame, folder: str, batch_id: int) -> None:
+    spark = fresh.sparkSession
+    history = _changelog(spark, folder, "levels")
+    latest = known = inline_table(spark, [], _LEVEL)
+    if batch_id:
+        latest = spark.read.schema(ddl(_LEVEL)).parquet(_latest_slot(folder, batch_id - 1))
+        known = _known_levels(fresh, latest, history, batch_id)
+    changes = materialize(_changes(fresh, known))
+    history.log(changes.select(*_LEVEL), batch_id)
+
+    judged = changes.withColumn("alert", _alert(""))
+    alerts = judged.where(present("alert") | _alert("was.").isNotNull())
+    _changelog(spark, folder, "alerts").log(
+        alerts.select(*_MOMENT, "alert", "bikes", "previous_bikes"), batch_id
     )
-    stored_closings = spark.read.schema(levels.schema).parquet(f"{folder}/closings")
-    earlier = stored_closings.where(F.col("day") < first_day)
-    history = recent.drop("day").unionByName(greatest_per_group(earlier, ["stationcode"], last))
-    return history.join(levels.select("stationcode").distinct(), "stationcode", "left_semi")
-
 
-def _read_days_since(spark: SparkSession, path: str, schema: StructType, first: date) -> DataFrame:
-    """Naming the day folders spares listing the many small files of all earlier days."""
-    names = StoragePath(spark, f"{path}/day=*").matching_names()
-    folders = [f"{path}/{name}" for name in names if name >= f"day={first}"]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-
-def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
-    """The verdicts that a batch can have changed: those of its readings and their successors."""
-    levels = history.groupBy(*_READING_KEY).agg(
-        F.max("bikes").alias("bikes"),
-        (F.max("batch_id") == batch_id).alias("in_batch"),
-        (F.min("batch_id") < batch_id).alias("seen_before"),
+    both = latest.withColumn("is_new", F.lit(False)).union(changes.select(*_LEVEL, F.lit(True)))
+    newest = F.max(F.struct("timestamp", "is_new", "bikes", "previous_bikes")).alias("newest")
+    updated = both.groupBy("stationcode").agg(newest).select("stationcode", "newest.*")
+    updated.select(*_LEVEL).write.parquet(_latest_slot(folder, batch_id), mode="overwrite")
+
+
+def _known_levels(
+    fresh: DataFrame, latest: DataFrame, history: Changelog, batch_id: int
+) -> DataFrame:
+    """Of each station in the batch, the newest stored level and all since its first fresh one."""
+    firsts = fresh.groupBy("stationcode").agg(F.min("timestamp").alias("since"))
+    known = latest.join(firsts, "stationcode")
+    is_affected = F.col("timestamp") >= F.col("since")
+    late_hour = known.where(is_affected).agg(F.min(period_number("since", HOUR))).first()[0]
+    if late_hour is not None:
+        recalled = history.read(late_hour, before_batch=batch_id).join(firsts, "stationcode")
+        known = known.unionByName(recalled.where(is_affected))
+    return known.drop("since")
+
+
+def _changes(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """The levels that are new or differ from the stored ones, which they carry as ``was``."""
+    stored = known.withColumn("was", F.struct("bikes", "previous_bikes")).drop("previous_bikes")
+    both = stored.unionByName(fresh, allowMissingColumns=True)
+    levels = both.groupBy(*_MOMENT).agg(F.max("bikes").alias("bikes"), F.max("was").alias("was"))
+    # One more row stands for all that lies before, with the count that precedes the stored levels.
+    openings = both.groupBy("stationcode").agg(
+        F.timestamp_micros(F.unix_micros(F.min("timestamp")) - 1).alias("timestamp"),
+        F.min_by("was.previous_bikes", F.when(present("was"), F.col("timestamp"))).alias("bikes"),
     )
-    series = Series(["stationcode"], "timestamp", period_number("timestamp", HOUR))
-    alert = F.expr(
-        "CASE WHEN bikes = 0 AND NOT previous.bikes <=> 0 THEN 'emptied'"
-        " WHEN bikes > 0 AND previous.bikes = 0 THEN 'refilled' END"
+    series, rows = sliced_by_rows(
+        levels.unionByName(openings, allowMissingColumns=True), ["stationcode"], "timestamp"
     )
     return (
-        series.with_previous(levels, "bikes", "in_batch")
-        .withColumn("alert", alert)
-        .where("(in_batch OR previous.in_batch) AND (alert IS NOT NULL OR seen_before)")
-        .select(*_READING_KEY, "alert", "bikes", F.col("previous.bikes").alias("previous_bikes"))
+        series.with_previous(rows, "bikes")
+        .where(present("previous"))
+        .select(*_MOMENT, "bikes", F.col("previous.bikes").alias("previous_bikes"), "was")
+        .where(~F.struct("bikes", "previous_bikes").eqNullSafe(F.col("was")))
+    )
+
+
+def _alert(level: str) -> Column:
+    """The alert for the ``bikes`` and ``previous_bikes`` whose names follow this prefix."""
+    bikes, before = F.col(f"{level}bikes"), F.col(f"{level}previous_bikes")
+    return F.when((bikes == 0) & ~before.eqNullSafe(0), "emptied").when(
+        (bikes > 0) & (before == 0), "refilled"
     )
+
+
+def _changelog(spark: SparkSession, folder: str, name: str) -> Changelog:
+    return Changelog(spark, f"{folder}/{name}", ["stationcode"], "timestamp")
+
+
+def _latest_slot(folder: str, batch_id: int) -> str:
+    return f"{folder}/latest/slot-{batch_id % 2}"

@@ -11,7 +11,7 @@ from feedlake.operators.reuse import kept
 from feedlake.operators.snapshots import flatten_snapshots
 from feedlake.streaming.ingest import RECORD_POSITION
 from feedlake.streaming.sinks import (
-    CHANGELOG_BATCHES,
+    BATCH_FOLDERS,
     Run,
     for_each_batch,
     log_batch,
@@ -49,7 +49,7 @@ def compare_with_usual(
             added = ["usual_bikes", "numbikesavailable - usual_bikes AS difference"]
             log_batch(compared.selectExpr(*readings.columns, *added), folder, batch_id)
 
-    require_own_output(messages.sparkSession, folder, CHANGELOG_BATCHES, run)
+    require_own_output(messages.sparkSession, folder, BATCH_FOLDERS, run)
     columns = [*RECORD_POSITION, "stationcode", "timestamp", "numbikesavailable"]
     counted = flatten_snapshots(messages, columns).where(has_bike_count())
     return for_each_batch(counted, compare, run)

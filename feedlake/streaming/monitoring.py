@@ -11,7 +11,7 @@ from feedlake.operators.snapshots import flatten_snapshots, parse_snapshot
 from feedlake.schemas import MESSAGE, ddl
 from feedlake.streaming.sinks import Run, for_each_batch, to_live_table, to_parquet
 
-_MAX_PRINTED_ROWS = 1000
+_ALL_ROWS = 2**31 - 1
 _VERDICT = {**MESSAGE, "records": "INT", "status": "STRING", "outcome": "STRING"}
 
 
@@ -31,9 +31,9 @@ def track_progress(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
 
 
 def print_batch(rows: DataFrame, batch_id: int) -> None:
-    """Print the few rows of a preview."""
+    """Print all rows of a preview."""
     print(f"Batch {batch_id}")
-    rows.show(_MAX_PRINTED_ROWS, truncate=False)
+    rows.show(_ALL_ROWS, truncate=False)
 
 
 def preview_readings(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.functions.missing import present
 from feedlake.functions.readings import REPORT
 from feedlake.operators.snapshots import flatten_snapshots
-from feedlake.streaming.sinks import Run, to_changelog
+from feedlake.streaming.sinks import Run, to_batch_folders
 
 
 def append_new_reports(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
@@ -24,7 +24,7 @@ def append_new_reports(messages: DataFrame, folder: str, run: Run) -> StreamingQ
         .groupBy(*REPORT)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return to_changelog(sightings.where("is_new").select(*REPORT), folder, run)
+    return to_batch_folders(sightings.where("is_new").select(*REPORT), folder, run)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

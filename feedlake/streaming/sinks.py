@@ -4,18 +4,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake.sources.catalog import table_folder
+from feedlake.sources.changelog import TAIL, Changelog
 from feedlake.sources.csv_files import EXPORT_OPTIONS
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.storage import StoragePath, literal_path
 
 EVERY_MINUTE = "1 minute"
 
-# Where the two kinds of output show which batches they hold.
-CHANGELOG_BATCHES = "batch_id=*"
+# Where outputs show which batches they hold.
+BATCH_FOLDERS = "batch_id=*"
 _FILE_SINK_BATCHES = "_spark_metadata/[0-9]*"
 
 
@@ -73,31 +73,29 @@ def for_each_batch(
     return _writer(stream, run).foreachBatch(action).start(outputMode=mode)
 
 
-def to_changelog(aggregates: DataFrame, folder: str, run: Run) -> StreamingQuery:
+def to_changelog(aggregates: DataFrame, changelog: Changelog, run: Run) -> StreamingQuery:
     """Log the rows of a streaming aggregate that each batch changes.
 
     A file sink would hold a window back until a watermark closes it, and then drop late rows. The
     log shows open windows at once, and takes a late row as one more update.
     """
-    require_own_output(aggregates.sparkSession, folder, CHANGELOG_BATCHES, run)
+    require_own_output(aggregates.sparkSession, changelog.folder, TAIL, run)
+    return for_each_batch(aggregates, changelog.log, run, mode="update")
+
+
+def to_batch_folders(aggregates: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Append the rows that a streaming aggregate emits, as one subfolder per batch."""
+    require_own_output(aggregates.sparkSession, folder, BATCH_FOLDERS, run)
     return for_each_batch(
         aggregates, lambda rows, batch_id: log_batch(rows, folder, batch_id), run, mode="update"
     )
 
 
 def log_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch of a changelog. A replayed batch replaces its own earlier attempt."""
+    """Write a batch's subfolder. A replayed batch replaces its own earlier attempt."""
     rows.write.parquet(f"{folder}/batch_id={batch_id}", mode="overwrite")
 
 
-def read_changelog(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """The last logged row of each key."""
-    log = spark.read.parquet(folder)
-    columns = [name for name in log.columns if name != "batch_id"]
-    latest = [F.max_by(name, "batch_id").alias(name) for name in columns if name not in keys]
-    return log.groupBy(*keys).agg(*latest).select(*columns)
-
-
 def require_own_output(spark: SparkSession, folder: str, batches: str, run: Run) -> None:
     """Refuse to start a new checkpoint on an output that holds batches already.
 

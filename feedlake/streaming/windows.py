@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.functions.readings import has_bike_count
 from feedlake.functions.times import MINUTE, seconds_between
 from feedlake.operators.snapshots import flatten_snapshots
-from feedlake.streaming.sinks import Run, read_changelog, to_changelog
+from feedlake.sources.changelog import Changelog
+from feedlake.streaming.sinks import Run, to_changelog
 
 _BOUNDS = ["window.start AS window_start", "window.end AS window_end"]
 
@@ -32,12 +33,12 @@ def count_station_windows(
         .count()
         .selectExpr("stationcode", *_BOUNDS, "count AS readings")
     )
-    return to_changelog(windows, folder, run)
+    return to_changelog(windows, _log(windows.sparkSession, folder, "stationcode"), run)
 
 
 def read_station_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The current result of ``count_station_windows``."""
-    return read_changelog(spark, folder, ["stationcode", "window_start"])
+    return _log(spark, folder, "stationcode").read()
 
 
 def track_commune_availability(
@@ -61,12 +62,12 @@ def track_commune_availability(
         )
         .selectExpr("code_insee_commune", *_BOUNDS, "readings", "mean_bikes", "empty_share")
     )
-    return to_changelog(windows, folder, run)
+    return to_changelog(windows, _log(windows.sparkSession, folder, "code_insee_commune"), run)
 
 
 def read_commune_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The current result of ``track_commune_availability``."""
-    return read_changelog(spark, folder, ["code_insee_commune", "window_start"])
+    return _log(spark, folder, "code_insee_commune").read()
 
 
 def track_coverage(
@@ -93,7 +94,7 @@ def track_coverage(
         )
         .selectExpr("stationcode", *_BOUNDS, "first_seen", "last_seen", "readings")
     )
-    return to_changelog(windows, folder, run)
+    return to_changelog(windows, _log(windows.sparkSession, folder, "stationcode"), run)
 
 
 def read_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,8 @@ def read_coverage(spark: SparkSession, folder: str) -> DataFrame:
     in_order = Window.partitionBy("stationcode").orderBy("window_start")
     silence = seconds_between(F.lag("last_seen").over(in_order), "first_seen")
     return (
-        read_changelog(spark, folder, ["stationcode", "window_start"])
+        _log(spark, folder, "stationcode")
+        .read()
         .withColumn("breaks", silence > seconds_between("window_start", "window_end"))
         .withColumn("stretch", F.count_if("breaks").over(in_order))
         .groupBy("stationcode", "stretch")
@@ -114,6 +116,10 @@ def read_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _log(spark: SparkSession, folder: str, key: str) -> Changelog:
+    return Changelog(spark, folder, [key], "window_start")
+
+
 def _readings(messages: DataFrame, columns: list[str], max_lateness: str | None) -> DataFrame:
     readings = flatten_snapshots(messages, [*columns, "timestamp"])
     return readings.withWatermark("timestamp", max_lateness) if max_lateness else readings

@@ -80,6 +80,8 @@ STATEMENTS = {
     warehouse.feed_to_mart: warehouse_sql.FEED_STATION_STATS_SQL,
     warehouse.notification_manifest: warehouse_sql.NOTIFICATION_MANIFEST_SQL,
     warehouse.warehouse_table_expiry: warehouse_sql.EXPIRY_STATES_SQL,
+    warehouse.warehouse_catalog_restore: warehouse_sql.RESTORED_OBJECTS_SQL,
+    warehouse.warehouse_load_audit: warehouse_sql.LOAD_AUDIT_SQL,
     warehouse.id_range_reuse: warehouse_sql.ID_RANGE_PASSES_SQL,
     warehouse.lake_polling_gaps: warehouse_sql.POLLING_GAPS_SQL,
     warehouse.load_reconciliation: warehouse_sql.LOAD_RECONCILIATION_SQL,

@@ -1,7 +1,7 @@
 import pytest
 
 from feedlake.cli import main
-from feedlake.sources.catalog import read_table
+from feedlake.sources.catalog import read_table, schema_folder
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.alerts import read_alerts
 from tests.builders import START, chart_line, notification, notifications, record, rows_of, snapshot
@@ -44,11 +44,17 @@ def test_loading_and_upkeep(spark, feedlake, tmp_path, schema):
     feedlake("load", tmp_path / "notified", lake, table, tmp_path / "loaded", alias, "--every=once")
     assert rows_of(read_table(spark, table), "source_file") == [(f"gs://lake/{first_file}",)]
     assert "Loaded 1 " in feedlake("backfill", lake, table, alias, "--ingest-date", "2024-06-01")
+    assert "gs://" not in feedlake("refusals", table) + feedlake("audit", lake, table, alias)
+    read_table(spark, table).limit(1).write.insertInto(table)
+    assert "surplus|" in feedlake("audit", lake, table, alias)
+    assert "Reloaded 1 " in feedlake("repair", lake, table, alias)
     feedlake("compact", lake, tmp_path / "compact")
     assert spark.read.parquet(f"{tmp_path}/compact").count() == 1
     feedlake("set-expiry", table, "2025-01-01T00:00:00")
-    assert feedlake("drop-expired", schema, "--as-of", "2025-01-01T00:59:59+01:00") == ""
-    assert feedlake("drop-expired", schema) == f"Dropped {table}\n"
+    later = f"{schema}_later"
+    assert "loaded" in feedlake("restore", schema_folder(spark, schema), "--schema", later)
+    assert feedlake("drop-expired", later, "--as-of", "2025-01-01T00:59:59+01:00") == ""
+    assert feedlake("drop-expired", later) == f"Dropped {later}.loaded\n"
 
 
 def test_other_streams(spark, feedlake, feed, tmp_path, schema):

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from feedlake.operators.snapshots import flatten_snapshots
 from feedlake.plans.feed import audits, publishing, queries
 from feedlake.schemas import API_RESPONSE, MESSAGE, READING
+from feedlake.sources import lake
 from feedlake.sources.datasets import inline_table, read_dataset
 from feedlake.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from feedlake.streaming.queries import feed_shallow_to_lake
+from feedlake.streaming.sinks import for_each_batch
 from tests.builders import START, assert_rows, at, messages, record, rows_of, snapshot
 
 
@@ -26,7 +28,7 @@ def parsed_or_none(text):
 def test_empty_answers_are_skipped_and_broken_ones_set_aside(spark, tmp_path):
     empty = ["{}", " {\n} ", "[]", "[ ]", "null", '""', "false", "0", "-0.00e5", " 0.0\n"]
     # Deliberately corrupted bodies, made up for the test.
-    broken = ["", "<html>", '{"results": [', "{} {}", "00"]
+    broken = ["", "<html>", '{"results": [', "{} {}", "00", '1,"end of text"] <html>']
     topic = FolderTopic(str(tmp_path / "topic"))
     publishing.publish_responses(responses(spark, *empty, *broken), topic, f"{tmp_path}/rejects")
     assert topic.read(spark).isEmpty()
@@ -72,9 +74,9 @@ def test_top_level_of_sample_messages_is_what_python_parses(spark, data_root):
 
 def test_replayed_sample_lake_flattens_to_itself(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    lake = read_dataset(spark, data_dir, "station_readings")
+    held = read_dataset(spark, data_dir, "station_readings")
     replayed = flatten_snapshots(queries.readings_to_messages(spark, data_dir))
-    assert_rows(replayed, rows_of(lake, *READING))
+    assert_rows(replayed, rows_of(held, *READING))
 
 
 def test_a_folder_topic_numbers_successive_publications_apart(spark, output):
@@ -169,3 +171,29 @@ def test_schema_drift_tells_json_types_as_written(spark):
             ("Name", "string", False, 1),
         ],
     )
+
+
+def test_schema_drift_takes_repeated_keys_and_numbers_of_any_size(spark):
+    records = [
+        '{"a": 1, "a": 2, "a": "x"}',
+        f'{{"a": -{"9" * 40}}}',
+        '{"a": 1000000000000000000.0}',
+        '{"a": 1E+400}',
+        json.dumps('{"in a string": 1}'),
+    ]
+    feed = messages(spark, f'{{"results": [{",".join(records)}]}}'.encode())
+    assert_rows(
+        audits.schema_drift(feed).select("field", "json_type", "records"),
+        [("a", "integer", 2), ("a", "decimal", 2), ("a", "string", 1)],
+    )
+
+
+def test_a_backlog_is_taken_in_bounded_batches(feed, run, monkeypatch):
+    assert "maxOffsetsPerTrigger" in KafkaTopic("broker.example:9092", "t").stream_options()
+    monkeypatch.setattr(lake, "BYTES_PER_BATCH", 1)
+    for _ in range(3):
+        feed.send((START, None))
+    sizes = []
+    job = for_each_batch(feed.stream(), lambda rows, _: sizes.append(rows.count()), run)
+    job.awaitTermination()
+    assert sizes == [1, 1, 1]

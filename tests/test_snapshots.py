@@ -32,6 +32,9 @@ UNUSABLE = [
     (GOOD + GOOD, "malformed"),
     (GOOD + b"," + GOOD, "malformed"),
     (GOOD + b"]}", "malformed"),
+    (GOOD + b'],"closed":true} junk', "malformed"),
+    (GOOD + b'],"more":[1', "malformed"),
+    (b'1,"end of text"] <html>', "malformed"),
     (GOOD.replace(b'"', b"'"), "malformed"),
     (GOOD.replace(b"5", b"05"), "malformed"),
     (GOOD.replace(b"5", b"NaN"), "malformed"),
@@ -94,6 +97,26 @@ def test_elements_that_are_no_records_keep_their_positions(spark):
     assert rows_of(validate_messages(feed), "status", "records") == [("ok", 6)]
 
 
+def test_a_string_that_holds_a_record_is_no_record(spark):
+    feed = messages(spark, snapshot(json.dumps(record("X")), record('A": "\\')))
+    assert rows_of(flatten_snapshots(feed, ["stationcode"])) == [(None,), ('A": "\\',)]
+
+
+def test_numbers_that_are_read_as_text_stay_as_written(spark):
+    numbers = ["12.50", "1e3", "-0", "1E400", "0.12345678901234567890123", "9" * 40]
+    listed = ",".join(f'{{"name":{n},"capacity":{n},"x":"\\": 1.0,"}}' for n in numbers)
+    # The second payload takes the path for odd elements, and the third is deliberately corrupted.
+    arrays = (listed, f"{listed},7.0", "01.5")
+    texts = [f'{{"total_count":1.50,"results":[{items}]}}' for items in arrays]
+    feed = messages(spark, *(text.replace('"name":', '"name" :\n ').encode() for text in texts))
+    assert rows_of(flatten_snapshots(feed, ["name"])) == list(zip([*numbers, *numbers, None]))
+    assert rows_of(parse_top_level(feed), "total_count", "bikes") == [
+        ("1.50", listed),
+        ("1.50", f"{listed},7.0"),
+        (None, None),
+    ]
+
+
 def test_coordinates_may_be_partly_missing(spark):
     places = [{"lon": 1.5}, {"lon": "east", "lat": 2.5}, None, "here", [1, 2]]
     feed = messages(spark, snapshot(*(record(coordonnees_geo=place) for place in places)))
@@ -157,7 +180,7 @@ def test_flattening_parses_only_the_needed_fields_and_does_not_shuffle(spark, da
     plan = physical_plan(flat)
     assert "Exchange" not in plan and "Python" not in plan
     assert "capacity" not in plan
-    assert plan.count('{"items":[') == 1
+    assert plan.count('{"items_') == 1
 
 
 def test_top_level_parse_keeps_results_as_json_text(spark):
@@ -191,11 +214,17 @@ def test_encoding_is_undone_by_flattening(spark):
     assert_rows(flatten_snapshots(encoded), rows_of(lake, *READING))
 
 
-def test_an_oversized_snapshot_is_split_without_losing_a_record(spark):
+def test_a_snapshot_is_one_message_from_one_scan_and_one_shuffle(spark, data_root):
+    lake = read_dataset(spark, f"{data_root}/sf0.001", "station_readings")
+    plan = physical_plan(encode_snapshots(lake, ["source_file", "timestamp"]))
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
+
+
+def test_on_request_a_snapshot_is_split_without_losing_a_record(spark):
     crowd = [reading(total_count=None)] * 1000
     lake = readings(spark, *crowd, *[reading()] * 100).coalesce(1)
     encoded = encode_snapshots(lake, ["timestamp"], max_records=100)
-    assert rows_of(encoded, "records") == [(100,)] * 11
+    assert_rows(encoded.select("page", "records"), [(page, 100) for page in [1, *range(1, 11)]])
     assert_rows(flatten_snapshots(encoded), rows_of(lake, *READING))
 
 

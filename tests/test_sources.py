@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedlake.sources import scratch
-from feedlake.sources.storage import bulk_listing, spread_for_parsing
+from feedlake.sources.storage import StoragePath, bulk_listing
 from feedlake.sources.versioned import VersionedTable
-from tests.builders import assert_rows, physical_plan
+from tests.builders import assert_rows
 
 
 def session_like(master, settings):
@@ -32,6 +32,14 @@ def test_materialized_rows_are_read_from_files(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_passing_scratch_takes_only_its_own_folders_with_it(spark):
+    lasting = scratch.scratch_folder(spark, "lasting")
+    with scratch.passing_scratch(spark):
+        passing = scratch.scratch_folder(spark, "passing")
+        assert StoragePath(spark, passing).exists()
+    assert StoragePath(spark, lasting).exists() and not StoragePath(spark, passing).exists()
+
+
 def test_bulk_listing_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     with bulk_listing(spark):
@@ -39,12 +47,6 @@ def test_bulk_listing_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
-def test_only_a_single_small_file_is_spread(spark, data_root):
-    for path, shuffled in ((f"{data_root}/sf0.1/feed_messages.parquet", True), (data_root, False)):
-        plan = physical_plan(spread_for_parsing(spark.range(9), path))
-        assert ("Exchange" in plan) == (shuffled and spark.sparkContext.defaultParallelism > 2)
-
-
 def test_a_versioned_table_is_rewritten_from_itself_in_bounded_space(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -6,7 +6,9 @@ from itertools import batched
 
 import pytest
 
+from feedlake.sources import changelog
 from feedlake.sources.catalog import read_table
+from feedlake.sources.datasets import inline_table
 from feedlake.sources.lake import read_lake, watch_responses
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming import alerts, baseline, ingest, monitoring, reports, status, windows
@@ -19,6 +21,7 @@ from tests.builders import (
     reading,
     readings,
     record,
+    rows_of,
     snapshot,
 )
 
@@ -55,6 +58,15 @@ def test_a_new_checkpoint_may_not_take_over_an_output(feed, run, output, job):
         job(feed.stream(), output, Run(f"{run.checkpoint}-new", every=None))
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_readings, ingest.ingest_top_level])
+def test_the_ingest_declares_a_watermark_a_minute_behind(feed, run, output, job):
+    for minute in (30, 0):
+        feed.send(seen(minute, record()))
+        query = job(feed.stream(), output, run)
+        query.awaitTermination()
+    assert query.lastProgress["eventTime"]["watermark"] == "2024-05-08T00:29:00.000Z"
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, feed, tmp_path, output):
     assert Run("anywhere").every == "1 minute"
     query = ingest.ingest_top_level(feed.stream(), output, Run(f"{tmp_path}/c", "100 milliseconds"))
@@ -127,6 +139,12 @@ def test_the_preview_prints_the_newest_readings(feed, run, capsys):
     assert "oldest" not in printed
 
 
+def test_the_preview_prints_as_many_rows_as_asked_for(feed, run, capsys):
+    feed.send(seen(0, *[record("shown")] * 1200))
+    monitoring.preview_readings(feed.stream(), run, rows=1100).awaitTermination()
+    assert capsys.readouterr().out.count("shown") == 1100
+
+
 def test_quarantine_keeps_the_raw_bytes_once(spark, feed, run, output):
     # The cut payload is made up for the test.
     deliver(
@@ -162,6 +180,24 @@ def test_a_late_message_updates_its_window(spark, feed, run, output):
     )
 
 
+def test_a_changelog_keeps_a_short_tail_and_survives_replayed_folds(spark, output, monkeypatch):
+    monkeypatch.setattr(changelog, "TAIL_BATCHES", 5)
+    log, draw = changelog.Changelog(spark, output, ["key"], "time"), random.Random(1)
+    columns, expected, recent_files = {"key": "INT", "time": "TIMESTAMP", "value": "INT"}, {}, {}
+    for batch_id in range(50):
+        late = at(minutes=12 * draw.randint(0, batch_id))
+        changes = {(1, at(minutes=12 * batch_id)): batch_id, (1, late): batch_id}
+        rows = inline_table(spark, [(*key, value) for key, value in changes.items()], columns)
+        for _ in range(2 if batch_id in (10, 11) else 1):
+            log.log(rows.coalesce(1), batch_id)
+        expected |= changes
+        if batch_id in (4, 49):
+            this_hour = int(at(minutes=12 * batch_id).timestamp()) // 3600
+            recent_files[batch_id] = len(log.read(since_hour=this_hour).inputFiles())
+    assert_rows(log.read(), [(*key, value) for key, value in expected.items()])
+    assert recent_files[49] == recent_files[4] and len(log.read().inputFiles()) <= 5 + 10
+
+
 def test_a_lateness_limit_empties_the_state(spark, feed, run, output):
     for minute in (0, 600, 0):
         feed.send(seen(minute, record()))
@@ -250,7 +286,18 @@ def test_a_late_message_withdraws_an_alert_days_later(spark, feed, run, output):
     assert_rows(alerts.read_alerts(spark, output), [("A", at(minutes=4000), "emptied", 0, 2)])
 
 
-def test_alerts_do_not_depend_on_the_order_of_arrival(spark, feed, run, output):
+def test_readings_that_come_in_order_need_no_history(spark, feed, run, output, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(changelog.Changelog, "read")
+        for minute, bikes in enumerate([0, 0, 3]):
+            feed.send(seen(minute, record("A", bikes)))
+            alerts.raise_stockout_alerts(feed.stream(), output, run).awaitTermination()
+    standing = sorted(rows_of(alerts.read_alerts(spark, output), "timestamp", "alert"))
+    assert standing == [(START, "emptied"), (at(minutes=2), "refilled")]
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, feed, run, output, monkeypatch):
+    monkeypatch.setattr(changelog, "TAIL_BATCHES", 2)
     draw = random.Random(1)
     sightings = [
         (draw.choice("ABC"), 200 * draw.randrange(30), draw.choice([0, 0, 0, 1, 4]))

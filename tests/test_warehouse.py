@@ -4,14 +4,34 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedlake.plans.warehouse import flow, lake_upkeep, loading, models, quality, row_ids, tables
+from feedlake.operators.reuse import STORAGE_LEVELS
+from feedlake.plans.warehouse import (
+    flow,
+    lake_upkeep,
+    load_log,
+    loading,
+    models,
+    quality,
+    repair,
+    row_ids,
+    tables,
+)
 from feedlake.plans.warehouse.notifications import manifest, notification_delays, reconcile
 from feedlake.schemas import NOTIFICATION, READING
-from feedlake.sources.catalog import create_schema, read_table, replace_table, table_folder
-from feedlake.sources.lake import list_lake_files, watch_parquet
+from feedlake.sources import storage
+from feedlake.sources.catalog import (
+    create_schema,
+    read_table,
+    replace_table,
+    restore_schema,
+    table_folder,
+)
+from feedlake.sources.lake import watch_parquet
+from feedlake.sources.lake_files import LakeFiles
 from feedlake.sources.scratch import unique_name
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.ingest import ingest_readings
@@ -39,12 +59,13 @@ class Lake:
         folder.mkdir()
         self.spark, self.folder = spark, folder
 
-    def add(self, name, *rows):
+    def add(self, name, *rows, columns=READING):
         (self.folder / name).parent.mkdir(exist_ok=True)
-        pq.write_table(readings(self.spark, *rows).select(*READING).toArrow(), self.folder / name)
+        content = readings(self.spark, *rows).selectExpr(*columns).toArrow()
+        pq.write_table(content, self.folder / name)
 
     def files(self):
-        return list_lake_files(self.spark, str(self.folder), published_as="gs://lake")
+        return LakeFiles(self.spark, str(self.folder), published_as="gs://lake")
 
 
 @pytest.fixture
@@ -130,6 +151,7 @@ def test_each_announced_file_is_loaded_once_and_no_other_is_opened(spark, lake,
         notification(3, awkward, at(days=1)),
         notification(4, "unknown.parquet"),
         notification(5, "c.parquet", bucket="other"),
+        notification(8, "../lake/c.parquet"),
     ]
     later = [notification(6, "a.parquet", at(days=3)), notification(7, "c.parquet", at(days=3))]
     for delivered, new_files in ((first, 2), (first + later, 1), (first + later, 0)):
@@ -145,24 +167,116 @@ def test_each_announced_file_is_loaded_once_and_no_other_is_opened(spark, lake,
     )
 
 
-def test_a_notification_that_comes_before_its_file_is_tried_again(
-    spark, lake, table, run, tmp_path
+def test_a_file_is_loaded_once_however_long_after_its_notification_it_comes(
+    spark, lake, table, run, tmp_path, monkeypatch
 ):
     def notify(*rows):
-        notifications(spark, *rows).write.parquet(f"{tmp_path}/notified", mode="append")
+        if rows:
+            notifications(spark, *rows).write.parquet(f"{tmp_path}/notified", mode="append")
         stream = watch_parquet(spark, f"{tmp_path}/notified", NOTIFICATION)
-        job = loading.follow_notifications(stream, str(lake.folder), table, run, "gs://lake")
-        job.awaitTermination()
-        return sorted(code for (code,) in rows_of(read_table(spark, table), "stationcode"))
+        loading.follow_notifications(stream, lake.files(), table, run).awaitTermination()
+        loaded = read_table(spark, table).selectExpr("stationcode", "day(ingest_date)")
+        return sorted(rows_of(loaded))
 
+    monkeypatch.delattr(LakeFiles, "listing")
+    monkeypatch.setattr(load_log, "MAX_TAIL_FILES", 2)
     lake.add("a.parquet", reading("A"))
-    early = [notification(2, "b.parquet"), notification(3, "given-up.parquet", at(days=-2))]
-    assert notify(notification(1, "a.parquet"), *early) == ["A"]
+    lake.add("foreign.parquet", reading("F"), columns=["stationcode", "1 AS price"])
+    early = [notification(2, "b.parquet"), notification(3, "late.parquet", at(days=-2))]
+    first = [notification(1, "a.parquet"), notification(4, "foreign.parquet")]
+    assert notify(*first, *early) == [("A", 8)]
     lake.add("b.parquet", reading("B"))
-    lake.add("given-up.parquet", reading("C"))
-    assert notify(notification(4, "_spark_metadata/1")) == ["A", "B"]
+    assert notify(*first, notification(5, "late.parquet", at(days=9))) == [("A", 8), ("B", 8)]
     forget_last_commit(run.checkpoint)
-    assert notify(notification(1, "a.parquet")) == ["A", "B"]
+    lake.add("late.parquet", reading("C"))
+    assert notify() == [("A", 8), ("B", 8), ("C", 6)]
+    assert VersionedTable(spark, f"{run.checkpoint}/waiting").read().isEmpty()
+    assert len(load_log.LoadLog(spark, table).states().inputFiles()) <= 3
+
+
+def test_each_file_is_judged_by_its_own_schema(spark, lake, table):
+    others = [name for name in READING if name not in ("ebike", "name")]
+    variants = {
+        "reversed": list(READING)[::-1],
+        "wide": [*others, "bigint(ebike) AS ebike", "name"],
+        "short": others,
+        "renamed": [*others, "ebike", "name AS Name"],
+        "mistyped": [*others, "string(ebike) AS ebike", "array(name) AS name"],
+    }
+    for name, columns in variants.items():
+        lake.add(name, *[reading(ebike=2)] * 2, columns=columns)
+    # Deliberately not Parquet, made up for the test.
+    (lake.folder / "broken").write_text("broken")
+    assert loading.backfill(lake.files(), table, date(2024, 6, 1)) == 3
+    assert_rows(
+        loading.load_report(spark, table).drop("ingest_date"),
+        [
+            ("gs://lake/reversed", "loaded", None, None, None, None, 2, 4),
+            ("gs://lake/wide", "loaded", None, None, None, None, 2, 4),
+            ("gs://lake/short", "loaded", None, None, None, "ebike,name", 2, None),
+            ("gs://lake/renamed", "refused", "foreign_schema", "Name", None, "name", 0, None),
+            ("gs://lake/mistyped", "refused", "foreign_schema", None, "ebike,name", None, 0, None),
+            ("gs://lake/broken", "refused", "not_parquet", None, None, None, 0, None),
+        ],
+    )
+    lake.add("broken", reading())
+    assert loading.backfill(lake.files(), table, date(2024, 6, 2)) == 1
+
+
+@pytest.fixture
+def faulty_table(spark, table):
+    """A table with every kind of faulty load, the files named after it. Returns the lake's rows."""
+    first, nan = {"name": None, "duedate": "x"}, {"latitude": float("nan"), "longitude": 0.0}
+    moved, signed = {"name": "x", "duedate": None}, {**nan, "longitude": -0.0}
+    loads = {
+        "whole": [(1, signed), (2, first), (2, first)],
+        "partial": [(2, first), (2, nan)],
+        "surplus": [(2, first), (2, first), (2, nan), (3, nan)],
+        "altered": [(2, first), (2, moved), (2, nan)],
+        "orphan": [(2, first)],
+    }
+    tables.create_readings_table(spark, table, with_source_file=True)
+    held = [reading(source_file=n, ebike=day, **row) for n in loads for day, row in loads[n]]
+    dated = readings(spark, *held).withColumns({"day": F.col("ebike"), "ebike": F.lit(None)})
+    tables.warehouse_rows(dated, table, F.expr("make_date(2024, 6, day)")).write.insertInto(table)
+    names = loads.keys() ^ {"orphan", "not_loaded"}
+    originals = [reading(source_file=n, **row) for n in names for row in (first, first, nan)]
+    return readings(spark, *originals)
+
+
+def test_the_audit_compares_rows_as_multisets(spark, table, faulty_table):
+    counts = {
+        "whole": (3, 3, 0, 0),
+        "partial": (3, 2, 1, 0),
+        "surplus": (3, 4, 0, 1),
+        "altered": (3, 3, 1, 1),
+        "orphan": (0, 1, 0, 1),
+        "not_loaded": (3, 0, 3, 0),
+    }
+    audit = repair.audit_loads(spark.table(table), faulty_table)
+    assert_rows(audit, [(status, *figures, status) for status, figures in counts.items()])
+
+
+def test_a_repair_that_is_stopped_is_finished_by_the_next(spark, table, faulty_table, monkeypatch):
+    untouched = [path for path in spark.table(table).inputFiles() if "2024-06-01" in path]
+    write_parquet = DataFrameWriter.parquet
+
+    def lose_rows_and_crash(writer, path, **options):
+        if "partitionBy" not in options:
+            return write_parquet(writer, path, **options)
+        one_row = writer._df.where("ingest_date = '2024-06-02'").limit(1)
+        write_parquet(one_row.write.option("partitionOverwriteMode", "dynamic"), path, **options)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "parquet", lose_rows_and_crash)
+        repair.repair_table(faulty_table, table, date(2024, 6, 9))
+    assert repair.repair_table(faulty_table, table, date(2024, 6, 10)) == 0
+    assert_rows(
+        read_table(spark, table).groupBy("source_file", F.day("ingest_date")).count(),
+        [("whole", 1, 1), ("whole", 2, 2), ("orphan", 2, 1), *((n, 9, 3) for n in repair.DAMAGED)],
+    )
+    assert untouched and set(untouched) <= set(spark.table(table).inputFiles())
 
 
 def test_a_load_that_was_cut_short_is_completed(spark, lake, table, monkeypatch):
@@ -208,6 +322,7 @@ def test_the_table_is_described_widened_and_pruned_by_load_date(spark, lake, tab
     lake.add("a.parquet", reading())
     loading.backfill(lake.files(), table, date(2024, 6, 1))
     columns = spark.catalog.listColumns(table)
+    assert spark.catalog.getDatabase(table.partition(".")[0]).description
     assert spark.catalog.getTable(table).description
     assert all(column.description for column in columns)
     assert [column.name for column in columns if column.isPartition] == ["ingest_date"]
@@ -237,6 +352,8 @@ def test_files_that_a_stream_never_committed_are_not_loaded(spark, feed, run, la
     feed.send((START, snapshot(record("committed"))))
     ingest_readings(feed.stream(), str(lake.folder), run).awaitTermination()
     lake.add("left-by-a-lost-task.parquet", reading("uncommitted"))
+    announced = notifications(spark, notification(1, "left-by-a-lost-task.parquet"))
+    assert loading.load_announced(announced, lake.files(), table) == 0
     loading.backfill(lake.files(), table, date(2024, 6, 1))
     assert rows_of(spark.table(table), "stationcode") == [("committed",)]
 
@@ -263,6 +380,13 @@ def test_the_mart_counts_readings_and_comes_sorted(spark, schema, table):
         ]
 
 
+def test_a_rebuild_that_fails_leaves_the_old_table(spark, table):
+    replace_table(spark.range(2), table, "Numbers")
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(9).where("assert_true(id < 8) IS NULL"), table, "Numbers")
+    assert_rows(read_table(spark, table), [(0,), (1,)])
+
+
 def test_the_staging_view_follows_its_source_and_prunes_columns(spark, schema, table):
     replace_table(readings(spark, reading()), table, "Readings")
     staged = models.create_staging_view(spark, table, schema)
@@ -293,6 +417,7 @@ def test_messages_are_merged_into_the_mart_once_in_any_order(spark, output):
     for delivery in (feed.where("msg_offset = 1"), feed, feed):
         models.merge_into_mart(delivery, mart)
     assert mart.version() == 3
+    assert rows_of(spark.read.parquet(mart.beside(3, "offsets")), "first", "last") == [(0, 1)]
     assert_rows(
         mart.read(),
         [
@@ -313,7 +438,46 @@ def test_only_a_table_whose_expiry_has_come_is_dropped_with_its_data(spark, tmp_
     assert tables.drop_expired_tables(spark, schema, at(seconds=-1)) == []
     assert tables.drop_expired_tables(spark, schema, START) == [f"{schema}.expiring"]
     assert tables.drop_expired_tables(spark, schema, at(days=9999)) == []
-    assert [path.name for path in tmp_path.iterdir()] == ["lasting"]
+    assert {path.name for path in tmp_path.iterdir()} == {"_catalog", "lasting"}
+
+
+@pytest.mark.parametrize("same_application", [True, False])
+def test_a_restored_warehouse_is_as_it_was_and_expires(
+    spark, tmp_path, monkeypatch, same_application
+):
+    def describe(schema):
+        return {
+            listed.name: (
+                listed.description,
+                spark.catalog.listColumns(f"{schema}.{listed.name}"),
+                tables.describe_object(spark, f"{schema}.{listed.name}"),
+            )
+            for listed in spark.catalog.listTables(schema)
+            if not listed.isTemporary
+        }
+
+    folder = tmp_path / f"{unique_name('restored')}.db"
+    built = schema_at(spark, folder)
+    tables.create_readings_table(spark, table := f"{built}.readings")
+    rows = tables.warehouse_rows(readings(spark, reading()), table, F.current_date())
+    rows.write.insertInto(table)
+    tables.set_expiry(spark, table, START)
+    models.build_models(spark, table, built)
+    if not same_application:
+        monkeypatch.setattr(storage, "_OWN_FOLDERS", set())
+
+    for _ in range(2):
+        schema = restore_schema(spark, str(folder))
+    assert schema != built and spark.catalog.getDatabase(schema).description == "It's a test"
+    assert len(restored := describe(schema)) == 3 and restored == describe(built)
+    assert restored["readings"][2] == ("table", "ingest_date", START, 1)
+    assert tables.drop_expired_tables(spark, schema, START) == [f"{schema}.readings"]
+    assert (folder / "readings").exists() != same_application
+    again = restore_schema(spark, str(folder), unique_name("again"))
+    assert list(describe(again)) == ["station_stats"]
+    if not same_application:
+        with pytest.raises(FileExistsError, match="was dropped"):
+            tables.create_readings_table(spark, f"{schema}.readings")
 
 
 def test_compaction_leaves_one_file_per_quiet_day(spark, lake, output):
@@ -385,3 +549,23 @@ def test_kept_id_ranges_are_released(spark, size, seen):
         [(level, number, *seen) for level in ("default", "disk_only") for number in (1, 2)],
     )
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held_before
+
+
+def test_the_second_pass_is_served_from_the_copy_at_its_level(spark, monkeypatch):
+    made, levels, plain_range = spark.sparkContext.accumulator(0), [], spark.range
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def note_level(ids):
+        levels.append(ids.storageLevel)
+        return unpersist(ids)
+
+    unpersist = type(plain_range(0)).unpersist
+    monkeypatch.setattr(type(plain_range(0)), "unpersist", note_level)
+    monkeypatch.setattr(spark, "range", lambda n: plain_range(n).mapInArrow(counted, "id LONG"))
+    row_ids.reread_id_range(spark, 100, passes=3)
+    assert made.value == 100 * len(STORAGE_LEVELS)
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(True, True), (False, True)]
