@@ -5,6 +5,8 @@ learn from that folder's labelled documents, and judge whatever ``docs`` they ar
 but the last return rows of ``docs`` unchanged. A null text counts as empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from feedlake.llm import queries
 from feedlake.llm.exact_dedup import drop_exact_duplicates
 from feedlake.llm.jaccard_join import drop_near_duplicates
 from feedlake.llm.tables import read_table
-from feedlake.sources.scratch import materialize
+from feedlake.session import build_session
+from feedlake.sources.scratch import passing_scratch, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +60,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with passing_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
