@@ -5,8 +5,10 @@ form in which training code maps them into memory. A ``vocabulary`` is what ``lo
 returns.
 """
 
+import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlake.llm.texts import (
-    NON_SPACE,
     as_bytes,
     bounds_of,
     flatten,
@@ -25,14 +26,23 @@ from feedlake.llm.texts import (
     small_batches,
     unflatten,
 )
-from feedlake.llm.vocabulary import token_bytes
+from feedlake.llm.vocabulary import byte_characters, token_bytes
 
 TOKEN = np.dtype("<u4")
 
-_MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 150
-# The last byte but one of every non-ASCII white-space character in UTF-8.
-_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_WORDS_PER_CALL = 1024
+# An optional space and Latin letters, which are letters in every version of Unicode.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+
+_OTHER, _SPACE, _LETTER, _PUNCTUATION, _IN_WIDE_SPACE = range(5)
+_KIND_OF_BYTE = {
+    **dict.fromkeys(string.whitespace.encode(), _SPACE),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(string.punctuation.encode(), _PUNCTUATION),
+    # The last byte but one of every non-ASCII white-space character in UTF-8.
+    **dict.fromkeys([0x80, 0x81, 0x9A, 0xC2], _IN_WIDE_SPACE),
+}
+_BYTE_KINDS = bytes(_KIND_OF_BYTE.get(byte, _OTHER) for byte in range(256))
 
 
 def encode(docs: DataFrame, vocabulary: str, offsets: bool = False) -> DataFrame:
@@ -81,24 +91,29 @@ def encodable(docs: DataFrame) -> DataFrame:
 
 
 class Encoder:
-    """One task's tokenizer. It encodes each distinct word once, and remembers a bounded number."""
+    """One task's tokenizer. The library's work is per word, so it gets each distinct word once."""
 
     def __init__(self, vocabulary: str):
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_sizes = pc.binary_length(token_bytes(self._tokenizer)).to_numpy()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's among them."""
-        data, bounds = flatten(texts)
-        cuts = _word_cuts(data, bounds)
-        words = unflatten(data, cuts).dictionary_encode()
-        ids, id_bounds = flatten(self._ids_of(words.dictionary).take(words.indices))
-        return ids.view(TOKEN), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
+        loaded = Tokenizer.from_str(vocabulary)
+        self._token_sizes = pc.binary_length(token_bytes(loaded)).to_numpy()
+        self._characters = byte_characters()
+        self._merging, self._splitting = Tokenizer(loaded.model), Tokenizer(loaded.model)
+        self._splitting.pre_tokenizer = loaded.pre_tokenizer
+
+    def encode(
+        self, batch: pa.RecordBatch
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slices of the batch, each with the ids of all its texts and their bounds per text."""
+        slices = list(small_batches([batch]))
+        flat = [flatten(rows["text"]) for rows in slices]
+        pieces = [unflatten(data, _word_cuts(data, bounds)) for data, bounds in flat]
+        words = pa.chunked_array(pieces, pa.binary()).dictionary_encode().combine_chunks()
+        word_ids, indices = self._ids_of(words.dictionary), words.indices
+        for rows, (_, bounds), piece in zip(slices, flat, pieces):
+            ids, id_bounds = flatten(word_ids.take(indices[: len(piece)]))
+            first_words = np.searchsorted(flatten(piece)[1], bounds)
+            yield rows, ids.view(TOKEN), id_bounds[first_words] // TOKEN.itemsize
+            indices = indices[len(piece) :]
 
     def character_spans(
         self, texts: pa.Array, ids: np.ndarray, id_bounds: np.ndarray
@@ -111,33 +126,39 @@ class Encoder:
         starts = characters_begun[edges[:-1] + 1] - 1
         return starts - before_text, characters_begun[edges[1:]] - before_text
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in words if word not in self._memo]:
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [[word.decode() for word in new]], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, TOKEN)
-            word_bounds = bounds_of([len(word) for word in new])
-            cuts = np.searchsorted(bounds_of(self._token_sizes[ids]), word_bounds)
-            self._memo.update(zip(new, unflatten(ids, cuts).to_numpy(zero_copy_only=False)))
-            self._memo_bytes += word_bounds[-1] + ids.nbytes + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array([self._memo[word] for word in words], pa.binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Most words are plainly one match of the split pattern, and skip that costly step."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        encoded = [pa.array([], pa.binary())]
+        for plain in (False, True):
+            chosen = words.filter(pc.equal(is_plain, plain))
+            starts = range(0, len(chosen), _WORDS_PER_CALL)
+            encoded += [self._call(chosen.slice(start, _WORDS_PER_CALL), plain) for start in starts]
+        return pa.concat_arrays(encoded).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _call(self, words: pa.Array, are_plain: bool) -> pa.Array:
+        data, bounds = flatten(words)
+        if are_plain:
+            spelt = data.tobytes().decode("latin-1").translate(self._characters)
+            inputs = [spelt[start:end] for start, end in pairwise(bounds.tolist())]
+        else:
+            inputs = words.cast(pa.string()).to_pylist()
+        tokenizer = self._merging if are_plain else self._splitting
+        ids = np.array(tokenizer.encode_batch_fast([inputs], is_pretokenized=True)[0].ids, TOKEN)
+        return unflatten(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds))
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and the places where white space follows something that is none.
+    """The texts' bounds, where white space begins, and where punctuation follows a letter.
 
     No match of the split pattern spans such a place or looks across it, so the stretches between
     them can be encoded apart.
     """
-    spaces = np.flatnonzero(~NON_SPACE.take(data[2:])) + 2
-    before = data[spaces - 1]
-    may_follow_space = (before <= 0x20) | ((before >= 0x80) & _IN_WIDE_SPACE[data[spaces - 2]])
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    before, here = kinds[1:-1], kinds[2:]
+    follows_space = (before == _SPACE) | (kinds[:-2] == _IN_WIDE_SPACE)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_follow_space]] = True
+    is_cut[2:-1] = (here == _SPACE) & ~follows_space | (here == _PUNCTUATION) & (before == _LETTER)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -145,10 +166,8 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _encode_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: str, offsets: bool
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in small_batches(batches):
-        encoder = encoder or Encoder(vocabulary)
-        ids, bounds = encoder.encode(batch["text"])
+    encoder = Encoder(vocabulary)
+    for batch, ids, bounds in chain.from_iterable(map(encoder.encode, batches)):
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),

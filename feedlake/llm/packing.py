@@ -18,7 +18,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.bpe import Encoder, encodable
-from feedlake.llm.texts import bounds_of, owners, small_batches, unflatten
+from feedlake.llm.texts import bounds_of, owners, unflatten
 from feedlake.sources.datasets import inline_table
 from feedlake.sources.scratch import materialize
 
@@ -115,10 +115,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in small_batches(batches):
-        encoder = encoder or Encoder(vocabulary)
-        ids, bounds = encoder.encode(batch["text"])
+    for batch, ids, bounds in chain.from_iterable(map(Encoder(vocabulary).encode, batches)):
         full_pieces, remainders = np.divmod(np.diff(bounds), capacity)
         piece_bounds = bounds_of(full_pieces + 1)
         rows = owners(piece_bounds)
