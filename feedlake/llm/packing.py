@@ -83,10 +83,11 @@ def best_fit(pieces: DataFrame, capacity: int, rows_per_sweep: int = ROWS_PER_SW
     gaps = waiting.where(is_large).withColumns(
         {"size": capacity - F.col("size"), "is_gap": F.lit(True)}
     )
+    is_usable = F.col("size") >= (ranked.agg(F.min("size")).first()[0] or 0)
     placed = []
     for longest, too_short in pairwise([capacity // 2, capacity // 4, capacity // 8, -1]):
         tier = waiting.where(F.col("size").between(too_short + 1, longest))
-        swept = _superstep(tier.union(gaps.where(F.col("size") > 0)), capacity, rows_per_sweep)
+        swept = _superstep(tier.union(gaps.where(is_usable)), capacity, rows_per_sweep)
         placed.append(swept.where(F.col("piece_rank").isNotNull()))
         gaps = swept.where(F.col("piece_rank").isNull()).select(
             (capacity - F.col("offset")).alias("size"), F.lit(True), "sequence_id"
