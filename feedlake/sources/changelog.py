@@ -12,6 +12,8 @@ TAIL_BATCHES = 10
 # The pattern of what a changelog holds from its first batch on.
 TAIL = "tail/slot-*"
 
+_DONE = "_before_batch_"
+
 
 class Changelog:
     """The last logged row of each key. It allows one writer, which may be stopped at any moment.
@@ -42,41 +44,46 @@ class Changelog:
 
         ``since_hour`` spares reading earlier hours. Only the hours in the tail are shuffled.
         """
-        tail, hours = self._tail(), self._folded_hours()
+        tail, hours = self._tail(), self._hour_folders("folded")
+        # A fold that was stopped may have left these hours incomplete in their final place.
+        marker = StoragePath(self.spark, f"{literal_path(self.folder)}/staged/{_DONE}*")
+        if marker.matches_anything():
+            hours |= self._hour_folders("staged")
         if before_batch is not None:
             tail = tail.where(F.col("batch_id") < before_batch)
         if since_hour is not None:
             tail = tail.where(self._hour >= since_hour)
-            hours = {hour for hour in hours if hour >= since_hour}
+            hours = {hour: path for hour, path in hours.items() if hour >= since_hour}
         touched = self._touched(hours, tail)
-        current = self._latest(tail.union(self._folded(touched, tail)))
-        return current.union(self._folded(hours - touched, tail)).drop("batch_id")
+        current = self._latest(tail.union(self._rows_in(touched, tail)))
+        return current.union(self._rows_in({*hours.values()} - touched, tail)).drop("batch_id")
 
     def _fold(self, batch_id: int) -> None:
         staged, tail = f"{self.folder}/staged", self._tail()
-        marker = StoragePath(self.spark, f"{staged}/_before_batch_{batch_id}")
+        marker = StoragePath(self.spark, f"{staged}/{_DONE}{batch_id}")
         if not marker.exists():
-            earlier = self._folded(self._touched(self._folded_hours(), tail), tail)
+            earlier = self._rows_in(self._touched(self._hour_folders("folded"), tail), tail)
             merged = self._latest(tail.union(earlier)).select("*", self._hour)
-            merged.hint("rebalance", "hour").write.parquet(staged, "overwrite")
+            merged.hint("rebalance", "hour").write.parquet(staged, "overwrite", partitionBy="hour")
             marker.create_marker()
-        rows = self.spark.read.parquet(literal_path(staged))
+        rows = self._rows_in(self._hour_folders("staged").values(), tail).select("*", self._hour)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/folded", "overwrite", partitionBy="hour")
 
     def _tail(self) -> DataFrame:
         return self.spark.read.parquet(f"{literal_path(self.folder)}/{TAIL}")
 
-    def _folded_hours(self) -> set[int]:
-        folders = StoragePath(self.spark, f"{literal_path(self.folder)}/folded/hour=*")
-        return {int(name.removeprefix("hour=")) for name in folders.matching_names()}
+    def _hour_folders(self, part: str) -> dict[int, str]:
+        parent = f"{literal_path(self.folder)}/{part}"
+        names = StoragePath(self.spark, f"{parent}/hour=*").matching_names()
+        return {int(name.removeprefix("hour=")): f"{parent}/{name}" for name in names}
 
-    def _touched(self, hours: set[int], tail: DataFrame) -> set[int]:
-        return hours and hours & {hour for (hour,) in tail.select(self._hour).distinct().collect()}
+    def _touched(self, hours: dict[int, str], tail: DataFrame) -> set[str]:
+        in_tail = tail.select(self._hour).distinct().collect() if hours else []
+        return {hours[hour] for (hour,) in in_tail if hour in hours}
 
-    def _folded(self, hours: Collection[int], like: DataFrame) -> DataFrame:
-        folders = [f"{literal_path(self.folder)}/folded/hour={hour}" for hour in hours]
-        return self.spark.read.schema(like.schema).parquet(*folders) if hours else like.limit(0)
+    def _rows_in(self, folders: Collection[str], like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         values = [name for name in log.columns if name not in self.keys]

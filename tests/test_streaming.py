@@ -5,6 +5,7 @@ import random
 from itertools import batched
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedlake.sources import changelog
 from feedlake.sources.catalog import read_table
@@ -198,6 +199,30 @@ def test_a_changelog_keeps_a_short_tail_and_survives_replayed_folds(spark, outpu
     assert recent_files[49] == recent_files[4] and len(log.read().inputFiles()) <= 5 + 10
 
 
+def test_a_fold_that_is_stopped_halfway_loses_nothing(spark, output, monkeypatch):
+    def rows(*keys):
+        return inline_table(spark, [(n, START) for n in keys], {"key": "INT", "time": "TIMESTAMP"})
+
+    def lose_rows_and_crash(writer, path, *mode, **options):
+        if not path.endswith("folded"):
+            return write_parquet(writer, path, *mode, **options)
+        write_parquet(writer._df.where("key = 3").write, path, *mode, **options)
+        raise ConnectionError
+
+    monkeypatch.setattr(changelog, "TAIL_BATCHES", 1)
+    write_parquet = DataFrameWriter.parquet
+    log = changelog.Changelog(spark, output, ["key"], "time")
+    log.log(rows(1, 2), 0)
+    log.log(rows(3), 1)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "parquet", lose_rows_and_crash)
+        log.log(rows(4), 2)
+    assert_rows(log.read(), rows_of(rows(1, 2, 3)))
+    log.log(rows(4), 2)
+    log.log(rows(5), 3)
+    assert_rows(log.read(), rows_of(rows(1, 2, 3, 4, 5)))
+
+
 def test_a_lateness_limit_empties_the_state(spark, feed, run, output):
     for minute in (0, 600, 0):
         feed.send(seen(minute, record()))
