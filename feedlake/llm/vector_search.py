@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.bit_slices import to_bitmap, to_slices, top_rows, values_at, weighted_sums
+from feedlake.llm.tasks import gathered, map_batches
 from feedlake.operators.ranking import top_per_group
 from feedlake.sources.scratch import materialize
 
 SCALE = 1024
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 
 _INDEX = "vec_ids ARRAY<BIGINT>, scale BIGINT, minima ARRAY<BIGINT>, slices BINARY"
@@ -38,7 +39,7 @@ def build_index(vectors: DataFrame, scale: int = SCALE, block_rows: int = BLOCK_
     the slices of the attributes above those minima.
     """
     task = partial(_index_batches, scale=scale, block_rows=block_rows)
-    return _usable(vectors).mapInArrow(task, _INDEX)
+    return map_batches(_usable(vectors), task, _INDEX)
 
 
 def search(
@@ -98,19 +99,19 @@ def _quantised(vectors: pa.Array, scale: int) -> np.ndarray:
 def _index_batches(
     batches: Iterator[pa.RecordBatch], scale: int, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), block_rows):
-            block = batch.slice(start, block_rows).sort_by("vec_id")
-            matrix = _quantised(block["embedding"], scale)
-            minima = matrix.min(axis=0)
-            yield pa.record_batch(
-                {
-                    "vec_ids": [block["vec_id"].to_numpy()],
-                    "scale": [scale],
-                    "minima": [minima],
-                    "slices": [to_slices((matrix - minima).T).tobytes()],
-                }
-            )
+    parts = (one.slice(at, block_rows) for one in batches for at in range(0, len(one), block_rows))
+    for gathered_parts in gathered(parts, len, block_rows):
+        block = pa.concat_batches(gathered_parts).sort_by("vec_id")
+        matrix = _quantised(block["embedding"], scale)
+        minima = matrix.min(axis=0)
+        yield pa.record_batch(
+            {
+                "vec_ids": [block["vec_id"].to_numpy()],
+                "scale": [scale],
+                "minima": [minima],
+                "slices": [to_slices((matrix - minima).T).tobytes()],
+            }
+        )
 
 
 def _search_lanes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

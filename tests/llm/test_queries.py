@@ -76,12 +76,12 @@ def test_near_copies_equal_those_of_all_pairs(spark, data_root):
 def test_classifiers_are_right_on_held_out_documents(
     spark, data_root, tmp_path, query, label, folds, remainder, threshold
 ):
-    """The held-out labels are turned round first, so learning from them would show."""
+    """The held-out labels are inverted first, so learning from them would show."""
     source = f"{data_root}/sf0.1"
     labels = read_table(spark, source, "labels")
     held_out = f"crc32(string(doc_id)) % {folds} = {remainder}"
-    turned = (f"if({held_out}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
-    labels.selectExpr("doc_id", *turned).write.parquet(dataset_path(tmp_path, "labels"))
+    inverted = (f"if({held_out}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
+    labels.selectExpr("doc_id", *inverted).write.parquet(dataset_path(tmp_path, "labels"))
     (tmp_path / "documents.parquet").symlink_to(dataset_path(source, "documents"))
 
     truth, rows = dict(rows_of(labels, "doc_id", label)), rows_of(query(spark, str(tmp_path)))

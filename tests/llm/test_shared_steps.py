@@ -1,8 +1,9 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from feedlake.llm import lookups
+from feedlake.llm import lookups, tasks
 from feedlake.llm.components import smallest_linked
 from feedlake.llm.occurrences import later_occurrences
 from feedlake.llm.texts import as_bytes
@@ -41,6 +42,15 @@ def test_pieces_that_two_shares_name_alike_agree_on_their_smallest_node(spark, a
     assert_rows(smallest_linked(edges), [(node, node - node % 3) for node in range(3 * 63)])
 
 
+def test_batches_of_long_rows_are_bounded_in_bytes(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    (largest,) = max(rows_of(tasks.map_batches(rows, sizes, "size BIGINT")))
+    assert largest < 1.1 * tasks.BATCH_BYTES
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
     for variable_bytes, strategy in ((0, "BroadcastHashJoin"), (100, "SortMergeJoin")):
