@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.tasks import map_batches
 from feedlake.llm.texts import (
     ALPHANUMERIC,
     bounds_of,
@@ -35,6 +36,7 @@ MAX_NOTICE_PARAGRAPHS = 8
 _TERMS = 1 << TERM_BITS
 _TERMS_PER_STRIPE = 1 << 12
 _PASSAGES_AT_ONCE = 256
+_DIGITS = 6
 _MATCH = pa.struct({"weight": pa.float64(), "similarity": pa.float64(), "license": pa.string()})
 
 
@@ -58,7 +60,7 @@ def matched_licenses(
         min_similarity=min_similarity,
     )
     match = "STRUCT<weight: DOUBLE, similarity: DOUBLE, license: STRING>"
-    return texts.mapInArrow(task, f"doc_id BIGINT, path STRING, matches ARRAY<{match}>")
+    return map_batches(texts, task, f"doc_id BIGINT, path STRING, matches ARRAY<{match}>")
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,15 @@ class Terms:
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         return keys >> TERM_BITS, keys & (_TERMS - 1), counts
 
+    def norms(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The root of the summed squared weights of all terms in each of these stretches."""
+        words, pairs = (
+            np.append(0, np.cumsum(np.square(weights[own], dtype=float)))
+            for own in (self.words, self.pairs)
+        )
+        first_pair, last_pair = np.minimum([starts, np.maximum(starts, ends - 1)], len(self.pairs))
+        return np.sqrt((words[ends] - words[starts]) + (pairs[last_pair] - pairs[first_pair]))
+
     def passages(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and ends of the texts, of their lines, and of their runs of paragraphs."""
         yield self.text_bounds[:-1], self.text_bounds[1:]
@@ -111,49 +122,56 @@ class Terms:
 
 
 class TemplateIndex:
-    """For each term, the templates that have it, with its weight in their unit vectors."""
+    """For each term, the templates that have it, with its weight in their unit vectors.
+
+    A term weighs its IDF times the root of its count. The squared length of a vector is thus a sum
+    over the words of its passage, and running sums give it for any passage at once.
+    """
 
     def __init__(self, texts: pa.Array, idf: np.ndarray):
         self._idf = idf
         terms = Terms.of(texts)
-        templates, found, weights, self._norms = self._vectors(terms, *next(terms.passages()))
+        templates, found, weights = self._vectors(terms, *next(terms.passages()))
+        self._norms = np.sqrt(np.bincount(templates, weights**2, len(texts)))
         order = np.argsort(found, kind="stable")
         self._templates = templates[order]
         self._weights = (weights / self._norms[templates])[order]
         self._terms, postings = np.unique(found, return_counts=True)
         self._bounds = bounds_of(postings)
-        self._is_known = np.zeros(_TERMS, bool)
-        self._is_known[found] = True
+        self._known_idf = np.zeros_like(idf)
+        self._known_idf[found] = idf[found]
 
     def closest(
-        self, terms: Terms, starts: np.ndarray, ends: np.ndarray, min_similarity: float
+        self, terms: Terms, min_similarity: float
     ) -> Iterator[tuple[int, int, float, float]]:
-        """The start, closest template, cosine and inner product of the passages that match."""
-        passages, found, weights, norms = self._vectors(terms, starts, ends)
-        is_known = self._is_known[found]
-        passages, found, weights = passages[is_known], found[is_known], weights[is_known]
+        """The text, closest template, cosine and inner product of each passage that matches."""
+        starts, ends = map(np.concatenate, zip(*terms.passages()))
+        norms, reach = (terms.norms(starts, ends, idf) for idf in (self._idf, self._known_idf))
         # No cosine exceeds the share of a passage's length that lies in the templates' terms.
-        reach = np.sqrt(np.bincount(passages, weights**2, len(starts)))
         hopeful = np.flatnonzero((reach > 0) & (reach >= min_similarity * norms))
         for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
             chosen = hopeful[first : first + _PASSAGES_AT_ONCE]
-            rows, own_terms = _ranges(*np.searchsorted(passages, [chosen, chosen + 1]))
-            places = np.searchsorted(self._terms, found[own_terms])
-            entries, postings = _ranges(self._bounds[places], self._bounds[places + 1])
-            cells = rows[entries] * len(self._norms) + self._templates[postings]
-            shared = weights[own_terms][entries] * self._weights[postings]
-            products = np.bincount(cells, shared, len(chosen) * len(self._norms))
-            for passage, own in zip(chosen, products.reshape(len(chosen), -1)):
+            products = self._products(terms, starts[chosen], ends[chosen])
+            for row, norm, own in zip(terms.rows_at(starts[chosen]), norms[chosen], products):
                 best = own.argmax()
-                if (cosine := min(own[best] / norms[passage], 1.0)) >= min_similarity:
-                    yield starts[passage], best, cosine, own[best] * self._norms[best]
+                if (cosine := round(own[best] / norm, _DIGITS)) >= min_similarity:
+                    yield row, best, cosine, own[best] * self._norms[best]
+
+    def _products(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The inner product of each passage with each template's unit vector."""
+        passages, found, weights = self._vectors(terms, starts, ends)
+        known = np.flatnonzero(self._known_idf[found])
+        places = np.searchsorted(self._terms, found[known])
+        entries, postings = _ranges(self._bounds[places], self._bounds[places + 1])
+        cells = passages[known[entries]] * len(self._norms) + self._templates[postings]
+        shared = weights[known[entries]] * self._weights[postings]
+        return np.bincount(cells, shared, len(starts) * len(self._norms)).reshape(len(starts), -1)
 
     def _vectors(
         self, terms: Terms, starts: np.ndarray, ends: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         passages, found, counts = terms.counts(starts, ends)
-        weights = np.sqrt(counts) * self._idf[found]
-        return passages, found, weights, np.sqrt(np.bincount(passages, weights**2, len(starts)))
+        return passages, found, np.sqrt(counts) * self._idf[found]
 
 
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -164,7 +182,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
         return pa.table({"stripe": tables["stripe"][:1], "counts": [counts.tobytes()]})
 
     schema = "stripe BIGINT, counts BINARY"
-    stripes = texts.mapInArrow(_count_documents, schema).groupBy("stripe")
+    stripes = map_batches(texts, _count_documents, schema).groupBy("stripe")
     totals = np.zeros(_TERMS + 1, np.int64)
     for start, counts in stripes.applyInArrow(add_up, schema).collect():
         totals[start : start + _TERMS_PER_STRIPE] = np.frombuffer(counts, np.int64)
@@ -190,11 +208,9 @@ def _match_batches(
     index = TemplateIndex(templates.value["text"].combine_chunks(), idf.value)
     licenses = templates.value["license"].to_pylist()
     for batch in small_batches(batches):
-        terms = Terms.of(batch["text"])
         matches = [set() for _ in range(len(batch))]
-        for starts, ends in terms.passages():
-            for start, best, cosine, weight in index.closest(terms, starts, ends, min_similarity):
-                matches[terms.rows_at(start)].add((weight, cosine, licenses[best]))
+        for row, best, cosine, weight in index.closest(Terms.of(batch["text"]), min_similarity):
+            matches[row].add((weight, cosine, licenses[best]))
         column = pa.array([list(own) for own in matches], pa.list_(_MATCH))
         yield batch.select(["doc_id", "path"]).append_column("matches", column)
 

@@ -14,7 +14,8 @@ MIN_SIMILARITY = 0.8
 # SPDX's term for a licence that is there but could not be identified.
 UNIDENTIFIED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]*(?:\.\d+)*)?(?:\.(?:md|rst|txt))?\z"
+# LICENSE, COPYING and the like, perhaps with a variant such as -APACHE-2.0 and a text file's ending.
+_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]*(\.\d+)*)?(\.(md|rst|txt))?\z"
 
 
 def scan_licenses(
@@ -54,26 +55,33 @@ def scan_licenses(
             F.array_sort(F.array_distinct("matches.license")).alias("all_stated"),
         )
     )
-    judged = salted_join(scanned, _directory_terms(scanned), ["directory"], ["doc_id", "path"], "left")
+    inherited = _directory_terms(scanned)
+    judged = salted_join(scanned, inherited, ["directory"], ["doc_id", "path"], "left")
     origin = (
         F.when(F.col("own").isNotNull(), "own")
         .when(F.col("inherited").isNotNull(), "inherited")
         .otherwise("none")
     )
-    return judged.withColumns({"terms": F.coalesce("own", "inherited"), "origin": origin}).select(
-        "doc_id", "path", "terms.license", "terms.similarity", "origin", "terms.stated_in", "all_stated"
+    return judged.withColumn("terms", F.coalesce("own", "inherited")).select(
+        "doc_id",
+        "path",
+        "terms.license",
+        "terms.similarity",
+        origin.alias("origin"),
+        "terms.stated_in",
+        "all_stated",
     )
 
 
 def _directory_terms(scanned: DataFrame) -> DataFrame:
-    """Each ``directory`` at or below a licence file, with the terms ``inherited`` from the nearest."""
+    """Each ``directory`` under a licence file, with the terms ``inherited`` from the nearest."""
     declared = (
         scanned.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.max("own").alias("terms"))
     )
     steps = F.split("directory", "/")
-    ancestors = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: _joined(steps, depth))
+    ancestors = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: _joined(steps, n))
     lineage = materialize(
         scanned.select("directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
     )

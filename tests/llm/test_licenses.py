@@ -7,8 +7,6 @@ import textwrap
 from collections import Counter
 from itertools import pairwise
 
-import pytest
-
 from feedlake.llm.license_templates import TEMPLATES
 from feedlake.llm.licenses import UNIDENTIFIED, scan_licenses
 from feedlake.sources.datasets import inline_table
@@ -62,7 +60,7 @@ def test_similarity_is_the_cosine_under_the_corpus_weights(spark):
     files = files_table(spark, [(number, None, text) for number, text in enumerate(texts)])
     found = scan_licenses(files.repartition(3), [("own", template)], min_similarity=0.01)
     assert dict(rows_of(found, "doc_id", "similarity")) == {
-        number: pytest.approx(sum(w * vector(template)[term] for term, w in vector(text).items()))
+        number: round(sum(w * vector(template)[term] for term, w in vector(text).items()), 6)
         for number, text in enumerate(texts)
     }
 
