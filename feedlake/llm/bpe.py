@@ -6,9 +6,9 @@ returns.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlake.llm.tasks import gathered, map_batches, release_memory
 from feedlake.llm.texts import (
     as_bytes,
     bounds_of,
@@ -30,6 +31,10 @@ from feedlake.llm.vocabulary import byte_characters, token_bytes
 
 TOKEN = np.dtype("<u4")
 
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+# A word is encoded once per window of this much text.
+_WINDOW_BYTES = 16 << 20
 _WORDS_PER_CALL = 1024
 # An optional space and Latin letters, which are letters in every version of Unicode.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
@@ -59,7 +64,7 @@ def encode(docs: DataFrame, vocabulary: str, offsets: bool = False) -> DataFrame
     if offsets:
         schema += ", starts ARRAY<INT>, ends ARRAY<INT>"
     task = partial(_encode_batches, vocabulary=vocabulary, offsets=offsets)
-    return encodable(docs).mapInArrow(task, schema)
+    return map_batches(encodable(docs), task, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
@@ -79,6 +84,7 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
                 data, bounds = flatten(column[rows])
                 joined, token_bounds = flatten(table.take(data.view(TOKEN)))
                 yield unflatten(joined, token_bounds[bounds // TOKEN.itemsize])
+        release_memory()
 
     with_bytes = tokens.withColumn("bytes", decoded(F.coalesce("ids", F.lit(b""))))
     return with_bytes.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
@@ -100,20 +106,10 @@ class Encoder:
         self._merging, self._splitting = Tokenizer(loaded.model), Tokenizer(loaded.model)
         self._splitting.pre_tokenizer = loaded.pre_tokenizer
 
-    def encode(
-        self, batch: pa.RecordBatch
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Slices of the batch, each with the ids of all its texts and their bounds per text."""
-        slices = list(small_batches([batch]))
-        flat = [flatten(rows["text"]) for rows in slices]
-        pieces = [unflatten(data, _word_cuts(data, bounds)) for data, bounds in flat]
-        words = pa.chunked_array(pieces, pa.binary()).dictionary_encode().combine_chunks()
-        word_ids, indices = self._ids_of(words.dictionary), words.indices
-        for rows, (_, bounds), piece in zip(slices, flat, pieces):
-            ids, id_bounds = flatten(word_ids.take(indices[: len(piece)]))
-            first_words = np.searchsorted(flatten(piece)[1], bounds)
-            yield rows, ids.view(TOKEN), id_bounds[first_words] // TOKEN.itemsize
-            indices = indices[len(piece) :]
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """Slices of the batches, each with the ids of all its texts and their bounds per text."""
+        for slices in gathered(small_batches(batches), lambda rows: rows.nbytes, _WINDOW_BYTES):
+            yield from self._encode_window(slices)
 
     def character_spans(
         self, texts: pa.Array, ids: np.ndarray, id_bounds: np.ndarray
@@ -126,6 +122,17 @@ class Encoder:
         starts = characters_begun[edges[:-1] + 1] - 1
         return starts - before_text, characters_begun[edges[1:]] - before_text
 
+    def _encode_window(self, slices: list[pa.RecordBatch]) -> Iterator[Encoded]:
+        flat = [flatten(rows["text"]) for rows in slices]
+        pieces = [unflatten(data, _word_cuts(data, bounds)) for data, bounds in flat]
+        words = pa.chunked_array(pieces, pa.binary()).dictionary_encode().combine_chunks()
+        word_ids, indices = self._ids_of(words.dictionary), words.indices
+        for rows, (_, bounds), piece in zip(slices, flat, pieces):
+            ids, id_bounds = flatten(word_ids.take(indices[: len(piece)]))
+            first_words = np.searchsorted(flatten(piece)[1], bounds)
+            yield rows, ids.view(TOKEN), id_bounds[first_words] // TOKEN.itemsize
+            indices = indices[len(piece) :]
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Most words are plainly one match of the split pattern, and skip that costly step."""
         is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
@@ -167,7 +174,7 @@ def _encode_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: str, offsets: bool
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary)
-    for batch, ids, bounds in chain.from_iterable(map(encoder.encode, batches)):
+    for batch, ids, bounds in encoder.encode(batches):
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),

@@ -1,9 +1,9 @@
 """Connected components of sparse link graphs, by contracting what each task can see.
 
-In every round, each task merges the nodes that its own share of the edges connects, and names each
+In every pass, each task merges the nodes that its own share of the edges connects, and names each
 such piece after its member with the lowest hash. Pieces that share a node are the edges of the
-next round. Shares are bounded, so a crowd around one node is merged by many tasks side by side,
-and that node then has one row per share. The hashes change with the round, so that even a chain
+next pass. Shares are bounded, so a crowd around one node is merged by many tasks side by side,
+and that node then has one row per share. The hashes change with the pass, so that even a chain
 shrinks by a constant factor each time.
 """
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.tasks import gathered, map_batches
 from feedlake.operators.joins import salted_join
 from feedlake.sources.scratch import materialize
 
@@ -31,24 +32,24 @@ def smallest_linked(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.withColumn("smallest", F.least("one", "other")))
     schema = edges.toDF("node", "piece", "smallest").schema
     merge = partial(_merge_shares, share_edges=EDGES_PER_SHARE)
-    rounds = []
+    passes = []
     while count := edges.count():
-        seed = F.lit(len(rounds))
+        seed = F.lit(len(passes))
         shares = edges.coalesce(math.ceil(count / EDGES_PER_SHARE)).withColumns(
             {f"{end}_hash": F.xxhash64(seed, end) for end in ("one", "other")}
         )
-        nodes = shares.mapInArrow(merge, schema).groupBy("node").agg(
+        nodes = map_batches(shares, merge, schema).groupBy("node").agg(
             F.collect_set("piece").alias("pieces"),
             F.min("smallest").alias("smallest"),
             (F.min("smallest") < F.max("smallest")).alias("is_disputed"),
         )
-        rounds.append(materialize(nodes.withColumn("piece", F.array_min("pieces"))))
-        edges = _seams(rounds[-1])
-    if not rounds:
+        passes.append(materialize(nodes.withColumn("piece", F.array_min("pieces"))))
+        edges = _seams(passes[-1])
+    if not passes:
         return edges.select(F.col("one").alias("node"), F.col("smallest").alias("component"))
 
-    labels = rounds.pop().select("node", F.col("smallest").alias("component"))
-    for nodes in reversed(rounds):
+    labels = passes.pop().select("node", F.col("smallest").alias("component"))
+    for nodes in reversed(passes):
         merged = salted_join(nodes, labels.toDF("piece", "later"), ["piece"], ["node"], "left")
         labels = merged.select("node", F.coalesce("later", "smallest").alias("component"))
     return labels
@@ -58,7 +59,7 @@ def _seams(nodes: DataFrame) -> DataFrame:
     """The edges between the pieces of each node.
 
     Pieces of two shares may have the same name, yet know different smallest nodes. A loop on that
-    name then takes the smaller one into the next round.
+    name then takes the smaller one into the next pass.
     """
     needs_loop = (F.size("pieces") == 1) & F.col("is_disputed")
     others = F.filter("pieces", lambda piece: (piece != F.col("piece")) | needs_loop)
@@ -66,13 +67,7 @@ def _seams(nodes: DataFrame) -> DataFrame:
 
 
 def _merge_shares(batches: Iterator[pa.RecordBatch], share_edges: int) -> Iterator[pa.RecordBatch]:
-    share, held = [], 0
-    for batch in batches:
-        share.append(batch)
-        if (held := held + len(batch)) >= share_edges:
-            yield from _pieces(pa.concat_batches(share)).to_batches()
-            share, held = [], 0
-    if share:
+    for share in gathered(batches, len, share_edges):
         yield from _pieces(pa.concat_batches(share)).to_batches()
 
 

@@ -7,6 +7,7 @@
    leader. So every similar pair shares a cell, yet no pairs are listed.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from feedlake.llm.lookups import broadcast_if_small, identified
 from feedlake.llm.occurrences import later_occurrences
 from feedlake.llm.parity_sketch import Similarity
+from feedlake.llm.tasks import gathered, map_batches
 from feedlake.llm.texts import as_bytes, bounds_of, find, small_batches
 from feedlake.operators.joins import salted_join
 from feedlake.sources.scratch import materialize
 
 MAX_COMMON_SEGMENTS = 1 << 20
 
-_COUNTING_WINDOW = 1 << 22
+_COUNTING_WINDOW_BYTES = 32 << 20
 _BLANK_LEVEL = 64
 _NO_KEYS = np.zeros(0, np.uint64)
 _SKETCHED = "doc_id BIGINT, n_shingles BIGINT, set_hash STRING, rarity INT, keys ARRAY<BIGINT>"
@@ -56,14 +58,16 @@ def candidate_cells(docs: DataFrame, similarity: Similarity) -> Cells:
     )
     common = docs.sparkSession.sparkContext.broadcast(_common_segments(texts, similarity))
     sketch = partial(_sketch_batches, similarity=similarity, common=common)
-    sketched = materialize(texts.mapInArrow(sketch, _SKETCHED))
+    sketched = materialize(map_batches(texts, sketch, _SKETCHED))
     common.unpersist()
 
     copies = _copies(sketched)
     members = _cell_members(sketched.join(copies, "doc_id", "anti"))
     involved = broadcast_if_small(members.select("doc_id").distinct())
-    sets = texts.join(involved, "doc_id", "semi").mapInArrow(
-        partial(_set_batches, similarity=similarity), "doc_id BIGINT, shingles BINARY"
+    sets = map_batches(
+        texts.join(involved, "doc_id", "semi"),
+        partial(_set_batches, similarity=similarity),
+        "doc_id BIGINT, shingles BINARY",
     )
     return Cells(sketched.select("doc_id", "n_shingles"), copies, members, materialize(sets))
 
@@ -88,8 +92,9 @@ def _common_segments(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
 
     They only decide which segments a document posts. The join is exact with any such table.
     """
+    count_repeats = partial(_count_repeats, similarity=similarity)
     levels = materialize(
-        texts.mapInArrow(partial(_count_repeats, similarity=similarity), "key BIGINT, count BIGINT")
+        map_batches(texts, count_repeats, "key BIGINT, count BIGINT")
         .groupBy("key")
         .agg(F.floor(F.log2(F.sum("count"))).cast("tinyint").alias("level"))
     )
@@ -108,23 +113,14 @@ def _count_repeats(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     """Count the segments that repeat within a window of a task's input, as frequent ones do."""
-
-    def repeats(window: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate([_NO_KEYS, *window]).view(np.int64)
+    sets = (own for rows in small_batches(batches) for own in similarity.shingle_sets(rows["text"]))
+    filled = (keys[~is_blank] for own in sets for keys, is_blank, _ in similarity.segments(own))
+    for window in gathered(filled, sys.getsizeof, _COUNTING_WINDOW_BYTES):
+        keys = np.concatenate(window).view(np.int64)
+        window.clear()
         keys.sort()
         repeated, counts = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
-        return pa.record_batch({"key": repeated, "count": counts + 1})
-
-    window, held = [], 0
-    for batch in small_batches(batches):
-        for shingles in similarity.shingle_sets(batch["text"]):
-            for keys, is_blank, _ in similarity.segments(shingles):
-                window.append(keys[~is_blank])
-                held += len(keys)
-        if held >= _COUNTING_WINDOW:
-            yield repeats(window)
-            window, held = [], 0
-    yield repeats(window)
+        yield pa.record_batch({"key": repeated, "count": counts + 1})
 
 
 def _sketch_batches(

@@ -17,6 +17,7 @@ from feedlake.llm.components import smallest_linked
 from feedlake.llm.jaccard_cells import candidate_cells
 from feedlake.llm.lookups import broadcast_if_small, identified
 from feedlake.llm.parity_sketch import Similarity
+from feedlake.llm.tasks import map_batches
 from feedlake.llm.texts import as_bytes
 from feedlake.sources.scratch import materialize
 
@@ -170,13 +171,13 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity, merge: boo
         for links in batched(verified(batches), _LINKS_PER_BATCH):
             yield pa.record_batch(list(map(pa.array, zip(*links))), ["one", "other", "jaccard"])
 
-    return (
+    in_tiles = (
         tiles.join(sets, "doc_id")
         .select(*_TILE, "doc_id", "class", "probes", "shingles")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("probes"), F.col("doc_id") != F.col("cell"))
-        .mapInArrow(verify, "one BIGINT, other BIGINT, jaccard DOUBLE")
     )
+    return map_batches(in_tiles, verify, "one BIGINT, other BIGINT, jaccard DOUBLE")
 
 
 def _classes(links: DataFrame) -> DataFrame:

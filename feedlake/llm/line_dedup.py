@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.lookups import broadcast_if_small, identified
 from feedlake.llm.occurrences import later_occurrences
+from feedlake.llm.tasks import map_batches
 from feedlake.llm.texts import owners, small_batches
 from feedlake.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def keep_bitmaps(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> DataFra
     without an id are left out, and no rows give none.
     """
     hash_lines = partial(_hash_lines, min_key_chars=min_key_chars)
-    hashed = materialize(_texts(docs).mapInArrow(hash_lines, _HASHED_LINES))
+    hashed = materialize(map_batches(_texts(docs), hash_lines, _HASHED_LINES))
     lines = hashed.select(*_DOCUMENT, F.inline("lines"))
     drops = (
         later_occurrences(lines, ["high", "low"], ["doc_id", "position"])

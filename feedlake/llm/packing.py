@@ -18,7 +18,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.bpe import Encoder, encodable
+from feedlake.llm.tasks import map_batches
 from feedlake.llm.texts import bounds_of, owners, unflatten
 from feedlake.sources.datasets import inline_table
 from feedlake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
     document, whether its id is null or repeated.
     """
     task = partial(_cut_batches, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
-    return encodable(docs).mapInArrow(task, _PIECES)
+    return map_batches(encodable(docs), task, _PIECES)
 
 
 def best_fit(pieces: DataFrame, capacity: int, rows_per_sweep: int = ROWS_PER_SWEEP) -> DataFrame:
@@ -116,7 +117,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch, ids, bounds in chain.from_iterable(map(Encoder(vocabulary).encode, batches)):
+    for batch, ids, bounds in Encoder(vocabulary).encode(batches):
         full_pieces, remainders = np.divmod(np.diff(bounds), capacity)
         piece_bounds = bounds_of(full_pieces + 1)
         rows = owners(piece_bounds)

@@ -140,18 +140,29 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _known_features(texts: pa.Array, min_documents: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features that enough texts have, and for each text the places of its own among them."""
-    sets = []
+    # Counting kind by kind, and reading the texts twice, keeps the memory needed low.
+    by_kind = [[np.zeros(0, np.uint64)] for _ in _SCALES]
     for part in row_slices(texts):
-        rows, features = _features(texts[part])
-        order = np.argsort(rows, kind="stable")
-        bounds = np.searchsorted(rows[order], np.arange(part.stop - part.start + 1))
-        sets += [_distinct(features[order[start:end]]) for start, end in pairwise(bounds)]
-    pooled = np.concatenate([np.zeros(0, np.uint64), *sets])
+        pooled = np.concatenate(_feature_sets(texts[part]))
+        for kind, parts in enumerate(by_kind):
+            parts.append(pooled[pooled & _KIND_MASK == kind])
+    known = np.sort(np.concatenate([_repeated(by_kind.pop(), min_documents) for _ in _SCALES]))
+    sets = (own for part in row_slices(texts) for own in _feature_sets(texts[part]))
+    return known, [find(known, own)[1].astype(np.int32) for own in sets]
+
+
+def _feature_sets(texts: pa.Array) -> list[np.ndarray]:
+    rows, features = _features(texts)
+    order = np.argsort(rows, kind="stable")
+    bounds = np.searchsorted(rows[order], np.arange(len(texts) + 1))
+    return [_distinct(features[order[start:end]]) for start, end in pairwise(bounds)]
+
+
+def _repeated(parts: list[np.ndarray], times: int) -> np.ndarray:
+    pooled = np.concatenate(parts)
     pooled.sort()
-    later = pooled[min_documents - 1 :]
-    known = _distinct(later[later == pooled[: len(later)]])
-    del pooled, later
-    return known, [find(known, own)[1] for own in sets]
+    later = pooled[times - 1 :]
+    return _distinct(later[later == pooled[: len(later)]])
 
 
 def _leanings(

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.tasks import map_batches, release_memory
 from feedlake.llm.texts import row_slices
 from feedlake.operators.ranking import top_per_group
 from feedlake.sources.scratch import materialize
@@ -76,7 +77,7 @@ def fitted_on(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], tuple]) -
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pickled": [pickle.dumps(parameters(batches))]})
 
-    fitted = sample.select(*schema.names).coalesce(1).mapInArrow(task, "pickled BINARY").collect()
+    fitted = map_batches(sample.select(*schema.names).coalesce(1), task, "pickled BINARY").collect()
     return pickle.loads(fitted[0].pickled) if fitted else parameters([])
 
 
@@ -88,6 +89,7 @@ def scored_by(probabilities: Callable[[pa.Array], np.ndarray], text: Column) ->
         for texts in columns:
             for rows in row_slices(texts):
                 yield pa.array(probabilities(texts[rows]), pa.float64())
+        release_memory()
 
     return score(text)
 

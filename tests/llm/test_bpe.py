@@ -21,7 +21,7 @@ def encoded(encoder, samples):
     batch = pa.record_batch({"text": pa.array(samples).cast(pa.binary())})
     return [
         ids[start:end].tolist()
-        for _, ids, bounds in encoder.encode(batch)
+        for _, ids, bounds in encoder.encode([batch])
         for start, end in zip(bounds, bounds[1:])
     ]
 
@@ -29,6 +29,7 @@ def encoded(encoder, samples):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_a_rank_file_encodes_as_with_tiktoken(name, monkeypatch):
     monkeypatch.setattr(texts, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(bpe, "_WINDOW_BYTES", 100_000)
     draw = random.Random(1)
     samples = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(12))) for _ in range(20_000)]
     expected = list(map(brute_force.rank_encoding(name).encode_ordinary, samples + SAMPLES))
