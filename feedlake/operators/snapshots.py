@@ -35,22 +35,15 @@ def parse_snapshot(value: Column, fields: Sequence[str] = tuple(STATION_RECORD))
     null, and so are all fields of an element that is no object. Such an element makes the parser
     give up on the whole array, so these rare payloads are parsed again record by record.
     """
-    text_fields = [name for name in fields if STATION_RECORD[name] == "STRING"]
-    text = quote_numbers(utf8_text(value), text_fields)
     record = struct_of({name: STATION_RECORD[name] for name in fields})
 
-    def parse_object(item: Column, outlined: Column) -> Column:
-        return F.when(outlined.startswith("{"), parse_leniently(item, record))
+    def parse(text: Column) -> Column:
+        whole = parse_checked(text, f"total_count INT, results ARRAY<{record}>")
+        again = F.when(is_json(text), _parse_by_record(text, record))
+        return let(whole, lambda top: F.when(top["results"].isNotNull(), top).otherwise(again))
 
-    whole = parse_checked(text, f"total_count INT, results ARRAY<{record}>")
-    outlines = parse_leniently(outline(text), "results ARRAY<STRING>")["results"]
-    by_record = let(
-        parse_leniently(text, "total_count INT, results ARRAY<STRING>"),
-        lambda top: top.withField("results", F.zip_with(top["results"], outlines, parse_object)),
-    )
-    return let(
-        whole, lambda top: F.when(top["results"].isNotNull(), top).when(is_json(text), by_record)
-    )
+    text_fields = [name for name in fields if STATION_RECORD[name] == "STRING"]
+    return let(quote_numbers(utf8_text(value), text_fields), parse)
 
 
 def flatten_snapshots(messages: DataFrame, columns: Sequence[str] = tuple(READING)) -> DataFrame:
@@ -120,3 +113,14 @@ def encode_snapshots(
     )
     payload = F.to_json(F.struct("total_count", "results"), {"ignoreNullFields": "false"})
     return gathered.select(*message, "records", payload.cast("binary").alias("value"))
+
+
+def _parse_by_record(text: Column, record: str) -> Column:
+    def parse_object(item: Column, outlined: Column) -> Column:
+        return F.when(outlined.startswith("{"), parse_leniently(item, record))
+
+    outlines = parse_leniently(outline(text), "results ARRAY<STRING>")["results"]
+    return let(
+        parse_leniently(text, "total_count INT, results ARRAY<STRING>"),
+        lambda top: top.withField("results", F.zip_with(top["results"], outlines, parse_object)),
+    )

@@ -102,9 +102,11 @@ def literal_path(path: str) -> str:
 
 def path_within(folder_uri: str, file_uri: Column) -> Column:
     """The path from a folder to a file below it, whose URI is percent-encoded as Spark gives it."""
-    depth = len([part for part in folder_uri.split("/") if part])
-    encoded = F.regexp_replace(file_uri, f"^(?:[^/]++/++){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    uri = F.replace(file_uri, F.lit(":///"), F.lit(":/"))
+    folder = F.substring_index(uri, "/", folder_uri.replace(":///", ":/").count("/") + 1)
+    path = F.substr(uri, F.length(folder) + 2)
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(file_uri.contains("%"), decoded).otherwise(path)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
