@@ -52,8 +52,8 @@ def validate_lines(lines: DataFrame, accepted_table: str, quarantine_table: str)
     checked = materialize(check_lines(lines).withColumn("line", raw_if_bad))
     good = checked.where("status = 'ok'").select(*_LINE, *CHART_FILE)
     bad = checked.where("status != 'ok'").select(*_LINE, *_VERDICT, "line")
-    accepted = replace_table(good, accepted_table, "Chart lines that fit the schema", stored=True)
-    quarantined = replace_table(bad, quarantine_table, "Chart lines that do not", stored=True)
+    accepted = replace_table(good, accepted_table, "Chart lines that fit the schema")
+    quarantined = replace_table(bad, quarantine_table, "Chart lines that do not")
     passed = accepted.select(*_LINE, F.lit(len(CHART_FILE)), F.lit("ok"), F.lit(None))
     return quarantined.drop("line").union(passed)
 

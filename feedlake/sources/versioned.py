@@ -30,12 +30,16 @@ class VersionedTable:
         versions = [int(name.removeprefix(_MARKER)) for name in markers.matching_names()]
         return max(versions, default=0)
 
-    def read(self) -> DataFrame:
-        """The rows of the last commit."""
+    def current_folder(self) -> str:
+        """Where the files of the last commit lie."""
         version = self.version()
         if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(self._slot(version))
+        return self._slot(version)
+
+    def read(self) -> DataFrame:
+        """The rows of the last commit."""
+        return self.spark.read.parquet(self.current_folder())
 
     def commit(self, rows: DataFrame) -> None:
         """Make the rows, which may be derived from ``read``, the table's content."""

@@ -387,6 +387,36 @@ def test_a_rebuild_that_fails_leaves_the_old_table(spark, table):
     assert_rows(read_table(spark, table), [(0,), (1,)])
 
 
+def test_a_rebuild_takes_no_files_from_a_reader(spark, table):
+    replace_table(spark.range(2), table, "Numbers")
+    begun_earlier = spark.read.parquet(*spark.table(table).inputFiles())
+    doubled = spark.table(table).selectExpr("int(2 * id) AS id")
+    assert_rows(replace_table(doubled, table, "Numbers"), [(0,), (2,)])
+    assert_rows(begun_earlier, [(0,), (1,)])
+
+
+def test_a_later_session_has_the_last_complete_rebuild(spark, tmp_path):
+    def restored():
+        return f"{restore_schema(spark, str(tmp_path), unique_name('later'))}.numbers"
+
+    replace_table(spark.range(9), f"{schema_at(spark, tmp_path)}.numbers", "Numbers")
+    for count in (4, 3, 2):
+        replace_table(spark.range(count), restored(), "Numbers")
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(9).where("assert_true(id < 8) IS NULL"), restored(), "Numbers")
+    assert_rows(read_table(spark, restored()), [(0,), (1,)])
+
+
+def test_a_foreign_or_partitioned_table_is_not_replaced(spark, schema, table):
+    spark.range(1).write.saveAsTable(f"{schema}.foreign")
+    with pytest.raises(ValueError, match="not a table that this library has created"):
+        replace_table(spark.range(2), f"{schema}.foreign", "Numbers")
+    assert_rows(read_table(spark, f"{schema}.foreign"), [(0,)])
+    tables.create_readings_table(spark, table)
+    with pytest.raises(ValueError, match="partitioned"):
+        replace_table(spark.table(table), table, "Readings")
+
+
 def test_the_staging_view_follows_its_source_and_prunes_columns(spark, schema, table):
     replace_table(readings(spark, reading()), table, "Readings")
     staged = models.create_staging_view(spark, table, schema)
