@@ -1,10 +1,13 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., KDD 2013).
 
 A text's features are the hashes of its lower-cased words, word pairs and skip-grams, and of its
-words' stems, so that inflected forms share their evidence. Each counts once, so an insult weighs
-the same in a long text as in a short one. The hashes are not folded into a small table, in which a
-long clean text would now and then collide with an insult. Instead, L1 regularisation leaves only a
-few features with a weight, and only those are stored.
+words' stems, so that inflected forms share their evidence. One word may have an insult's stem by
+accident, so it is a further feature if a stem is echoed by another word nearby.
+
+Each feature counts once, so an insult weighs the same in a long text as in a short one. The hashes
+are not folded into a small table, in which a long clean text would now and then collide with an
+insult. Instead, L1 regularisation leaves only a few features with a weight, and only those are
+stored.
 """
 
 from dataclasses import dataclass
@@ -33,10 +36,14 @@ from feedlake.llm.training import SampleBound, fitted_on, labelled_sample, score
 # The kinds of feature, and how much each may count. A gram is named by its words' distances.
 GRAM_SCALES = {(0,): 1.0, (0, 1): 0.5, (0, 2): 0.25, (0, 3): 0.25}
 STEM_SCALES = {4: 1.0, 5: 1.0}
+# How many words apart a stem and its echo may be.
+ECHO_WORDS = 100
 
-_SCALES = np.array([*GRAM_SCALES.values(), *STEM_SCALES.values()])
+# Each length of stem gives two kinds: the stem, and its echo.
+_SCALES = np.append(list(GRAM_SCALES.values()), np.repeat(list(STEM_SCALES.values()), 2))
 # The lowest bits of a feature's hash say which kind it is.
 _KIND_MASK = np.uint64(7)
+_PLACE_MASK = np.uint64(2**32 - 1)
 _INTERCEPT_SCALE = 0.2
 _SIEVE_BITS = 20
 
@@ -132,12 +139,23 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows.append(word_rows[: len(grams)][in_one_text])
         hashes.append(grams[in_one_text])
     for stem_bytes in STEM_SCALES:
-        rows.append(word_rows)
-        hashes.append(hashed_words(spellings, stem_bytes))
+        stems = hashed_words(spellings, stem_bytes)
+        echoes = _echoes(stems, words, word_rows)
+        rows += [word_rows, word_rows[echoes]]
+        hashes += [stems, stems[echoes]]
     features = [own & ~_KIND_MASK | np.uint64(kind) for kind, own in enumerate(hashes)]
     return np.concatenate(rows), np.concatenate(features)
 
 
+def _echoes(stems: np.ndarray, words: np.ndarray, word_rows: np.ndarray) -> np.ndarray:
+    """The places of the words whose stem last occurred in another word, nearby in the same text."""
+    by_stem = np.sort(stems & ~_PLACE_MASK | np.arange(len(stems), dtype=np.uint64))
+    places = (by_stem & _PLACE_MASK).view(np.int64)
+    steps = np.flatnonzero((np.diff(by_stem) <= ECHO_WORDS) & (np.diff(words[places]) != 0))
+    earlier, later = places[steps], places[steps + 1]
+    return later[word_rows[earlier] == word_rows[later]]
+
+
 def _known_features(texts: pa.Array, min_documents: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features that enough texts have, and for each text the places of its own among them."""
     # Counting kind by kind, and reading the texts twice, keeps the memory needed low.

@@ -49,6 +49,24 @@ def test_toxicity_is_learnt_from_words_and_phrases_with_few_weights(spark):
     assert min(scores(spark, model, toxic)) >= 0.3 > max(scores(spark, model, harmless))
 
 
+def test_a_stem_is_suspect_only_if_another_word_nearby_echoes_it():
+    draw = random.Random(5)
+
+    def text(*endings, apart=10):
+        return " ".join(f"{prose(draw, apart)} zorgh{ending}" for ending in endings).encode()
+
+    toxic = [text(f"a{number}", f"b{number}") for number in range(100)]
+    harmless = [text(f"c{number}", apart=20) for number in range(300)]
+    labels = np.repeat([1, 0], [len(toxic), len(harmless)])
+    model = toxicity.fit_texts(pa.array(toxic + harmless), labels, toxicity.Ftrl())
+
+    reach = toxicity.ECHO_WORDS
+    echoed = [text("x", "y"), text("x", "x", "y"), text("x", "y", apart=reach - 1)]
+    lone = [text("x"), text("y"), b"", text("x", "x"), text("x", "y", apart=reach)]
+    found = model.probabilities(pa.array(echoed + lone))
+    assert list(found >= 0.3) == [True] * len(echoed) + [False] * len(lone)
+
+
 def test_quality_is_learnt_and_judged_over_the_whole_text(spark):
     draw = random.Random(2)
 
