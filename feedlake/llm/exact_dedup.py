@@ -47,13 +47,14 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = HASH_BITS) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, hash_bits: int = HASH_BITS) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns; a repeated one once."""
     suspect_ids = _ids_sharing_a_hash(_digests(docs), hash_bits)
-    rows = identified(docs).select("doc_id", "text", F.struct("*").alias("row"))
+    # Both joins take the very same rows, so that they can share one shuffle if they need any.
+    rows, is_suspect = identified(docs), docs["doc_id"] == suspect_ids["doc_id"]
     firsts = (
-        rows.join(suspect_ids, "doc_id", "semi")
+        rows.join(suspect_ids, is_suspect, "semi")
         .groupBy(_content())
-        .agg(F.min_by("row", "doc_id").alias("row"))
+        .agg(F.min_by(F.struct("*"), "doc_id").alias("row"))
     )
-    return rows.join(suspect_ids, "doc_id", "anti").select("row.*").union(firsts.select("row.*"))
+    return rows.join(suspect_ids, is_suspect, "anti").union(firsts.select("row.*"))
 
 
 def _content() -> Column:

@@ -1,7 +1,9 @@
 import random
 import re
 
+from feedlake.llm import exact_dedup, lookups
 from feedlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from feedlake.sources.scratch import materialize
 from tests.builders import assert_rows, physical_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents
@@ -30,6 +32,27 @@ def test_colliding_hashes_merge_nothing(spark, as_on_a_cluster):
     assert_rows(kept, [(doc_id, texts[doc_id]) for doc_id, _, _, stays, _ in expected if stays])
 
 
+def test_without_a_broadcast_the_texts_are_joined_in_one_shuffle(spark, as_on_a_cluster):
+    kept = drop_exact_duplicates(materialize(documents(spark, {1: "a", 2: "a", 3: "b"})))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    reused = re.findall(r"\) ReusedExchange .*\n(.*)", physical_plan(kept))
+    assert any(" text#" in columns for columns in reused)
+
+
+def test_no_stored_step_runs_python(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    for module in (exact_dedup, lookups):
+        monkeypatch.setattr(module, "materialize", noted)
+    for operator in (exact_duplicates, drop_exact_duplicates):
+        noted(operator(documents(spark, {1: "a", 2: "a"})))
+    assert len(plans) > 2 and not re.search("Python|Pandas|Arrow|RDD", " ".join(plans))
+
+
 def test_repeated_rows_and_ids_and_null_ids(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (3, None)])
     assert_rows(
