@@ -93,7 +93,7 @@ def test_classifiers_are_right_on_held_out_documents(
         if is_held_out and doc_id in truth:
             hits[truth[doc_id]].append(predicted == truth[doc_id])
     rare, usual = (sum(own) / len(own) for own in sorted(hits.values(), key=len))
-    assert rare >= 0.85 and usual >= 0.99
+    assert rare >= 0.92 and usual >= 0.99
 
 
 @pytest.mark.parametrize(
@@ -104,6 +104,10 @@ def test_classifiers_are_right_on_held_out_documents(
         queries.deduplicated_lines,
         queries.token_round_trips,
         queries.exact_copies,
+        queries.quality_scores,
+        queries.toxicity_scores,
+        queries.near_copies,
+        queries.packed_pieces,
         corpus_pipeline.run,
     ],
 )
