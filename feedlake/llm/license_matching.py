@@ -1,13 +1,14 @@
 """Finding licence wordings in texts, by the cosine of sparse TF-IDF vectors.
 
 Terms are hashed words and word pairs, weighted by how few documents of the corpus have them. A
-notice may stand anywhere in a text and be a line or a page long. So each text is compared with the
-templates as a whole, and also line by line and by runs of paragraphs.
+notice may stand anywhere in a text and be a few words or a page long. So each text is compared with
+the templates in the passages that its layout sets off, and in windows from any word to any other.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from feedlake.llm.tasks import map_batches
 from feedlake.llm.texts import (
     ALPHANUMERIC,
     bounds_of,
+    find,
     flatten,
     folded,
     hashed_grams,
@@ -36,6 +38,7 @@ MAX_NOTICE_PARAGRAPHS = 8
 _TERMS = 1 << TERM_BITS
 _TERMS_PER_STRIPE = 1 << 12
 _PASSAGES_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 1 << 17
 _DIGITS = 6
 _MATCH = pa.struct({"weight": pa.float64(), "similarity": pa.float64(), "license": pa.string()})
 
@@ -43,9 +46,9 @@ _MATCH = pa.struct({"weight": pa.float64(), "similarity": pa.float64(), "license
 def matched_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``path`` and ``matches``, with one match per passage that has any.
+    """Per row: ``doc_id``, ``path`` and ``matches``, with one match per notice in its text.
 
-    A match has the ``license`` and ``similarity`` of the passage's closest template, and as its
+    A match has the ``license`` and ``similarity`` of the notice's closest template, and as its
     ``weight`` their inner product, which is higher the more wording they share.
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
@@ -63,6 +66,16 @@ def matched_licenses(
     return map_batches(texts, task, f"doc_id BIGINT, path STRING, matches ARRAY<{match}>")
 
 
+class Match(NamedTuple):
+    """A stretch of words, with its cosine and inner product with a template."""
+
+    cosine: float
+    weight: float
+    template: int
+    start: int
+    end: int
+
+
 @dataclass(frozen=True)
 class Terms:
     """The terms of a batch of texts. All bounds count words, from the first of the batch."""
@@ -72,6 +85,7 @@ class Terms:
     text_bounds: np.ndarray
     paragraph_bounds: np.ndarray
     line_bounds: np.ndarray
+    is_sentence_bound: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Terms":
@@ -86,7 +100,18 @@ class Terms:
         text_bounds = np.searchsorted(starts, bounds)
         breaks = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         paragraph_bounds = np.union1d(text_bounds, breaks[1:][breaks[1:] == breaks[:-1]])
-        return cls(words, pairs, text_bounds, paragraph_bounds, np.union1d(text_bounds, breaks))
+        line_bounds = np.union1d(text_bounds, breaks)
+        marks = np.flatnonzero(np.logical_or.reduce([data[:-1] == mark for mark in b".!?"]))
+        is_sentence_bound = np.zeros(len(words) + 1, bool)
+        is_sentence_bound[np.searchsorted(starts, marks[~ALPHANUMERIC[data[marks + 1]]])] = True
+        is_sentence_bound[line_bounds] = True
+        return cls(words, pairs, text_bounds, paragraph_bounds, line_bounds, is_sentence_bound)
+
+    def between(self, start: int, end: int) -> np.ndarray:
+        """The terms of one stretch as they are read: a word, its pair with the next, that word."""
+        found = np.empty(2 * (end - start) - 1, np.int64)
+        found[::2], found[1::2] = self.words[start:end], self.pairs[start : end - 1]
+        return found
 
     def counts(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The sparse vectors of these stretches of words, as stretch, term and count."""
@@ -128,9 +153,11 @@ class TemplateIndex:
     over the words of its passage, and running sums give it for any passage at once.
     """
 
-    def __init__(self, texts: pa.Array, idf: np.ndarray):
-        self._idf = idf
+    def __init__(self, licenses: Sequence[str], texts: pa.Array, idf: np.ndarray):
+        self._licenses, self._idf = licenses, idf
         terms = Terms.of(texts)
+        self._words = np.split(terms.words, terms.text_bounds[1:-1])
+        self._names: dict[int, list[np.ndarray]] = {}
         templates, found, weights = self._vectors(terms, *next(terms.passages()))
         self._norms = np.sqrt(np.bincount(templates, weights**2, len(texts)))
         order = np.argsort(found, kind="stable")
@@ -140,11 +167,28 @@ class TemplateIndex:
         self._bounds = bounds_of(postings)
         self._known_idf = np.zeros_like(idf)
         self._known_idf[found] = idf[found]
-
-    def closest(
-        self, terms: Terms, min_similarity: float
-    ) -> Iterator[tuple[int, int, float, float]]:
-        """The text, closest template, cosine and inner product of each passage that matches."""
+        self._largest_shares = np.zeros_like(idf)
+        np.maximum.at(self._largest_shares, found[order], self._weights**2)
+
+    def notices(self, terms: Terms, min_similarity: float) -> Iterator[Match]:
+        """The closest match of each notice.
+
+        A notice also matches with a few words more or less, and then perhaps a related licence. So
+        a match is dropped if closer ones make up half of what it has in common with its template.
+        """
+        matches = list(self._passage_matches(terms, min_similarity))
+        for starts, ends in self._hopeful_windows(terms, min_similarity):
+            matches += self._window_matches(terms, starts, ends, min_similarity)
+        is_taken = np.zeros(2 * len(terms.words), bool)
+        for match in sorted(matches, key=lambda own: (-own.cosine, -own.weight, own)):
+            taken = is_taken[2 * match.start : 2 * match.end - 1]
+            squares = self._idf[terms.between(match.start, match.end)] ** 2
+            if squares[taken].sum() <= match.cosine**2 * squares.sum() / 2:
+                taken[:] = True
+                yield match
+
+    def _passage_matches(self, terms: Terms, min_similarity: float) -> Iterator[Match]:
+        """Each passage that matches, with its closest template."""
         starts, ends = map(np.concatenate, zip(*terms.passages()))
         norms, reach = (terms.norms(starts, ends, idf) for idf in (self._idf, self._known_idf))
         # No cosine exceeds the share of a passage's length that lies in the templates' terms.
@@ -152,20 +196,122 @@ class TemplateIndex:
         for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
             chosen = hopeful[first : first + _PASSAGES_AT_ONCE]
             products = self._products(terms, starts[chosen], ends[chosen])
-            for row, norm, own in zip(terms.rows_at(starts[chosen]), norms[chosen], products):
+            for start, end, norm, own in zip(starts[chosen], ends[chosen], norms[chosen], products):
                 best = own.argmax()
                 if (cosine := round(own[best] / norm, _DIGITS)) >= min_similarity:
-                    yield row, best, cosine, own[best] * self._norms[best]
+                    weight = round(own[best] * self._norms[best], _DIGITS)
+                    yield Match(cosine, weight, best, start, end)
+
+    def _hopeful_windows(
+        self, terms: Terms, min_similarity: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In groups of neighbours, the words at which a match may start, and its latest ends.
+
+        The terms that a window and a template share must make up enough of the length of both.
+        """
+        if not len(terms.words) or not len(self._terms):
+            return
+        share, found = _least_share(min_similarity), terms.between(0, len(terms.words))
+        squares = _running_sums(np.square(self._idf[found], dtype=float))
+        surplus = _running_sums(np.square(self._known_idf[found], dtype=float)) - share * squares
+        covered = _running_sums(self._largest_shares[found])
+        # Even places hold the sums before a word, and odd places those that end with it.
+        best_ahead = np.maximum.accumulate(surplus[1::2][::-1])[::-1]
+        starts = np.flatnonzero(best_ahead >= surplus[::2])
+        longest = self._norms.max() ** 2 / share
+        ends = np.minimum.reduce(
+            [
+                terms.text_bounds[terms.rows_at(starts) + 1],
+                np.searchsorted(-best_ahead, -surplus[2 * starts], side="right"),
+                np.searchsorted(squares[1::2], squares[2 * starts] + longest, side="right"),
+            ]
+        )
+        hopeful = (ends > starts) & (covered[2 * ends - 1] - covered[2 * starts] >= share)
+        starts, ends = starts[hopeful], ends[hopeful]
+        for group in np.split(np.arange(len(starts)), np.flatnonzero(starts[1:] >= ends[:-1]) + 1):
+            size = _WINDOWS_AT_ONCE // (ends[group] - starts[group]).max(initial=1)
+            size = min(max(size, 1), _PASSAGES_AT_ONCE)
+            for first in range(0, len(group), size):
+                chosen = group[first : first + size]
+                yield starts[chosen], ends[chosen]
+
+    def _window_matches(
+        self, terms: Terms, starts: np.ndarray, latest_ends: np.ndarray, min_similarity: float
+    ) -> Iterator[Match]:
+        """For each of these starts and each template, the closest window if it matches.
+
+        Cutting words out of a sentence must not make a notice of them. So a window has to name the
+        licence, and to consist of whole lines or sentences if it has fewer words than the template.
+        """
+        share, found = _least_share(min_similarity), terms.between(starts[0], latest_ends.max())
+        distinct, codes = np.unique(found, return_inverse=True)
+        entries, postings = self._postings(distinct)
+        holders, weights = self._templates[postings], self._weights[postings]
+        candidates = np.flatnonzero(np.bincount(holders, weights**2) >= share)
+        if not len(candidates):
+            return
+        # One row per start, and one column per term or word that a window from there may end with.
+        firsts, steps = 2 * (starts - starts[0]), np.arange(2 * (latest_ends - starts).max() - 1)
+        places = np.minimum(firsts[:, None] + steps, len(found) - 1)
+        idf, counts = self._idf[found].astype(float)[places], _counts_so_far(codes, places)
+        gains = (np.sqrt(counts) - np.sqrt(counts - 1)) * idf
+        ends = starts[:, None] + steps[::2] // 2 + 1
+        squares = np.where(ends <= latest_ends[:, None], np.cumsum(idf**2, axis=1)[:, ::2], np.inf)
+        norms, least_squares = np.sqrt(squares), squares.min(axis=0)
+        is_bound = terms.is_sentence_bound
+        is_whole = is_bound[starts, None] & is_bound.take(ends, mode="clip")
+        for template in candidates.tolist():
+            # A longer window could match only by having terms more often than the template does.
+            longest = self._norms[template] ** 2 / share
+            width = least_squares.searchsorted(longest, side="right")
+            unit, own = np.zeros(len(distinct)), holders == template
+            unit[entries[own]] = weights[own]
+            shared = gains[:, : 2 * width] * unit[codes][places[:, : 2 * width]]
+            products = shared.cumsum(axis=1)[:, ::2]
+            cosines = (products / norms[:, :width]).round(_DIGITS)
+            fits = (cosines >= min_similarity) & (products > 0) & (squares[:, :width] <= longest)
+            shorter = min(len(self._words[template]) - 1, width)
+            fits[:, :shorter] &= is_whole[:, :shorter]
+            if not fits.any():
+                continue
+            for name in self._naming_words(template):
+                named = bounds_of(find(name, found)[0])
+                fits &= named[places[:, : 2 * width : 2] + 1] > named[firsts, None]
+            rows = np.flatnonzero(fits.any(axis=1))
+            best = rows, (cosines * fits)[rows].argmax(axis=1)
+            inner = (products[best] * self._norms[template]).round(_DIGITS)
+            columns = cosines[best], inner, np.full(len(rows), template), starts[rows], ends[best]
+            yield from map(Match, *(column.tolist() for column in columns))
+
+    def _naming_words(self, template: int) -> list[np.ndarray]:
+        """Sets of words, one from each of which tells the template from those of other licences."""
+        if template not in self._names:
+            own, smallest = frozenset(self._words[template].tolist()), []
+            differences = {
+                own.difference(words.tolist())
+                for name, words in zip(self._licenses, self._words)
+                if name != self._licenses[template]
+            }
+            for words in sorted(differences, key=len):
+                if words and not any(other <= words for other in smallest):
+                    smallest.append(words)
+            self._names[template] = [np.array(sorted(words)) for words in smallest]
+        return self._names[template]
 
     def _products(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The inner product of each passage with each template's unit vector."""
         passages, found, weights = self._vectors(terms, starts, ends)
+        entries, postings = self._postings(found)
+        cells = passages[entries] * len(self._norms) + self._templates[postings]
+        shared = weights[entries] * self._weights[postings]
+        return np.bincount(cells, shared, len(starts) * len(self._norms)).reshape(len(starts), -1)
+
+    def _postings(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All postings of these terms, after the index of the term that each is from."""
         known = np.flatnonzero(self._known_idf[found])
         places = np.searchsorted(self._terms, found[known])
         entries, postings = _ranges(self._bounds[places], self._bounds[places + 1])
-        cells = passages[known[entries]] * len(self._norms) + self._templates[postings]
-        shared = weights[known[entries]] * self._weights[postings]
-        return np.bincount(cells, shared, len(starts) * len(self._norms)).reshape(len(starts), -1)
+        return known[entries], postings
 
     def _vectors(
         self, terms: Terms, starts: np.ndarray, ends: np.ndarray
@@ -205,16 +351,37 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _match_batches(
     batches: Iterator[pa.RecordBatch], templates: Broadcast, idf: Broadcast, min_similarity: float
 ) -> Iterator[pa.RecordBatch]:
-    index = TemplateIndex(templates.value["text"].combine_chunks(), idf.value)
     licenses = templates.value["license"].to_pylist()
+    index = TemplateIndex(licenses, templates.value["text"].combine_chunks(), idf.value)
     for batch in small_batches(batches):
-        matches = [set() for _ in range(len(batch))]
-        for row, best, cosine, weight in index.closest(Terms.of(batch["text"]), min_similarity):
-            matches[row].add((weight, cosine, licenses[best]))
+        terms, matches = Terms.of(batch["text"]), [set() for _ in range(len(batch))]
+        for cosine, weight, template, start, _ in index.notices(terms, min_similarity):
+            matches[terms.rows_at(start)].add((weight, cosine, licenses[template]))
         column = pa.array([list(own) for own in matches], pa.list_(_MATCH))
         yield batch.select(["doc_id", "path"]).append_column("matches", column)
 
 
+def _least_share(min_similarity: float) -> float:
+    """The part of each vector's squared length that a match needs in shared terms, if rounded."""
+    return max(min_similarity - 10**-_DIGITS, 10**-_DIGITS) ** 2
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(values) + 1)
+    np.cumsum(values, out=sums[1:], dtype=float)
+    return sums
+
+
+def _counts_so_far(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often the code at each place has occurred since its row's first place. Rows ascend."""
+    totals, rows = np.bincount(codes), np.arange(len(places))
+    ranks = np.empty_like(codes)
+    ranks[np.argsort(codes, kind="stable")] = _ranges(np.ones_like(totals), totals + 1)[1]
+    earlier = np.zeros((len(rows) + 1, len(totals)), np.int64)
+    np.add.at(earlier, (places[:, 0].searchsorted(np.arange(len(codes)), side="right"), codes), 1)
+    return ranks[places] - earlier.cumsum(axis=0)[rows[:, None], codes[places]]
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers from each start up to its end, after the index of the range that each is from."""
     bounds = bounds_of(ends - starts)

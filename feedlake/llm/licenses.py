@@ -32,6 +32,10 @@ def scan_licenses(
     directory that has one, or ``none``. A licence file that matches no template passes on
     ``UNIDENTIFIED``, since the terms further up may not apply below it.
 
+    A notice may start and end at any word, however it is wrapped, and ``similarity`` is that of the
+    words that fit best. Words that the layout does not set off count only if they tell the licence
+    from the others, and are whole lines or sentences or at least as many as the template's.
+
     A null or empty text states nothing, and texts of any length are searched whole. A file with a
     null path inherits nothing. Ties go to the last licence, then the last path, by name. Each row
     is judged, whether its id is null or repeated, and no rows give none.

@@ -45,6 +45,40 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert all("LicenseRef-all-rights-reserved" in row[2] for row in found[: len(FULL_TEXTS)])
 
 
+def stated(spark, texts, **options):
+    """The licence, its similarity and all licences stated, for each text in order."""
+    files = files_table(spark, [(number, None, text) for number, text in enumerate(texts)])
+    found = scan_licenses(files, **options).orderBy("doc_id").collect()
+    return [(row.license, row.similarity, row.all_stated) for row in found]
+
+
+def test_a_wrapped_header_needs_no_blank_line_around_it(spark):
+    texts = [f"{PROSE}\n{textwrap.fill(wording, 78)}\n{PROSE}" for wording in FULL_TEXTS.values()]
+    assert stated(spark, texts) == [(spdx_id, 1, [spdx_id]) for spdx_id in FULL_TEXTS]
+
+
+def test_a_notice_may_share_its_line(spark):
+    texts = [f"{PROSE} {wording} {PROSE}" for _, wording in TEMPLATES]
+    assert stated(spark, texts) == [(spdx_id, 1, [spdx_id]) for spdx_id, _ in TEMPLATES]
+
+
+def test_edited_and_adjacent_notices_count_but_fragments_do_not(spark):
+    shortened = FULL_TEXTS["GPL-3.0"].partition(" You should have")[0]
+    holders = " ".join(words(random.Random(2), 30))
+    both = "This work is licensed under the MIT License. Licensed under the Apache 2.0 License."
+    cases = [
+        (shortened, ["GPL-3.0"]),
+        (FULL_TEXTS["MIT"].replace("THE AUTHORS", holders), ["MIT"]),
+        (both, ["Apache-2.0", "MIT"]),
+        ("Copyright 2020 Some Author, all rights reserved", ["LicenseRef-all-rights-reserved"]),
+        ("Copyright 2020 Some Author, some rights reserved", []),
+        ("This software is distributed under the name of its author.", []),
+        ("This project is licensed under the Example License.", []),
+    ]
+    found = stated(spark, [f"{PROSE}. {text} {PROSE}" for text, _ in cases])
+    assert [row[2] for row in found] == [expected for _, expected in cases]
+
+
 def test_similarity_is_the_cosine_under_the_corpus_weights(spark):
     def counts(text):
         parts = re.findall(r"\w+", text.lower())
