@@ -33,7 +33,6 @@ from feedlake.sources.datasets import inline_table
 
 TERM_BITS = 20
 MAX_TEMPLATE_CHARS = 16 << 20
-MAX_NOTICE_PARAGRAPHS = 8
 
 _TERMS = 1 << TERM_BITS
 _TERMS_PER_STRIPE = 1 << 12
@@ -132,15 +131,19 @@ class Terms:
         return np.sqrt((words[ends] - words[starts]) + (pairs[last_pair] - pairs[first_pair]))
 
     def passages(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts and ends of the texts, of their lines, and of their runs of paragraphs."""
-        yield self.text_bounds[:-1], self.text_bounds[1:]
-        yield self.line_bounds[:-1], self.line_bounds[1:]
-        for length in range(1, MAX_NOTICE_PARAGRAPHS + 1):
-            starts, ends = self.paragraph_bounds[:-length], self.paragraph_bounds[length:]
-            rows = self.rows_at(starts)
-            first, last = self.text_bounds[rows], self.text_bounds[rows + 1]
-            is_part = (ends <= last) & (ends - starts < last - first)
-            yield starts[is_part], ends[is_part]
+        """The starts and ends of the texts, of their paragraphs, and of their lines."""
+        for bounds in (self.text_bounds, self.paragraph_bounds, self.line_bounds):
+            yield bounds[:-1], bounds[1:]
+
+    def paragraph_runs(
+        self, starts: np.ndarray, latest_ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of several paragraphs that have one of these starts, up to its latest end."""
+        firsts = np.searchsorted(self.paragraph_bounds, starts)
+        beyond = np.searchsorted(self.paragraph_bounds, latest_ends, side="right")
+        has_runs = (self.paragraph_bounds[firsts] == starts) & (beyond > firsts + 2)
+        runs, lasts = _ranges(firsts[has_runs] + 2, beyond[has_runs])
+        return starts[has_runs][runs], self.paragraph_bounds[lasts]
 
     def rows_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_bounds, places, side="right") - 1
@@ -176,8 +179,11 @@ class TemplateIndex:
         A notice also matches with a few words more or less, and then perhaps a related licence. So
         a match is dropped if closer ones make up half of what it has in common with its template.
         """
-        matches = list(self._passage_matches(terms, min_similarity))
+        passages = self._hopeful_passages(terms, min_similarity)
+        matches = list(self._passage_matches(terms, *passages, min_similarity))
         for starts, ends in self._hopeful_windows(terms, min_similarity):
+            runs = terms.paragraph_runs(starts, ends)
+            matches += self._passage_matches(terms, *runs, min_similarity)
             matches += self._window_matches(terms, starts, ends, min_similarity)
         is_taken = np.zeros(2 * len(terms.words), bool)
         for match in sorted(matches, key=lambda own: (-own.cosine, -own.weight, own)):
@@ -187,18 +193,24 @@ class TemplateIndex:
                 taken[:] = True
                 yield match
 
-    def _passage_matches(self, terms: Terms, min_similarity: float) -> Iterator[Match]:
-        """Each passage that matches, with its closest template."""
+    def _hopeful_passages(
+        self, terms: Terms, min_similarity: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """No cosine exceeds the share of a passage's length that lies in the templates' terms."""
         starts, ends = map(np.concatenate, zip(*terms.passages()))
         norms, reach = (terms.norms(starts, ends, idf) for idf in (self._idf, self._known_idf))
-        # No cosine exceeds the share of a passage's length that lies in the templates' terms.
-        hopeful = np.flatnonzero((reach > 0) & (reach >= min_similarity * norms))
-        for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
-            chosen = hopeful[first : first + _PASSAGES_AT_ONCE]
-            products = self._products(terms, starts[chosen], ends[chosen])
-            for start, end, norm, own in zip(starts[chosen], ends[chosen], norms[chosen], products):
+        hopeful = (reach > 0) & (reach >= min_similarity * norms)
+        return starts[hopeful], ends[hopeful]
+
+    def _passage_matches(
+        self, terms: Terms, starts: np.ndarray, ends: np.ndarray, min_similarity: float
+    ) -> Iterator[Match]:
+        """Each of these passages that matches, with its closest template."""
+        for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+            chosen = [own[first : first + _PASSAGES_AT_ONCE] for own in (starts, ends)]
+            for start, end, norm, own in zip(*chosen, *self._norms_and_products(terms, *chosen)):
                 best = own.argmax()
-                if (cosine := round(own[best] / norm, _DIGITS)) >= min_similarity:
+                if own[best] and (cosine := round(own[best] / norm, _DIGITS)) >= min_similarity:
                     weight = round(own[best] * self._norms[best], _DIGITS)
                     yield Match(cosine, weight, best, start, end)
 
@@ -207,7 +219,8 @@ class TemplateIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In groups of neighbours, the words at which a match may start, and its latest ends.
 
-        The terms that a window and a template share must make up enough of the length of both.
+        The terms that a window and a template share must make up enough of the length of both. A
+        window ends where even all of the longest template would be too small a part of it.
         """
         if not len(terms.words) or not len(self._terms):
             return
@@ -298,13 +311,16 @@ class TemplateIndex:
             self._names[template] = [np.array(sorted(words)) for words in smallest]
         return self._names[template]
 
-    def _products(self, terms: Terms, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The inner product of each passage with each template's unit vector."""
+    def _norms_and_products(
+        self, terms: Terms, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each passage, and its inner product with each template's unit vector."""
         passages, found, weights = self._vectors(terms, starts, ends)
         entries, postings = self._postings(found)
         cells = passages[entries] * len(self._norms) + self._templates[postings]
         shared = weights[entries] * self._weights[postings]
-        return np.bincount(cells, shared, len(starts) * len(self._norms)).reshape(len(starts), -1)
+        products = np.bincount(cells, shared, len(starts) * len(self._norms))
+        return np.sqrt(np.bincount(passages, weights**2)), products.reshape(len(starts), -1)
 
     def _postings(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All postings of these terms, after the index of the term that each is from."""

@@ -36,6 +36,11 @@ def scan_licenses(
     words that fit best. Words that the layout does not set off count only if they tell the licence
     from the others, and are whole lines or sentences or at least as many as the template's.
 
+    A notice may have any number of paragraphs. A text, paragraph or line is compared at any length.
+    Other stretches are compared until their vector is ``1 / min_similarity`` times as long as the
+    template's, or for runs of paragraphs as the longest template's. Beyond that, they could match
+    only by repeating the wording.
+
     A null or empty text states nothing, and texts of any length are searched whole. A file with a
     null path inherits nothing. Ties go to the last licence, then the last path, by name. Each row
     is judged, whether its id is null or repeated, and no rows give none.

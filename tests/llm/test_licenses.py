@@ -79,6 +79,22 @@ def test_edited_and_adjacent_notices_count_but_fragments_do_not(spark):
     assert [row[2] for row in found] == [expected for _, expected in cases]
 
 
+def test_a_notice_may_have_any_number_of_paragraphs(spark):
+    unversioned = FULL_TEXTS["LGPL-3.0"].replace("version 3", "this version")
+    notices = [textwrap.wrap(FULL_TEXTS["BSD-3-Clause"], 78), unversioned.split()]
+    texts = [f"{PROSE}\n\n{gap.join(own)}\n\n{PROSE}" for gap in ("\n\n", " ") for own in notices]
+    found = stated(spark, texts)
+    assert [row[0] for row in found] == ["BSD-3-Clause", "LGPL-3.0"] * 2
+    assert found[:2] == found[2:]
+
+
+def test_a_long_template_is_found_inside_a_longer_text(spark):
+    draw = random.Random(3)
+    wording = "\n\n".join(" ".join(words(draw, 20)) for _ in range(40))
+    text = "\n\n".join([PROSE] * 3 + [wording] + [PROSE] * 3)
+    assert stated(spark, [text], templates=[("own", wording)]) == [("own", 1, ["own"])]
+
+
 def test_similarity_is_the_cosine_under_the_corpus_weights(spark):
     def counts(text):
         parts = re.findall(r"\w+", text.lower())
