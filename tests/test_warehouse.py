@@ -2,6 +2,7 @@ import base64
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -223,6 +224,48 @@ def test_each_file_is_judged_by_its_own_schema(spark, lake, table):
     assert loading.backfill(lake.files(), table, date(2024, 6, 2)) == 1
 
 
+def test_rows_that_compress_well_are_loaded_by_many_tasks(spark, lake, table):
+    groups, group_rows = 30, 50_000
+    ebikes = pa.chunked_array([pa.repeat(number, group_rows) for number in range(groups)])
+    pq.write_table(pa.table({"ebike": ebikes}), lake.folder / "a.parquet", group_rows)
+    loading.backfill(lake.files(), table, date(2024, 6, 1))
+    loaded = read_table(spark, table)
+    assert_rows(loaded.groupBy("ebike").count(), [(number, group_rows) for number in range(groups)])
+    written = loaded.groupBy(F.col("_metadata.file_path")).count()
+    assert written.agg(F.max("count")).first()[0] <= 1_000_000
+
+
+def test_a_load_keeps_the_rows_of_a_date_together(spark, lake, table):
+    cores, days = spark.sparkContext.defaultParallelism, 12
+    numbers = range(2 * cores * days)
+    for number in numbers:
+        pq.write_table(pa.table({"ebike": [number]}), lake.folder / f"{number}.parquet")
+    announced = (notification(n, f"{n}.parquet", at(days=n % days)) for n in numbers)
+    loading.load_announced(notifications(spark, *announced), lake.files(), table)
+    loaded = read_table(spark, table)
+    assert_rows(loaded.select("ebike", F.day("ingest_date")), [(n, 8 + n % days) for n in numbers])
+    assert len(loaded.inputFiles()) < cores + days
+
+
+def test_every_stored_type_that_fits_loads_as_a_scan_reads_it(spark, lake, table):
+    variants = {
+        "narrow": {"ebike": pa.array([-3, None], pa.int8()), "capacity": pa.array([9, 1], "int16")},
+        "float": {"latitude": pa.array([0.1], pa.float32())},
+        "coded": {"name": pa.array(["é", None]).dictionary_encode()},
+        "large": {"name": pa.array(["é"], pa.large_string())},
+        "zoned": {"timestamp": pa.array([START], pa.timestamp("ms", "Europe/Paris"))},
+        "local": {"timestamp": pa.array([1_715_126_400_000_001], pa.timestamp("us"))},
+        "provenance": {"response_id": [1, 2]},
+        "empty": {"ebike": pa.array([], pa.int32())},
+    }
+    for name, columns in variants.items():
+        pq.write_table(pa.table(columns), lake.folder / name)
+    old_style = pa.table({"timestamp": [START, START.replace(year=9999)]})
+    pq.write_table(old_style, lake.folder / "int96", use_deprecated_int96_timestamps=True)
+    assert loading.backfill(lake.files(), table, date(2024, 6, 1)) == len(variants) + 1
+    assert_rows(read_table(spark, table).drop("ingest_date"), rows_of(lake.files().read()))
+
+
 @pytest.fixture
 def faulty_table(spark, table):
     """A table with every kind of faulty load, the files named after it. Returns the lake's rows."""
