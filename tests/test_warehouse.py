@@ -1,4 +1,7 @@
 import base64
+import itertools
+import threading
+import time
 from datetime import date
 from pathlib import Path
 
@@ -266,6 +269,57 @@ def test_every_stored_type_that_fits_loads_as_a_scan_reads_it(spark, lake, table
     assert_rows(read_table(spark, table).drop("ingest_date"), rows_of(lake.files().read()))
 
 
+@pytest.fixture
+def last_arrow_step(spark, monkeypatch):
+    """The function and input batches of the last ``mapInArrow``, to be run in this process."""
+    frame_type, steps = type(spark.range(0)), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def note_step(rows, function, schema):
+        steps.append((function, rows))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", note_step)
+    return lambda: (steps[-1][0], steps[-1][1].toArrow().combine_chunks().to_batches())
+
+
+def test_small_files_are_handed_to_spark_together(spark, lake, last_arrow_step):
+    expected = []
+    for number in range(300):
+        names = [f"{number}-{row}" for row in range(number % 100)]
+        columns = {"name": pa.array(names, pa.dictionary(pa.int8(), pa.string()))}
+        if number % 7:
+            columns["ebike"] = pa.array([number] * len(names), pa.int32())
+        pq.write_table(pa.table(columns), lake.folder / str(number))
+        expected += [(number, name, number if number % 7 else None) for name in names]
+    parts = spark.range(300).selectExpr("id", "string(id) AS name", "0 AS part", "1 AS parts")
+    assert_rows(lake.files().read_parts(parts, "id").select("id", "name", "ebike"), expected)
+    read, batches = last_arrow_step()
+    sizes = [len(batch) for batch in read(batches)]
+    assert len(sizes) == 2 and max(sizes) <= 10_000
+
+
+@pytest.mark.parametrize(("seconds", "on_other_threads"), [(0.0002, 0), (0.05, 19)])
+def test_footers_are_fetched_by_threads_only_from_a_slow_store(
+    spark, lake, last_arrow_step, monkeypatch, seconds, on_other_threads
+):
+    def note_thread(*arguments, **options):
+        threads.append(threading.get_ident())
+        return open_file(*arguments, **options)
+
+    for number in range(20):
+        pq.write_table(pa.table({"ebike": [1] * number}), lake.folder / str(number))
+    lake.files().look_up(lake.files().listing())
+    describe, batches = last_arrow_step()
+    threads, open_file = [], pq.ParquetFile
+    with monkeypatch.context() as patch:
+        patch.setattr(pq, "ParquetFile", note_thread)
+        patch.setattr(time, "perf_counter", itertools.count(step=seconds).__next__)
+        found = pa.Table.from_batches(describe(batches)).to_pylist()
+    assert {file["name"]: file["rows"] for file in found} == {str(n): n for n in range(20)}
+    assert sum(thread != threading.get_ident() for thread in threads) == on_other_threads
+
+
 @pytest.fixture
 def faulty_table(spark, table):
     """A table with every kind of faulty load, the files named after it. Returns the lake's rows."""
