@@ -2,6 +2,7 @@ import base64
 import itertools
 import threading
 import time
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -250,6 +251,18 @@ def test_a_load_keeps_the_rows_of_a_date_together(spark, lake, table):
     assert len(loaded.inputFiles()) < cores + days
 
 
+def test_no_task_of_a_load_meets_so_many_dates_that_it_must_sort(spark, lake, table):
+    days = range(12 * spark.sparkContext.defaultParallelism)
+    for day in days:
+        pq.write_table(pa.table({"ebike": [day, day]}), lake.folder / f"{day}.parquet")
+    announced = (notification(day, f"{day}.parquet", at(days=day)) for day in days)
+    loading.load_announced(notifications(spark, *announced), lake.files(), table)
+    loaded = read_table(spark, table)
+    assert_rows(loaded.select("ebike", "ingest_date"), [(n, at(days=n).date()) for n in days] * 2)
+    dates_by_task = Counter(Path(file).name.split("-")[1] for file in loaded.inputFiles())
+    assert max(dates_by_task.values()) < 8
+
+
 def test_every_stored_type_that_fits_loads_as_a_scan_reads_it(spark, lake, table):
     variants = {
         "narrow": {"ebike": pa.array([-3, None], pa.int8()), "capacity": pa.array([9, 1], "int16")},
