@@ -263,6 +263,18 @@ def test_no_task_of_a_load_meets_so_many_dates_that_it_must_sort(spark, lake, ta
     assert max(dates_by_task.values()) < 8
 
 
+def test_a_lake_of_more_files_is_listed_by_more_tasks(spark, lake):
+    names = [f"{number}.parquet" for number in range(200 * spark.sparkContext.defaultParallelism)]
+    for name in names:
+        pq.write_table(pa.table({"ebike": [1]}), lake.folder / name)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    listed = LakeFiles(session, str(lake.folder), published_as="gs://lake").listing()
+    uris, tasks = zip(*listed.select("source_file", F.spark_partition_id()).collect())
+    assert sorted(uris) == sorted(f"gs://lake/{name}" for name in names)
+    assert max(Counter(tasks).values()) <= 128
+
+
 def test_every_stored_type_that_fits_loads_as_a_scan_reads_it(spark, lake, table):
     variants = {
         "narrow": {"ebike": pa.array([-3, None], pa.int8()), "capacity": pa.array([9, 1], "int16")},
